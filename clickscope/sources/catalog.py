@@ -16,7 +16,8 @@ NULL_MARKER = "\\N"
 TSV_OPTIONS = {
     "sep": "\t",
     "nullValue": NULL_MARKER,
-    "emptyValue": '""',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
     "quote": '"',
     "escape": '"',
     "multiLine": "true",

@@ -21,7 +21,7 @@ from clickscope.session import new_work_dir
 from clickscope.sources.lines import ad_clicks
 from clickscope.sources.tables import read_table, table_path
 from clickscope.streaming.runner import (
-    drain, latest_by_key, read_click_stream, read_versions, run_foreach_batch, write_batch_partition,
+    drain, file_glob, latest_by_key, read_click_stream, read_versions, run_foreach_batch, write_batch_partition,
 )
 
 BAN_SCHEMA = "userid STRING, banned_at TIMESTAMP"
@@ -29,7 +29,8 @@ COUNT_SCHEMA = "dt STRING, userid STRING, adid STRING, count BIGINT"
 
 
 def click_source(spark: SparkSession, base_dir: str) -> str:
-    return table_path(base_dir, "ad_click_log")
+    """The ad-click table of ``base_dir`` as a file-stream path."""
+    return file_glob(table_path(base_dir, "ad_click_log"))
 
 
 # --- windowed counts with Spark's streaming aggregation -----------------------

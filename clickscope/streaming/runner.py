@@ -14,8 +14,15 @@ from pyspark.errors import AnalysisException
 AD_CLICK_SCHEMA = "record_id BIGINT, arrival_ts TIMESTAMP, value STRING"
 
 
+def file_glob(path: str) -> str:
+    """A glob matching exactly one file, so a single table file can feed a
+    file stream source (which otherwise expects a folder)."""
+    head, name = os.path.split(path)
+    return os.path.join(head, f"[{name[0]}]{name[1:]}") if name else path
+
+
 def read_click_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The ad-click log as a stream of files (a folder, or a single table file)."""
+    """The ad-click log as a stream of Parquet files: a folder, or a glob."""
     reader = spark.readStream.schema(AD_CLICK_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
