@@ -337,3 +337,18 @@ SELECT to_timestamp(a.iv * 5) AS window_start, a.user_id, a.ad_id,
        a.record_id AS first_record_id, b.record_id AS second_record_id
 FROM c a JOIN c b ON a.user_id = b.user_id AND a.ad_id = b.ad_id AND a.iv = b.iv AND a.record_id < b.record_id
 """
+
+EVENT_TIME_MINUTES_SQL = _STREAM_CLICKS_SQL + """
+, b AS (SELECT floor(epoch_us(arrival_ts) / 3000000) AS bk, max(ms) AS m FROM clicks GROUP BY 1)
+, w AS (
+  SELECT bk, max(m) OVER (ORDER BY bk ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 600000 AS wm FROM b
+)
+, tagged AS (
+  SELECT c.area, floor(c.ms / 60000) * 60000 AS minute_ms,
+         coalesce(floor(c.ms / 60000) * 60000 + 60000 <= w.wm, false) AS late
+  FROM clicks c JOIN w ON floor(epoch_us(c.arrival_ts) / 3000000) = w.bk
+)
+SELECT make_timestamp(CAST(minute_ms AS BIGINT) * 1000) AS minute_start, area,
+       count(*) FILTER (WHERE NOT late)::BIGINT AS clicks, count(*) FILTER (WHERE late)::BIGINT AS dropped_late
+FROM tagged GROUP BY minute_ms, area
+"""

@@ -4,6 +4,7 @@ tables their micro-batches write."""
 from __future__ import annotations
 
 import os
+import time
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -71,10 +72,18 @@ def run_foreach_batch(stream: DataFrame, step: Callable[[DataFrame, int], None],
 
 
 def drain(query: StreamingQuery, timeout_s: float | None = None) -> None:
-    """Wait until the query finished its input, then surface any failure."""
+    """Wait until the query finished its input, then surface any failure.
+
+    Returns only once the session no longer lists the query as active, so the
+    same checkpoint can be restarted right away."""
     query.awaitTermination(timeout_s)
     if query.exception() is not None:
         raise RuntimeError(str(query.exception()))
+    spark = SparkSession.getActiveSession()
+    deadline = time.monotonic() + 30
+    while spark is not None and any(q.id == query.id for q in spark.streams.active) \
+            and time.monotonic() < deadline:
+        time.sleep(0.05)
 
 
 def stop_gracefully(spark: SparkSession, query: StreamingQuery, build: Callable[[], StreamingQuery]) -> None:
