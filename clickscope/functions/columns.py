@@ -30,8 +30,9 @@ def field(fields: Column, index: int) -> Column:
 
 
 def is_click(click_product_id: str = "click_product_id") -> Column:
-    """A visit row is a click when its product id is greater than -1."""
-    return F.coalesce(F.col(click_product_id) > F.lit(-1), F.lit(False))
+    """A visit row is a click when its product id is greater than -1 (null
+    for a null id).  Kept as a plain comparison so it is pushed into the scan."""
+    return F.col(click_product_id) > F.lit(-1)
 
 
 def trim_space(col: Column) -> Column:

@@ -216,3 +216,51 @@ def blacklist_step(clicks: DataFrame, banned: DataFrame, stored: DataFrame,
     totals = processed.groupBy("dt", "userid", "adid") \
         .agg((F.first("s0") + F.sum("n")).cast("bigint").alias("count"))
     return new_bans, totals
+
+
+# --- click-fraud scores --------------------------------------------------------
+
+BURST_SECONDS = 2          # a burst is many clicks on one ad within this many seconds
+LATE_SECONDS = 60          # clicks arriving later than this after their event time count as late
+SCORE_WEIGHTS = {"burst": 0.6, "redelivery": 0.2, "late": 0.1, "blocked": 0.1}
+
+
+def click_fraud_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per ad-click user: volume, the largest burst on one ad within 2 seconds of
+    arrival, redelivered records, late arrivals, whether already blocked, and a
+    score in [0, 1] weighting those signals (a burst of ``BATCH_THRESHOLD``
+    clicks or more saturates its part).
+
+    Bursts are found on per-second counts: each (user, ad, second) count is
+    added to the next second's by a ``lead`` over that user's and ad's seconds,
+    so a hot account costs one row per active second, not per click."""
+    clicks = parsed_clicks(spark, base_dir)
+    per_second = clicks.groupBy("user_id", "ad_id", F.floor(F.unix_micros("arrival_ts") / 1_000_000).alias("sec")) \
+        .agg(F.count(F.lit(1)).alias("n"))
+    w = Window.partitionBy("user_id", "ad_id").orderBy("sec")
+    nxt_sec, nxt_n = F.lead("sec").over(w), F.lead("n").over(w)
+    window_n = F.col("n") + F.when(nxt_sec - F.col("sec") < BURST_SECONDS, nxt_n).otherwise(F.lit(0))
+    bursts = per_second.select("user_id", window_n.alias("burst")).groupBy("user_id") \
+        .agg(F.max("burst").alias("max_burst"))
+    lag_s = (F.unix_micros("arrival_ts") - F.unix_micros("event_time")) / 1_000_000
+    base = clicks.groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("clicks"),
+        F.count_distinct("ad_id").alias("distinct_ads"),
+        F.count_if(lag_s > LATE_SECONDS).alias("late_clicks"),
+    )
+    # A redelivered record repeats an earlier record's whole content.
+    redelivered = clicks.groupBy("user_id", "event_time", "area", "city", "ad_id") \
+        .agg((F.count(F.lit(1)) - 1).alias("dup")).groupBy("user_id").agg(F.sum("dup").alias("redelivered"))
+    blocked = read_table(spark, base_dir, "blocked_users").select(F.col("userid").alias("user_id"),
+                                                                  F.lit(True).alias("blocked"))
+    # The ban list may grow with the data, so the plan is left to Catalyst.
+    out = base.join(bursts, "user_id").join(redelivered, "user_id").join(blocked, "user_id", "left") \
+        .withColumn("blocked", F.coalesce("blocked", F.lit(False)))
+    wts = SCORE_WEIGHTS
+    score = (F.lit(wts["burst"]) * F.least(F.col("max_burst") / F.lit(BATCH_THRESHOLD), F.lit(1.0))
+             + F.lit(wts["redelivery"]) * F.col("redelivered") / F.col("clicks")
+             + F.lit(wts["late"]) * F.col("late_clicks") / F.col("clicks")
+             + F.lit(wts["blocked"]) * F.col("blocked").cast("double"))
+    return out.select("user_id", "clicks", "distinct_ads", F.col("max_burst").cast("bigint"),
+                      F.col("redelivered").cast("bigint"), F.col("late_clicks").cast("bigint"), "blocked",
+                      F.round(score, 6).alias("score"))

@@ -294,7 +294,7 @@ def daily_area_funnel(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per (day, area): sessions, and sessions that searched, clicked, ordered and paid."""
     v = visit_actions(spark, base_dir).select(
         "city_id", "session_id", day_of_text("action_time").alias("day"),
-        search_keyword().isNotNull().alias("s"), is_click().alias("c"),
+        search_keyword().isNotNull().alias("s"), F.coalesce(is_click(), F.lit(False)).alias("c"),
         has_list("order_product_ids").alias("o"), has_list("pay_product_ids").alias("p"))
     v = _with_area(v, spark, base_dir)
     per_session = v.groupBy("day", "area", "session_id").agg(

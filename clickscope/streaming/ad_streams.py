@@ -352,3 +352,14 @@ SELECT make_timestamp(CAST(minute_ms AS BIGINT) * 1000) AS minute_start, area,
        count(*) FILTER (WHERE NOT late)::BIGINT AS clicks, count(*) FILTER (WHERE late)::BIGINT AS dropped_late
 FROM tagged GROUP BY minute_ms, area
 """
+
+
+def ad_clicks_custom_source(spark: SparkSession, base_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Parsed clicks ingested through the user-defined streaming source."""
+    from clickscope.streaming.custom_source import read_click_files
+    root = work_dir or new_work_dir(spark, "custom-source")
+    out = os.path.join(root, "out")
+    clicks = ad_clicks(read_click_files(spark, table_path(base_dir, "ad_click_log")))
+    drain(run_foreach_batch(clicks, _versioned_sink(out), os.path.join(root, "checkpoint")))
+    return read_versions(spark, out, "record_id BIGINT, arrival_ts TIMESTAMP, event_time TIMESTAMP, day STRING, "
+                                     "area STRING, city STRING, user_id STRING, ad_id STRING").drop("batch_id")
