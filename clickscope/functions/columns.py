@@ -11,10 +11,55 @@ _EDGE_SPACE = r"(?U)^\s+|\s+$"
 _INTEGER = r"^-?[0-9]+$"
 
 
+_REGEX_META = set(".$|()[]{}^?*+\\")
+
+
 def split_fields(col: Column | str, separator: str) -> Column:
-    """Split on a literal separator, keeping empty fields (including trailing ones)."""
-    pattern = "\\Q" + separator + "\\E"
-    return F.split(F.col(col) if isinstance(col, str) else col, pattern, -1)
+    """Split on a literal separator into an array, keeping empty fields.
+
+    A single ordinary character is passed as is, which the JVM splits without
+    compiling a pattern per row; longer separators are quoted."""
+    c = F.col(col) if isinstance(col, str) else col
+    if len(separator) == 1 and separator not in _REGEX_META:
+        return F.split(c, separator, -1)
+    return F.split(c, "\\Q" + separator + "\\E", -1)
+
+
+_SPARE = "\u0001"  # stand-in for a multi-character separator, used only on rows without it
+
+
+class Fields:
+    """Positional fields of a delimited text column, split once per row.
+
+    A single ordinary character is split on directly, which the JVM does
+    without a regular expression.  A longer separator is first replaced by a
+    control character and split on that; rows that already contain that
+    character fall back to a quoted-pattern split, so the result is exact.
+    With ``ignore_trailing_empty`` one empty field after a trailing separator
+    is dropped."""
+
+    def __init__(self, col: Column | str, separator: str, ignore_trailing_empty: bool = False):
+        c = F.col(col) if isinstance(col, str) else col
+        if len(separator) == 1 and separator not in _REGEX_META:
+            arr = F.split(c, separator, -1)
+        else:
+            fast = F.split(F.replace(c, F.lit(separator), F.lit(_SPARE)), _SPARE, -1)
+            arr = F.when(c.contains(_SPARE), F.split(c, "\\Q" + separator + "\\E", -1)).otherwise(fast)
+        if ignore_trailing_empty:
+            arr = drop_trailing_empty(arr)
+        self.array = arr
+
+    def bind(self, name: str = "_fields") -> Column:
+        """The field array as a named column; select it once, then use :meth:`of`."""
+        return self.array.alias(name)
+
+    @staticmethod
+    def of(name: str, index: int) -> Column:
+        return F.get(F.col(name), index)
+
+    @staticmethod
+    def count_of(name: str) -> Column:
+        return F.size(F.col(name))
 
 
 def drop_trailing_empty(fields: Column) -> Column:

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickscope.functions.columns import field, floor_to_seconds, split_fields
+from clickscope.functions.columns import Fields, floor_to_seconds
 from clickscope.operators.ranking import top_k
 from clickscope.session import new_work_dir
 from clickscope.sources.lines import ACCESS_LOG_SEPARATOR, accepted, parse_access, quarantine
@@ -58,8 +58,8 @@ def requests(spark: SparkSession, base_dir: str) -> DataFrame:
 def access_log_paths(spark: SparkSession, base_dir: str) -> DataFrame:
     """The request path (field 6) of every line; null for short lines."""
     lines = access_lines(spark, base_dir)
-    return lines.select("file_path", "line_no",
-                        field(split_fields("value", ACCESS_LOG_SEPARATOR), 6).alias("path"))
+    fields = Fields("value", ACCESS_LOG_SEPARATOR).array
+    return lines.select("file_path", "line_no", F.get(fields, 6).alias("path"))
 
 
 def access_log_head(spark: SparkSession, base_dir: str, n: int = 10) -> DataFrame:

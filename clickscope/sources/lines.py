@@ -12,9 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickscope.functions.columns import (
-    drop_trailing_empty, field, split_fields, utc_day_from_millis,
-)
+from clickscope.functions.columns import Fields, utc_day_from_millis
 
 BEHAVIOR_SEPARATOR = "------"
 AD_CLICK_SEPARATOR = " "
@@ -23,11 +21,44 @@ _INTEGER = r"^[+-]?[0-9]+$"
 _ZONE = r"^[+-][0-9]{4}$"
 
 
-def _reason(*cases: tuple[Column, str]) -> Column:
+def _reason(*cases: tuple[Column, str], accept: Column | None = None) -> Column:
+    """First matching reject label, null for an accepted line.
+
+    ``accept`` is an exact, cheaper test of acceptance on the raw text; the
+    labelled cases are then evaluated only for rejected lines.  Filters on the
+    reason are pushed into the scan, so this keeps the common path to a few
+    literal string searches per line."""
     expr = None
     for cond, label in cases:
         expr = F.when(cond, F.lit(label)) if expr is None else expr.when(cond, F.lit(label))
-    return expr.otherwise(F.lit(None).cast("string"))
+    expr = expr.otherwise(F.lit(None).cast("string"))
+    if accept is None:
+        return expr
+    return F.when(accept, F.lit(None).cast("string")).otherwise(expr)
+
+
+def _field_count(value: Column, separator: str, ignore_trailing_empty: bool = False) -> Column:
+    seps = (F.length(value) - F.length(F.replace(value, F.lit(separator), F.lit("")))) / F.lit(len(separator))
+    n = (seps + F.lit(1)).cast("int")
+    if ignore_trailing_empty:
+        n = n - value.endswith(separator).cast("int")
+    return n
+
+
+def _nth(value: Column, separator: str, index: int) -> Column:
+    """0-based field by two literal ``substring_index`` searches (single-character separators)."""
+    return F.substring_index(F.substring_index(value, separator, index + 1), separator, -1)
+
+
+class _Bound:
+    """Field access on an already selected field array."""
+
+    def __init__(self, name: str):
+        self.name = name
+        self.count = Fields.count_of(name)
+
+    def get(self, index: int) -> Column:
+        return Fields.of(self.name, index)
 
 
 def accepted(parsed: DataFrame) -> DataFrame:
@@ -54,21 +85,21 @@ def parse_behavior(lines: DataFrame) -> DataFrame:
     empty field after a trailing separator is ignored.  Fields are kept as
     text, untrimmed; field 1 is read as a UTC ``dd/MM/yyyy HH:mm:ss.SSSSSS``.
     """
-    fields = drop_trailing_empty(split_fields("value", BEHAVIOR_SEPARATOR))
-    parts = lines.select("file_path", "line_no", "value", fields.alias("_f"))
-    n = F.size("_f")
-    stamp = F.try_to_timestamp(F.concat(field(F.col("_f"), 1), F.lit(" +0000")),
-                               F.lit("dd/MM/yyyy HH:mm:ss.SSSSSS xx"))
+    parts = lines.select("file_path", "line_no", "value",
+                         Fields("value", BEHAVIOR_SEPARATOR, ignore_trailing_empty=True).bind("_f"))
+    get = _Bound("_f").get
+    stamp = F.try_to_timestamp(F.concat(get(1), F.lit(" +0000")), F.lit("dd/MM/yyyy HH:mm:ss.SSSSSS xx"))
     return parts.select(
         "file_path", "line_no", "value",
-        field(F.col("_f"), 0).alias("day"),
+        get(0).alias("day"),
         stamp.alias("event_time"),
-        field(F.col("_f"), 2).alias("category_id"),
-        field(F.col("_f"), 3).alias("user_id"),
-        field(F.col("_f"), 5).alias("action"),
-        field(F.col("_f"), 6).alias("extra"),
-        _reason((n < 6, "short"), (field(F.col("_f"), 2) == "", "empty_category"))
-        .alias("reject_reason"),
+        get(2).alias("category_id"),
+        get(3).alias("user_id"),
+        get(5).alias("action"),
+        get(6).alias("extra"),
+        _reason((F.size("_f") < 6, "short"), (get(2) == "", "empty_category"),
+                accept=(_field_count(F.col("value"), BEHAVIOR_SEPARATOR, True) >= 6)
+                & (F.split_part(F.col("value"), F.lit(BEHAVIOR_SEPARATOR), F.lit(3)) != "")).alias("reject_reason"),
     )
 
 
@@ -80,26 +111,32 @@ def parse_ad_click_values(records: DataFrame) -> DataFrame:
     Accepted: fields 0-4 exist, user and ad are non-empty and field 0 is an
     integer (epoch milliseconds).  Works on batch and streaming input.
     """
-    fields = drop_trailing_empty(split_fields("value", AD_CLICK_SEPARATOR))
-    parts = records.select("record_id", "arrival_ts", "value", fields.alias("_f"))
-    f = F.col("_f")
-    ms_text = field(f, 0)
+    parts = records.select("record_id", "arrival_ts", "value",
+                           Fields("value", AD_CLICK_SEPARATOR, ignore_trailing_empty=True).bind("_f"))
+    f = _Bound("_f")
+    ms_text = f.get(0)
     ms = F.when(ms_text.rlike(_INTEGER), ms_text.try_cast("bigint"))
     return parts.select(
         "record_id", "arrival_ts", "value",
         F.timestamp_millis(ms).alias("event_time"),
         utc_day_from_millis(ms).alias("day"),
-        field(f, 1).alias("area"),
-        field(f, 2).alias("city"),
-        field(f, 3).alias("user_id"),
-        field(f, 4).alias("ad_id"),
-        _reason((F.size(f) < 5, "short"),
-                (field(f, 3) == "", "empty_user"),
-                (field(f, 4) == "", "empty_ad"),
-                (ms.isNull(), "bad_time")).alias("reject_reason"),
+        f.get(1).alias("area"),
+        f.get(2).alias("city"),
+        f.get(3).alias("user_id"),
+        f.get(4).alias("ad_id"),
+        _reason((f.count < 5, "short"),
+                (f.get(3) == "", "empty_user"),
+                (f.get(4) == "", "empty_ad"),
+                (ms.isNull(), "bad_time"), accept=_ad_click_ok(F.col("value"))).alias("reject_reason"),
     )
 
 
+def _ad_click_ok(v: Column) -> Column:
+    f0 = F.substring_index(v, AD_CLICK_SEPARATOR, 1)
+    return (_field_count(v, AD_CLICK_SEPARATOR, True) >= 5) & (_nth(v, AD_CLICK_SEPARATOR, 3) != "") \
+        & (_nth(v, AD_CLICK_SEPARATOR, 4) != "") & f0.rlike(_INTEGER) & f0.try_cast("bigint").isNotNull()
+
+
 def ad_clicks(records: DataFrame) -> DataFrame:
     """Accepted, typed clicks of the ad-click log."""
     return accepted(parse_ad_click_values(records)).drop("value")
@@ -113,23 +150,27 @@ def parse_access(lines: DataFrame) -> DataFrame:
     Accepted: seven or eight fields, field 3 ``dd/MM/yyyy:HH:mm:ss`` and field
     4 a ``+HHMM``/``-HHMM`` zone; both combine into the request instant.
     """
-    parts = lines.select("file_path", "line_no", "value",
-                         split_fields("value", ACCESS_LOG_SEPARATOR).alias("_f"))
-    f = F.col("_f")
-    n = F.size(f)
-    zone_ok = F.coalesce(field(f, 4).rlike(_ZONE), F.lit(False))
-    stamp = F.when(zone_ok, F.try_to_timestamp(F.concat_ws(" ", field(f, 3), field(f, 4)),
+    parts = lines.select("file_path", "line_no", "value", Fields("value", ACCESS_LOG_SEPARATOR).bind("_f"))
+    f = _Bound("_f")
+    zone_ok = F.coalesce(f.get(4).rlike(_ZONE), F.lit(False))
+    stamp = F.when(zone_ok, F.try_to_timestamp(F.concat_ws(" ", f.get(3), f.get(4)),
                                                F.lit("dd/MM/yyyy:HH:mm:ss xx")))
     return parts.select(
         "file_path", "line_no", "value",
-        field(f, 0).alias("ip"), field(f, 1).alias("ident"), field(f, 2).alias("user"),
+        f.get(0).alias("ip"), f.get(1).alias("ident"), f.get(2).alias("user"),
         stamp.alias("request_time"),
-        field(f, 5).alias("method"), field(f, 6).alias("path"), field(f, 7).alias("protocol"),
-        _reason((~n.isin(7, 8), "field_count"), (~zone_ok, "bad_zone"),
-                (stamp.isNull(), "bad_time")).alias("reject_reason"),
+        f.get(5).alias("method"), f.get(6).alias("path"), f.get(7).alias("protocol"),
+        _reason((~f.count.isin(7, 8), "field_count"), (~zone_ok, "bad_zone"),
+                (stamp.isNull(), "bad_time"), accept=_access_ok(F.col("value"))).alias("reject_reason"),
     )
 
 
+def _access_ok(v: Column) -> Column:
+    f3, f4 = _nth(v, ACCESS_LOG_SEPARATOR, 3), _nth(v, ACCESS_LOG_SEPARATOR, 4)
+    stamp = F.try_to_timestamp(F.concat_ws(" ", f3, f4), F.lit("dd/MM/yyyy:HH:mm:ss xx"))
+    return _field_count(v, ACCESS_LOG_SEPARATOR).isin(7, 8) & f4.rlike(_ZONE) & stamp.isNotNull()
+
+
 def access_requests(lines: DataFrame) -> DataFrame:
     return accepted(parse_access(lines)).drop("value")
 
