@@ -1,0 +1,36 @@
+"""Table layout: hash co-location, rule-based routing, caching and
+reliable checkpoints."""
+
+from __future__ import annotations
+
+from pyspark import StorageLevel
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def partition_by_hash(df: DataFrame, n: int, *keys: str) -> DataFrame:
+    """``n`` partitions with equal keys in the same partition (one shuffle)."""
+    return df.repartition(n, *keys)
+
+
+def partition_by_rule(df: DataFrame, rule: Column, n: int, name: str = "partition") -> DataFrame:
+    """Route rows to the partition number computed by ``rule`` (0..n-1); writing
+    with ``partitionBy(name)`` then gives one folder per routed partition."""
+    routed = df.withColumn(name, rule)
+    return routed.repartition(n, name)
+
+
+def cache_reuse(df: DataFrame, level: StorageLevel = StorageLevel.MEMORY_AND_DISK) -> DataFrame:
+    """Keep a shared intermediate result for several later jobs (spills to disk)."""
+    return df.persist(level)
+
+
+def checkpoint_reuse(df: DataFrame) -> DataFrame:
+    """Store an intermediate result durably in the checkpoint folder and cut its lineage."""
+    from clickscope.session import checkpoint_root
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
+def add_partition_id(df: DataFrame, name: str = "partition_id") -> DataFrame:
+    return df.withColumn(name, F.spark_partition_id())

@@ -78,7 +78,7 @@ def page_edges(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def page_rank(spark: SparkSession, base_dir: str, damping: float = 0.85,
-              tol: float = 1e-12, max_iter: int = 400, checkpoint_every: int = 10) -> DataFrame:
+              tol: float = 1e-12, max_iter: int = 400, checkpoint_every: int = 5) -> DataFrame:
     """PageRank of the page graph by power iteration, dangling mass spread evenly.
 
     The dangling mass is routed through one virtual node: every page without

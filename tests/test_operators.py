@@ -115,3 +115,47 @@ def test_route_area(spark):
     df = spark.createDataFrame([("North Plain",)] * 3 + [("South Coast",), ("East Delta",), (None,)], "area STRING")
     got = df.groupBy(route_area(F.col("area")).alias("p")).count().collect()
     assert as_dict(got) == {0: 3, 1: 1, 2: 2}
+
+
+def test_count_by_value_and_partition_max(spark):
+    df = spark.createDataFrame([(1,), (1,), (1,), (4,)], "v INT")
+    assert as_dict(A.count_by_value(df).collect()) == {1: 3, 4: 1}
+    two = spark.createDataFrame([(1, 0), (2, 0), (3, 1), (4, 1)], "v INT, bucket INT")
+    assert sorted(r["max"] for r in A.max_per_bucket(two, "bucket", "v").collect()) == [2, 4]
+    from clickscope.operators.ranking import map_partitions_max
+    parts = two.repartition(2, "bucket")
+    physical = sorted(r["max"] for r in map_partitions_max(parts, "v").collect())
+    by_id = sorted(r["max"] for r in A.max_per_bucket(parts.withColumn("p", F.spark_partition_id()), "p", "v")
+                   .collect())
+    assert physical == by_id
+
+
+def test_merge_count_maps_and_group_rows(spark):
+    df = spark.createDataFrame([({"a": 1, "b": 2},), ({"a": 5},)], "m MAP<STRING, BIGINT>")
+    assert as_dict(A.merge_count_maps(df, "m").collect()) == {"a": 6, "b": 2}
+    words = spark.createDataFrame([("hello",), ("hi",), ("spark",)], "w STRING")
+    got = {r.key: sorted(x.w for x in r.rows) for r in A.group_rows(words, F.substring("w", 1, 1)).collect()}
+    assert got == {"h": ["hello", "hi"], "s": ["spark"]}
+
+
+def test_layout_rule_and_hash(spark):
+    from clickscope.operators.layout import partition_by_hash, partition_by_rule
+    df = spark.createDataFrame([("nba",)] * 3 + [("wba",), ("cba",)], "k STRING")
+    rule = F.when(F.col("k") == "nba", 0).when(F.col("k") == "wba", 1).otherwise(2)
+    routed = partition_by_rule(df, rule, 3)
+    assert as_dict(routed.groupBy("partition").count().collect()) == {0: 3, 1: 1, 2: 1}
+    placed = partition_by_hash(df, 4, "k").withColumn("p", F.spark_partition_id())
+    assert all(n == 1 for _, n in placed.groupBy("k").agg(F.count_distinct("p")).collect())
+
+
+def test_hot_category_forms_agree(spark, data_root):
+    """The one-pass count equals separate counts aligned by a union."""
+    import os
+    from clickscope.plans.behavior import behavior_records, category_action_counts
+    recs = behavior_records(spark, os.path.join(data_root, "sf0.001"))
+    one = sorted(category_action_counts(recs).collect())
+    parts = [recs.where(F.col("action") == a).groupBy("category_id").agg(F.count(F.lit(1)).alias(a + "s"))
+             for a in ("click", "cart", "buy")]
+    aligned = J.align_counts(parts, "category_id").select("category_id", "clicks", "carts", "buys")
+    assert sorted(aligned.collect()) == one
+    assert sorted(category_action_counts(recs.repartition(7)).collect()) == one
