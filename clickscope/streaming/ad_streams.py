@@ -193,28 +193,55 @@ def ad_clicks_event_time_minutes(spark: SparkSession, base_dir: str, work_dir: s
 
 # --- the click-fraud blacklist ------------------------------------------------
 
+COUNT_KEYS = ["dt", "userid", "adid"]
+
+
+def stored_counts(spark: SparkSession, initial_counts: DataFrame, state: str,
+                  before: int | None = None) -> DataFrame:
+    """The stored counts as of the start of batch ``before`` (or after the last batch).
+
+    The latest compacted snapshot older than ``before`` (or the initial table)
+    is combined with the batch versions written after it; each key keeps its
+    latest version."""
+    snaps_dir, counts_dir = os.path.join(state, "snapshots"), os.path.join(state, "counts")
+    snaps = read_versions(spark, snaps_dir, COUNT_SCHEMA, before=before)
+    last = snaps.agg(F.max("batch_id")).first()[0]
+    if last is None:
+        base = initial_counts.select(*COUNT_KEYS, "count").withColumn("batch_id", F.lit(-1).cast("bigint"))
+        after = -1
+    else:
+        base = snaps.where(F.col("batch_id") == F.lit(last))
+        after = int(last)
+    versions = read_versions(spark, counts_dir, COUNT_SCHEMA, before=before).where(F.col("batch_id") > after)
+    return latest_by_key(base.unionByName(versions), COUNT_KEYS)
+
+
 def run_blacklist(spark: SparkSession, source: str, blocked: DataFrame, initial_counts: DataFrame,
                   state: str, checkpoint: str, rules: BlacklistRules = BlacklistRules(),
-                  max_files_per_trigger: int | None = None) -> None:
+                  max_files_per_trigger: int | None = None, compact_every: int = 20) -> None:
     """Run the blacklist over a click stream.
 
     Each micro-batch re-reads the ban list (the initial list plus bans of
     earlier batches) and the stored counts (latest version of each key),
     applies :func:`blacklist_step`, and writes its new bans and the new
-    absolute totals of the keys it touched to its own batch partition."""
+    absolute totals of the keys it touched to its own batch partition.  Every
+    ``compact_every`` batches the stored counts are compacted into a snapshot,
+    so a batch reads one snapshot plus at most ``compact_every`` versions."""
     bans_dir, counts_dir = os.path.join(state, "bans"), os.path.join(state, "counts")
+    snaps_dir = os.path.join(state, "snapshots")
     blocked = blocked.select("userid")
-    initial = initial_counts.select("dt", "userid", "adid", "count").withColumn("batch_id", F.lit(-1).cast("bigint"))
 
     def step(batch: DataFrame, batch_id: int) -> None:
         banned = blocked.unionByName(read_versions(spark, bans_dir, BAN_SCHEMA, before=batch_id).select("userid"))
-        stored = latest_by_key(initial.unionByName(read_versions(spark, counts_dir, COUNT_SCHEMA, before=batch_id)),
-                               ["dt", "userid", "adid"])
+        stored = stored_counts(spark, initial_counts, state, before=batch_id)
         clicks = with_batch(ad_clicks(batch), rules.batch_seconds).persist()
         new_bans, totals = blacklist_step(clicks, banned, stored, rules)
         write_batch_partition(new_bans, bans_dir, batch_id)
         write_batch_partition(totals, counts_dir, batch_id)
         clicks.unpersist()
+        if (batch_id + 1) % compact_every == 0:
+            write_batch_partition(stored_counts(spark, initial_counts, state, before=batch_id + 1),
+                                  snaps_dir, batch_id)
 
     drain(run_foreach_batch(read_click_stream(spark, source, max_files_per_trigger), step, checkpoint))
 
@@ -225,9 +252,7 @@ def read_ban_table(spark: SparkSession, blocked: DataFrame, state: str) -> DataF
 
 
 def read_count_table(spark: SparkSession, initial_counts: DataFrame, state: str) -> DataFrame:
-    initial = initial_counts.select("dt", "userid", "adid", "count").withColumn("batch_id", F.lit(-1).cast("bigint"))
-    versions = read_versions(spark, os.path.join(state, "counts"), COUNT_SCHEMA)
-    return latest_by_key(initial.unionByName(versions), ["dt", "userid", "adid"])
+    return stored_counts(spark, initial_counts, state)
 
 
 def _blacklist_job(spark: SparkSession, base_dir: str, work_dir: str | None) -> tuple[DataFrame, DataFrame, str]:

@@ -44,10 +44,10 @@ def test_stream_over_split_files_with_restart_equals_batch(spark, data_root, scr
             blocked = spark.read.parquet(os.path.join(base, "blocked_users.parquet"))
             counts = spark.read.parquet(os.path.join(base, "user_ad_daily_counts.parquet"))
             S.run_blacklist(spark, files_of(src), blocked, counts, os.path.join(scratch, "state"),
-                            os.path.join(scratch, "ckpt"), max_files_per_trigger=2)
+                            os.path.join(scratch, "ckpt"), max_files_per_trigger=2, compact_every=3)
         part.coalesce(1).write.parquet(os.path.join(src, f"hour{i:04d}"))
     S.run_blacklist(spark, files_of(src), blocked, counts, os.path.join(scratch, "state"),
-                    os.path.join(scratch, "ckpt"), max_files_per_trigger=2)
+                    os.path.join(scratch, "ckpt"), max_files_per_trigger=4, compact_every=3)
     con = duck(base)
     from clickscope.plans.ads import AD_CLICK_BLACKLIST_SQL, AD_CLICK_DAILY_COUNTS_SQL
     bans = S.read_ban_table(spark, blocked, os.path.join(scratch, "state"))
