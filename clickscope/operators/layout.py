@@ -14,8 +14,9 @@ def partition_by_hash(df: DataFrame, n: int, *keys: str) -> DataFrame:
 
 
 def partition_by_rule(df: DataFrame, rule: Column, n: int, name: str = "partition") -> DataFrame:
-    """Route rows to the partition number computed by ``rule`` (0..n-1); writing
-    with ``partitionBy(name)`` then gives one folder per routed partition."""
+    """Route rows to the partition number computed by ``rule`` (0..n-1) in
+    memory.  For output, prefer ``write.partitionBy(name)`` on the tagged rows,
+    which needs no shuffle."""
     routed = df.withColumn(name, rule)
     return routed.repartition(n, name)
 

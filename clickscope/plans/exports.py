@@ -43,10 +43,11 @@ def hash_bucket(col: str, n: int) -> F.Column:
 def write_user_buckets(visits: DataFrame, path: str, n: int = 16) -> str:
     """Write the full rows as ``n`` partitions (folders ``bucket=i``) with each user in one.
 
-    The rows are repartitioned on the bucket so every bucket is written by one
-    task; a user holding many rows makes that bucket large but never splits it."""
+    Every task writes its rows straight into their bucket folders, so there is
+    no shuffle and a user holding a third of all rows is written by all tasks
+    in parallel, still into its single bucket."""
     bucketed = visits.withColumn("bucket", hash_bucket("user_id", n))
-    bucketed.repartition(n, "bucket").write.mode("overwrite").partitionBy("bucket").parquet(path)
+    bucketed.write.mode("overwrite").partitionBy("bucket").parquet(path)
     return path
 
 
@@ -72,7 +73,8 @@ def area_routed_export(spark: SparkSession, base_dir: str, out_dir: str | None =
     c = visit_actions(spark, base_dir).where(is_click())
     joined = c.join(broadcast_if_small(city_info(spark, base_dir).select("city_id", "area")), "city_id", "inner")
     routed = joined.withColumn("partition", route_area(F.col("area")))
-    routed.repartition("partition").write.mode("overwrite").partitionBy("partition").parquet(path)
+    # Tasks write straight into the routed folders: no shuffle onto three writers.
+    routed.write.mode("overwrite").partitionBy("partition").parquet(path)
     back = spark.read.parquet(path)
     return back.groupBy("area", "partition").agg(F.count(F.lit(1)).alias("clicks")) \
         .select("area", F.col("partition").cast("int"), "clicks")

@@ -140,3 +140,23 @@ def test_word_stream_picks_each_file_once(spark, scratch):
         fh.write("c\n")
     again = {r.word: r["count"] for r in stream_word_count(spark, watched, work).collect()}
     assert again == {"a": 3, "b": 1, "b\tc": 1, "c": 1}
+
+
+def test_interval_job_stops_and_drains(spark, scratch):
+    from clickscope.sources.lines import ad_clicks
+    from clickscope.streaming.runner import read_click_stream, run_foreach_batch, stop_gracefully, write_batch_partition
+    src = os.path.join(scratch, "src")
+    click_files(spark, src, [[(i, i % 4, record("u", "a")) for i in range(6)], [(10, 7, record("u", "b"))]])
+    out, ck = os.path.join(scratch, "o"), os.path.join(scratch, "ck")
+
+    def build(available_now):
+        clicks = ad_clicks(read_click_stream(spark, files_of(src), 1))
+        return run_foreach_batch(clicks, lambda b, i: write_batch_partition(b, out, i), ck,
+                                 available_now=available_now, processing_time="1 second")
+
+    query = build(False)
+    query.processAllAvailable()
+    stop_gracefully(spark, query, lambda: build(True))
+    back = spark.read.parquet(out)
+    assert back.count() == 7
+    assert back.select("record_id").distinct().count() == 7
