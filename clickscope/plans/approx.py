@@ -15,18 +15,32 @@ from clickscope.functions.columns import day_of_text, is_click, search_keyword
 from clickscope.operators.joins import broadcast_if_small
 from clickscope.sources.tables import city_info, visit_actions
 
-# Relative standard deviation of the HyperLogLog++ sketches: 1% keeps every
-# estimate well inside a 5% error bound.
+# Relative standard deviation of the HyperLogLog++ sketches: 1% keeps large
+# estimates well inside a 5% error bound.  Groups whose estimate is below
+# EXACT_BELOW are recounted exactly, because there a single hash collision is
+# already a large relative error; such groups have few distinct values, so
+# the exact recount shuffles little.
 DISTINCT_RSD = 0.01
+EXACT_BELOW = 2_000
 PERCENTILE_ACCURACY = 10_000
 
 
+def approx_distinct(df: DataFrame, keys: list[str], column: str, name: str) -> DataFrame:
+    """Distinct ``column`` values per group: a HyperLogLog++ estimate, made exact for small groups."""
+    est = df.groupBy(*keys).agg(F.approx_count_distinct(column, DISTINCT_RSD).alias("_est"))
+    small = est.where(F.col("_est") < EXACT_BELOW).select(*keys)
+    exact = df.join(broadcast_if_small(small), keys, "left_semi").groupBy(*keys) \
+        .agg(F.count_distinct(column).alias("_exact"))
+    return est.join(exact, keys, "left").select(
+        *keys, F.coalesce("_exact", "_est").cast("bigint").alias(name))
+
+
 def approx_distinct_users_per_category(spark: SparkSession, base_dir: str) -> DataFrame:
     """Estimated distinct users who clicked each category."""
     c = visit_actions(spark, base_dir).where(
         is_click() & F.col("click_category_id").isNotNull() & F.col("user_id").isNotNull())
-    return c.groupBy(F.col("click_category_id").alias("category_id")) \
-        .agg(F.approx_count_distinct("user_id", DISTINCT_RSD).cast("bigint").alias("users"))
+    return approx_distinct(c.select(F.col("click_category_id").alias("category_id"), "user_id"),
+                           ["category_id"], "user_id", "users")
 
 
 def approx_daily_unique_visitors(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -35,8 +49,7 @@ def approx_daily_unique_visitors(spark: SparkSession, base_dir: str) -> DataFram
         .select("user_id", "city_id", day_of_text("action_time").alias("day"))
     areas = broadcast_if_small(city_info(spark, base_dir).select("city_id", "area"))
     v = v.join(areas, "city_id", "left").withColumn("area", F.coalesce("area", F.lit("unknown")))
-    return v.groupBy("day", "area").agg(F.approx_count_distinct("user_id", DISTINCT_RSD).cast("bigint")
-                                        .alias("visitors"))
+    return approx_distinct(v, ["day", "area"], "user_id", "visitors")
 
 
 def approx_keyword_heavy_hitters(spark: SparkSession, base_dir: str, share: float = 0.01) -> DataFrame:
