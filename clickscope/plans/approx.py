@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from clickscope.functions.columns import day_of_text, is_click, search_keyword
 from clickscope.operators.joins import broadcast_if_small
+from clickscope.session import checkpoint_root
 from clickscope.sources.tables import city_info, visit_actions
 
 # Relative standard deviation of the HyperLogLog++ sketches: 1% keeps large
@@ -21,14 +22,20 @@ from clickscope.sources.tables import city_info, visit_actions
 # already a large relative error; such groups have few distinct values, so
 # the exact recount shuffles little.
 DISTINCT_RSD = 0.01
-EXACT_BELOW = 2_000
+EXACT_BELOW = 100
 PERCENTILE_ACCURACY = 10_000
 
 
 def approx_distinct(df: DataFrame, keys: list[str], column: str, name: str) -> DataFrame:
-    """Distinct ``column`` values per group: a HyperLogLog++ estimate, made exact for small groups."""
-    est = df.groupBy(*keys).agg(F.approx_count_distinct(column, DISTINCT_RSD).alias("_est"))
+    """Distinct ``column`` values per group: a HyperLogLog++ estimate, made exact for small groups.
+
+    The per-group estimates (one row per group) are checkpointed, so the input
+    is scanned once more only when some group needs the exact recount."""
+    checkpoint_root(df.sparkSession)
+    est = df.groupBy(*keys).agg(F.approx_count_distinct(column, DISTINCT_RSD).alias("_est")).checkpoint()
     small = est.where(F.col("_est") < EXACT_BELOW).select(*keys)
+    if small.limit(1).count() == 0:
+        return est.select(*keys, F.col("_est").cast("bigint").alias(name))
     exact = df.join(broadcast_if_small(small), keys, "left_semi").groupBy(*keys) \
         .agg(F.count_distinct(column).alias("_exact"))
     return est.join(exact, keys, "left").select(
