@@ -69,11 +69,6 @@ def drop_trailing_empty(fields: Column) -> Column:
         .otherwise(fields)
 
 
-def field(fields: Column, index: int) -> Column:
-    """0-based field, null when the line is shorter."""
-    return F.get(fields, index)
-
-
 def is_click(click_product_id: str = "click_product_id") -> Column:
     """A visit row is a click when its product id is greater than -1 (null
     for a null id).  Kept as a plain comparison so it is pushed into the scan."""
@@ -105,10 +100,6 @@ def id_items(col: str) -> Column:
     return F.filter(F.transform(kept, lambda x: x.try_cast("bigint")), lambda x: x.isNotNull())
 
 
-def non_null_items(arr: Column) -> Column:
-    return F.filter(arr, lambda x: x.isNotNull())
-
-
 def utc_day_from_millis(ms: Column) -> Column:
     """UTC calendar day (yyyy-MM-dd) of epoch milliseconds, independent of the session zone."""
     days = F.floor(ms / F.lit(86_400_000)).cast("int")

@@ -90,7 +90,8 @@ def page_rank(spark: SparkSession, base_dir: str, damping: float = 0.85,
     change is tested against ``tol``.  The fixed point equals that of the
     usual formulation, and real pages' ranks sum to 1 there."""
     checkpoint_root(spark)
-    edges = page_edges(spark, base_dir)
+    # The edge list is computed once (it needs the pass over all visits) and reused below.
+    edges = page_edges(spark, base_dir).checkpoint()
     out_w = edges.groupBy("src").agg(F.sum("w").alias("out"))
     pages = edges.select(F.col("src").alias("page_id")).union(edges.select(F.col("dst").alias("page_id"))) \
         .distinct()

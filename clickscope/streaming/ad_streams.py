@@ -146,7 +146,8 @@ def event_time_minutes_step(clicks: DataFrame, previous_max: F.Column | None, de
 
     The watermark after a batch is the greatest event time seen so far minus
     the delay; a click is dropped when its minute ends at or before the
-    watermark left by the previous batch.  Returns (counts, max_event_time)."""
+    watermark left by the previous batch.  Returns (counts, greatest event
+    time in epoch microseconds)."""
     c = clicks.withColumn("batch_start", floor_to_seconds(F.col("arrival_ts"), batch_seconds)) \
         .withColumn("minute_start", floor_to_seconds(F.col("event_time"), 60))
     per_batch = c.groupBy("batch_start").agg(F.max("event_time").alias("m"))
@@ -160,18 +161,20 @@ def event_time_minutes_step(clicks: DataFrame, previous_max: F.Column | None, de
     late = F.coalesce((F.col("minute_start") + F.expr("INTERVAL 60 SECONDS")) <= F.col("wm"), F.lit(False))
     counts = tagged.groupBy("minute_start", "area").agg(
         F.count_if(~late).alias("clicks"), F.count_if(late).alias("dropped_late"))
-    return counts, per_batch.agg(F.max("m").alias("max_event_time"))
+    return counts, per_batch.agg(F.unix_micros(F.max("m")).alias("max_event_us"))
 
 
 def run_event_time_minutes(spark: SparkSession, source: str, state: str, checkpoint: str,
                            max_files_per_trigger: int | None = None) -> None:
-    counts_dir, mark_dir = os.path.join(state, "counts"), os.path.join(state, "max_event_time")
+    counts_dir, mark_dir = os.path.join(state, "counts"), os.path.join(state, "max_event_us")
 
     def step(batch: DataFrame, batch_id: int) -> None:
-        marks = read_versions(spark, mark_dir, "max_event_time TIMESTAMP", before=batch_id)
-        prev = marks.agg(F.max("max_event_time")).first()[0]
+        # The mark travels as epoch microseconds, independent of any time zone.
+        marks = read_versions(spark, mark_dir, "max_event_us BIGINT", before=batch_id)
+        prev = marks.agg(F.max("max_event_us")).first()[0]
         clicks = ad_clicks(batch).persist()
-        counts, mark = event_time_minutes_step(clicks, F.lit(prev) if prev is not None else None)
+        counts, mark = event_time_minutes_step(
+            clicks, F.timestamp_micros(F.lit(int(prev))) if prev is not None else None)
         write_batch_partition(counts, counts_dir, batch_id)
         write_batch_partition(mark, mark_dir, batch_id)
         clicks.unpersist()

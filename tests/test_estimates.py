@@ -4,7 +4,6 @@ fraud scores, custom source and record-column mean against direct forms."""
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from clickscope.plans import ads, approx, users
 from clickscope.streaming import ad_streams

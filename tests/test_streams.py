@@ -160,3 +160,38 @@ def test_interval_job_stops_and_drains(spark, scratch):
     back = spark.read.parquet(out)
     assert back.count() == 7
     assert back.select("record_id").distinct().count() == 7
+
+
+def split_log_by_hour(spark, base, folder):
+    log = spark.read.parquet(os.path.join(base, "ad_click_log.parquet"))
+    hour = F.date_trunc("hour", "arrival_ts")
+    hours = [r[0] for r in log.select(hour.alias("h")).distinct().orderBy("h").collect()]
+    for i, h in enumerate(hours):
+        log.where(hour == F.lit(h)).coalesce(1).write.parquet(os.path.join(folder, f"hour{i:04d}"))
+    return files_of(folder)
+
+
+def test_multi_batch_streams_equal_batch_sql(spark, data_root, scratch):
+    base = os.path.join(data_root, "sf0.001")
+    src = split_log_by_hour(spark, base, os.path.join(scratch, "src"))
+    con = duck(base)
+    S.run_event_time_minutes(spark, src, os.path.join(scratch, "etm"), os.path.join(scratch, "etm-ck"),
+                             max_files_per_trigger=3)
+    counts = read_versions_sum(spark, os.path.join(scratch, "etm", "counts"))
+    assert compare(counts, con, S.EVENT_TIME_MINUTES_SQL) is None
+    S.run_window_counts(spark, src, os.path.join(scratch, "tw"), os.path.join(scratch, "tw-ck"), "6 seconds",
+                        max_files_per_trigger=3)
+    assert compare(S.read_window_counts(spark, os.path.join(scratch, "tw")), con, S.TUMBLING_WINDOW_SQL) is None
+    S.run_repeat_pairs(spark, src, os.path.join(scratch, "rp"), os.path.join(scratch, "rp-ck"),
+                       max_files_per_trigger=3)
+    from clickscope.streaming.runner import read_versions
+    pairs = read_versions(spark, os.path.join(scratch, "rp"), "window_start TIMESTAMP, user_id STRING, ad_id STRING, "
+                          "first_record_id BIGINT, second_record_id BIGINT").drop("batch_id")
+    assert compare(pairs, con, S.REPEAT_CLICK_PAIRS_SQL) is None
+
+
+def read_versions_sum(spark, path):
+    from clickscope.streaming.runner import read_versions
+    v = read_versions(spark, path, "minute_start TIMESTAMP, area STRING, clicks BIGINT, dropped_late BIGINT")
+    return v.groupBy("minute_start", "area").agg(F.sum("clicks").cast("bigint").alias("clicks"),
+                                                 F.sum("dropped_late").cast("bigint").alias("dropped_late"))
