@@ -208,10 +208,10 @@ def blacklist_step(clicks: DataFrame, banned: DataFrame, stored: DataFrame,
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     k = k.withColumn("run", F.sum(F.when(small, F.col("n")).otherwise(F.lit(0))).over(run_w))
     trigger = ~small | (F.col("s0") + F.col("run") >= rules.daily_threshold)
-    user_w = Window.partitionBy("userid")
-    k = k.withColumn("ban_batch", F.min(F.when(trigger, F.col("batch_start"))).over(user_w))
-    new_bans = k.where(F.col("ban_batch").isNotNull()).groupBy("userid") \
-        .agg(F.min("ban_batch").alias("banned_at"))
+    # First banning batch per user: a partial aggregation, joined back so that
+    # adaptive execution can split a hot user's rows in the join.
+    new_bans = k.where(trigger).groupBy("userid").agg(F.min("batch_start").alias("banned_at"))
+    k = k.join(new_bans.withColumnRenamed("banned_at", "ban_batch"), "userid", "left")
     processed = k.where(small & (F.col("ban_batch").isNull() | (F.col("batch_start") <= F.col("ban_batch"))))
     totals = processed.groupBy("dt", "userid", "adid") \
         .agg((F.first("s0") + F.sum("n")).cast("bigint").alias("count"))
