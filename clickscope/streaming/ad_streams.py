@@ -164,9 +164,33 @@ def event_time_minutes_step(clicks: DataFrame, previous_max: F.Column | None, de
     return counts, per_batch.agg(F.unix_micros(F.max("m")).alias("max_event_us"))
 
 
+MINUTE_SCHEMA = "minute_start TIMESTAMP, area STRING, clicks BIGINT, dropped_late BIGINT"
+
+
+def _sum_minutes(df: DataFrame) -> DataFrame:
+    return df.groupBy("minute_start", "area").agg(F.sum("clicks").cast("bigint").alias("clicks"),
+                                                  F.sum("dropped_late").cast("bigint").alias("dropped_late"))
+
+
+def _latest_version(spark: SparkSession, path: str, schema: str, before: int) -> DataFrame:
+    versions = read_versions(spark, path, schema, before=before)
+    last = versions.agg(F.max("batch_id")).first()[0]
+    return versions.where(F.col("batch_id") == F.lit(last)).drop("batch_id") if last is not None \
+        else versions.drop("batch_id")
+
+
 def run_event_time_minutes(spark: SparkSession, source: str, state: str, checkpoint: str,
-                           max_files_per_trigger: int | None = None) -> None:
-    counts_dir, mark_dir = os.path.join(state, "counts"), os.path.join(state, "max_event_us")
+                           max_files_per_trigger: int | None = None, delay_seconds: int = 600) -> None:
+    """Per-minute clicks with a watermark, emitting each window once it closes.
+
+    State is the set of open windows with their running counts (one version
+    per batch).  Each batch adds its counts to the open windows, emits those
+    whose minute ends at or before the new watermark to the ``emitted`` table
+    and keeps the rest open, so state never holds closed windows.  Clicks
+    that arrive for an already closed window are dropped and reported as a
+    later ``dropped_late`` emission of that window."""
+    open_dir, emit_dir = os.path.join(state, "open"), os.path.join(state, "emitted")
+    mark_dir = os.path.join(state, "max_event_us")
 
     def step(batch: DataFrame, batch_id: int) -> None:
         # The mark travels as epoch microseconds, independent of any time zone.
@@ -174,24 +198,39 @@ def run_event_time_minutes(spark: SparkSession, source: str, state: str, checkpo
         prev = marks.agg(F.max("max_event_us")).first()[0]
         clicks = ad_clicks(batch).persist()
         counts, mark = event_time_minutes_step(
-            clicks, F.timestamp_micros(F.lit(int(prev))) if prev is not None else None)
-        write_batch_partition(counts, counts_dir, batch_id)
+            clicks, F.timestamp_micros(F.lit(int(prev))) if prev is not None else None, delay_seconds)
         write_batch_partition(mark, mark_dir, batch_id)
+        new_max = read_versions(spark, mark_dir, "max_event_us BIGINT", before=batch_id + 1) \
+            .agg(F.max("max_event_us")).first()[0]
+        combined = _sum_minutes(_latest_version(spark, open_dir, MINUTE_SCHEMA, batch_id).unionByName(counts))
+        if new_max is None:
+            closed = F.lit(False)
+        else:
+            wm = F.timestamp_micros(F.lit(int(new_max) - delay_seconds * 1_000_000))
+            closed = (F.col("minute_start") + F.expr("INTERVAL 60 SECONDS")) <= wm
+        combined = combined.withColumn("_closed", closed).persist()
+        write_batch_partition(combined.where(F.col("_closed")).drop("_closed"), emit_dir, batch_id)
+        write_batch_partition(combined.where(~F.col("_closed")).drop("_closed"), open_dir, batch_id)
+        combined.unpersist()
         clicks.unpersist()
 
     drain(run_foreach_batch(read_click_stream(spark, source, max_files_per_trigger), step, checkpoint))
 
 
+def read_event_time_minutes(spark: SparkSession, state: str) -> DataFrame:
+    """Totals per (minute, area): every emission plus the windows still open."""
+    emitted = read_versions(spark, os.path.join(state, "emitted"), MINUTE_SCHEMA).drop("batch_id")
+    still_open = _latest_version(spark, os.path.join(state, "open"), MINUTE_SCHEMA, 1 << 62)
+    return _sum_minutes(emitted.unionByName(still_open))
+
+
 def ad_clicks_event_time_minutes(spark: SparkSession, base_dir: str, work_dir: str | None = None) -> DataFrame:
     """Clicks per event-time minute and area, with late clicks (beyond a
     10-minute watermark) counted separately as dropped."""
     root = work_dir or new_work_dir(spark, "event-time-minutes")
     state = os.path.join(root, "state")
     run_event_time_minutes(spark, click_source(spark, base_dir), state, os.path.join(root, "checkpoint"))
-    counts = read_versions(spark, os.path.join(state, "counts"),
-                           "minute_start TIMESTAMP, area STRING, clicks BIGINT, dropped_late BIGINT")
-    return counts.groupBy("minute_start", "area").agg(F.sum("clicks").cast("bigint").alias("clicks"),
-                                                      F.sum("dropped_late").cast("bigint").alias("dropped_late"))
+    return read_event_time_minutes(spark, state)
 
 
 # --- the click-fraud blacklist ------------------------------------------------

@@ -177,8 +177,10 @@ def test_multi_batch_streams_equal_batch_sql(spark, data_root, scratch):
     con = duck(base)
     S.run_event_time_minutes(spark, src, os.path.join(scratch, "etm"), os.path.join(scratch, "etm-ck"),
                              max_files_per_trigger=3)
-    counts = read_versions_sum(spark, os.path.join(scratch, "etm", "counts"))
+    counts = S.read_event_time_minutes(spark, os.path.join(scratch, "etm"))
     assert compare(counts, con, S.EVENT_TIME_MINUTES_SQL) is None
+    emitted = spark.read.parquet(os.path.join(scratch, "etm", "emitted"))
+    assert emitted.select("batch_id").distinct().count() > 1
     S.run_window_counts(spark, src, os.path.join(scratch, "tw"), os.path.join(scratch, "tw-ck"), "6 seconds",
                         max_files_per_trigger=3)
     assert compare(S.read_window_counts(spark, os.path.join(scratch, "tw")), con, S.TUMBLING_WINDOW_SQL) is None
@@ -188,10 +190,3 @@ def test_multi_batch_streams_equal_batch_sql(spark, data_root, scratch):
     pairs = read_versions(spark, os.path.join(scratch, "rp"), "window_start TIMESTAMP, user_id STRING, ad_id STRING, "
                           "first_record_id BIGINT, second_record_id BIGINT").drop("batch_id")
     assert compare(pairs, con, S.REPEAT_CLICK_PAIRS_SQL) is None
-
-
-def read_versions_sum(spark, path):
-    from clickscope.streaming.runner import read_versions
-    v = read_versions(spark, path, "minute_start TIMESTAMP, area STRING, clicks BIGINT, dropped_late BIGINT")
-    return v.groupBy("minute_start", "area").agg(F.sum("clicks").cast("bigint").alias("clicks"),
-                                                 F.sum("dropped_late").cast("bigint").alias("dropped_late"))
