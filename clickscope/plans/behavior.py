@@ -100,14 +100,24 @@ def hot_categories(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame
 
 
 def hot_category_top_users(spark: SparkSession, base_dir: str, k: int = 10, n: int = 10) -> DataFrame:
-    """For each hot category, the ``n`` users with most clicks on it."""
-    records = behavior_records(spark, base_dir)
+    """For each hot category, the ``n`` users with most clicks on it.
+
+    The log is reduced once to (category, user) action counts; both the hot
+    list and the user ranking are derived from that table, so its shuffle is
+    computed once and reused."""
+    records = behavior_records(spark, base_dir).where(F.col("action").isin(COUNTED_ACTIONS))
+    per_user = records.groupBy("category_id", "user_id").agg(
+        F.count_if(F.col("action") == "click").cast("bigint").alias("clicks"),
+        F.count_if(F.col("action") == "cart").cast("bigint").alias("carts"),
+        F.count_if(F.col("action") == "buy").cast("bigint").alias("buys"),
+    )
+    per_category = per_user.groupBy("category_id").agg(
+        *[F.sum(c).cast("bigint").alias(c) for c in ("clicks", "carts", "buys")])
+    order = [F.col("clicks").desc(), F.col("carts").desc(), F.col("buys").desc(), F.col("category_id").asc()]
     # The hot list has at most k rows, so broadcasting it is bounded by k.
-    hot = F.broadcast(rank_hot_categories(records, k).select("category_id"))
-    clicks = records.where(F.col("action") == "click").join(hot, "category_id", "left_semi")
-    per_user = clicks.groupBy("category_id", "user_id").agg(F.count(F.lit(1)).alias("clicks"))
-    ranked = top_n_per_group(per_user, ["category_id"],
-                             [F.col("clicks").desc(), F.col("user_id").asc()], n)
+    hot = F.broadcast(top_k(per_category, order, k).select("category_id"))
+    clicked = per_user.where(F.col("clicks") > 0).join(hot, "category_id", "left_semi")
+    ranked = top_n_per_group(clicked, ["category_id"], [F.col("clicks").desc(), F.col("user_id").asc()], n)
     return ranked.select("category_id", "user_id", "clicks", F.col("position").cast("int"))
 
 
