@@ -159,3 +159,17 @@ def test_hot_category_forms_agree(spark, data_root):
     aligned = J.align_counts(parts, "category_id").select("category_id", "clicks", "carts", "buys")
     assert sorted(aligned.collect()) == one
     assert sorted(category_action_counts(recs.repartition(7)).collect()) == one
+
+
+def test_word_count_forms_agree(spark, data_root):
+    """Counting tokens directly equals merging per-line count maps."""
+    import os
+    from clickscope.plans.words import count_words, tokens
+    lines = spark.read.parquet(os.path.join(data_root, "odd", "text_lines.parquet"))
+    direct = sorted(tuple(r) for r in count_words(lines).collect())
+    per_line = lines.select("file_path", "line_no", F.explode(F.split("value", " ", -1)).alias("word")) \
+        .where(F.col("word") != "").groupBy("file_path", "line_no", "word").count() \
+        .groupBy("file_path", "line_no").agg(F.map_from_entries(F.collect_list(F.struct("word", "count"))).alias("m"))
+    merged = sorted(tuple(r) for r in A.merge_count_maps(per_line, "m").collect())
+    assert merged == direct
+    assert tokens(lines).count() == sum(n for _, n in direct)
