@@ -30,3 +30,18 @@ def test_top_k_is_take_ordered(spark, data_root):
     df = behavior.hot_categories(spark, base)
     df._jdf.queryExecution().executedPlan()
     assert "TakeOrderedAndProject" in df._jdf.queryExecution().sparkPlan().toString()
+
+
+def test_next_visit_window_is_split_by_time_chunk(spark, data_root):
+    from clickscope.plans.flow import page_conversion
+    p = plan(page_conversion(spark, os.path.join(data_root, "sf0.001")))
+    assert "hashpartitioning(user_id" in p and "_chunk" in p
+    windows = [line for line in p.splitlines() if "Window [lead" in line]
+    assert windows and all("_chunk" in w for w in windows)
+
+
+def test_exports_write_without_a_shuffle(spark, data_root, scratch):
+    from clickscope.plans.exports import hash_bucket
+    visits_df = spark.read.parquet(os.path.join(data_root, "sf0.001", "visit_actions.parquet"))
+    bucketed = visits_df.withColumn("bucket", hash_bucket("user_id", 16))
+    assert "Exchange" not in plan(bucketed)
