@@ -121,11 +121,12 @@ def hot_category_top_users(spark: SparkSession, base_dir: str, k: int = 10, n: i
     return ranked.select("category_id", "user_id", "clicks", F.col("position").cast("int"))
 
 
-def behavior_parse_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
+def behavior_parse_metrics(spark: SparkSession, base_dir: str, hot_dir: str | None = None) -> DataFrame:
     """Accepted and rejected line counts, observed while the hot-category job runs.
 
     The metrics ride along the hot-category aggregation as an Observation, so
-    the log is scanned once for both results."""
+    the log is scanned once for both results; the hot categories are written
+    to ``hot_dir`` (a new folder by default)."""
     parsed = parse_behavior(read_table(spark, base_dir, "behavior_lines"))
     reason = F.col("reject_reason")
     ok = reason.isNull()
@@ -140,7 +141,9 @@ def behavior_parse_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
         F.count_if(counted).alias("counted"),
         F.count_if(ok & ~F.coalesce(counted, F.lit(False))).alias("other_action"),
     )
-    rank_hot_categories(accepted(observed)).collect()
+    # Writing the hot categories is the action that fills the observation.
+    rank_hot_categories(accepted(observed)).write.mode("overwrite") \
+        .parquet(hot_dir or new_work_dir(spark, "hot-categories"))
     m = obs.get
     cols = ["total_lines", "accepted", "short", "empty_category", "counted", "other_action"]
     return spark.createDataFrame([tuple(int(m[c]) for c in cols)],
