@@ -34,8 +34,9 @@ def top_k(df: DataFrame, order: list[Column], k: int, position: str = "position"
 
 def share_of_group(df: DataFrame, group: list[str], measure: str, name: str = "share_pct") -> DataFrame:
     """Floored percentage of each row's measure within its group."""
+    from clickscope.operators.aggregates import int_div
     total = F.sum(measure).over(Window.partitionBy(*group))
-    return df.withColumn(name, F.floor(F.col(measure) * F.lit(100) / total).cast("bigint"))
+    return df.withColumn(name, int_div(F.col(measure) * F.lit(100), total))
 
 
 def next_in_sequence(df: DataFrame, entity: str, order: list[Column], value: str,

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickscope.functions.columns import is_click
+from clickscope.operators.aggregates import int_div
 from clickscope.operators.joins import broadcast_if_small
 from clickscope.operators.ranking import rank_at_most, share_of_group, top_n_per_group
 from clickscope.sources.tables import city_info, product_info, visit_actions
@@ -136,7 +137,7 @@ def area_top_products_remark(spark: SparkSession, base_dir: str, n: int = 3,
         F.row_number().over(ordered).alias("pos"),
     )
     top = cities.where(F.col("pos") <= 2).withColumn(
-        "pct", F.floor(F.col("clicks") * 100 / F.col("click_count")).cast("bigint"))
+        "pct", int_div(F.col("clicks") * F.lit(100), F.col("click_count")))
     groups = top.groupBy("area", "product_name").agg(
         F.first("click_count").cast("bigint").alias("click_count"),
         F.first("n_cities").alias("n_cities"),
