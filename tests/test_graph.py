@@ -12,6 +12,7 @@ VISIT_SCHEMA = ("date STRING, user_id BIGINT, session_id STRING, page_id BIGINT,
 
 
 def visit(user, session, page, time, product=-1):
+    """A made-up visit row for the test."""
     return ("2026-02-01", user, session, page, time, None, -1 if product < 0 else 1, product,
             None, None, None, None, 1)
 

@@ -17,7 +17,7 @@ CLICK_SCHEMA = "record_id BIGINT, arrival_ts TIMESTAMP, value STRING"
 
 
 def click_files(spark, folder, batches):
-    """Write one Parquet file per list of (record_id, second, value) records."""
+    """Write one Parquet file per list of made-up (record_id, second, value) records."""
     for i, recs in enumerate(batches):
         rows = [(rid, T0 + dt.timedelta(seconds=sec), value) for rid, sec, value in recs]
         spark.createDataFrame(rows, CLICK_SCHEMA).coalesce(1).write.parquet(os.path.join(folder, f"part{i:03d}"))
@@ -29,6 +29,7 @@ def files_of(folder):
 
 
 def record(user, ad, ms=1772150400000):
+    """A made-up ad-click record for the test."""
     return f"{ms} North_Plain Town {user} {ad} "
 
 
