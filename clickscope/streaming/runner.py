@@ -7,7 +7,7 @@ import os
 import time
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.errors import AnalysisException
@@ -53,9 +53,14 @@ def read_versions(spark: SparkSession, path: str, schema: str, before: int | Non
 
 
 def latest_by_key(versions: DataFrame, keys: list[str]) -> DataFrame:
-    """The row of each key from its latest batch."""
-    w = Window.partitionBy(*keys).orderBy(F.col("batch_id").desc())
-    return versions.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1).drop("_r", "batch_id")
+    """The row of each key from its latest batch.
+
+    ``max_by`` is an ordinary aggregate, so versions are reduced map-side
+    before the shuffle instead of sorting every version of every key."""
+    values = [c for c in versions.columns if c not in keys and c != "batch_id"]
+    latest = versions.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("_v"))
+    order = [c for c in versions.columns if c != "batch_id"]
+    return latest.select(*keys, "_v.*").select(*order)
 
 
 def run_foreach_batch(stream: DataFrame, step: Callable[[DataFrame, int], None], checkpoint: str,
