@@ -173,3 +173,14 @@ def test_word_count_forms_agree(spark, data_root):
     merged = sorted(tuple(r) for r in A.merge_count_maps(per_line, "m").collect())
     assert merged == direct
     assert tokens(lines).count() == sum(n for _, n in direct)
+
+
+def test_lookup_without_broadcast_gives_the_same_rows(spark):
+    facts = spark.createDataFrame([(1, "x"), (2, "y"), (2, "z"), (None, "w")], "k BIGINT, v STRING")
+    dim = spark.createDataFrame([(1, "one"), (2, "two"), (3, "three")], "id BIGINT, name STRING")
+    assert J.is_small(dim, 3) and not J.is_small(dim, 2)
+    def rows(df):
+        return sorted((tuple(r) for r in df.collect()), key=str)
+    small = rows(J.lookup(facts, dim, "k", "id", max_rows=10))
+    large = rows(J.lookup(facts, dim, "k", "id", max_rows=1))
+    assert small == large and len(small) == 4
