@@ -96,3 +96,15 @@ def path_method_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     r = requests(spark, base_dir)
     return r.groupBy("path", F.upper("method").alias("method")) \
         .agg(F.count(F.lit(1)).alias("requests"), F.min("request_time").alias("first_seen"))
+
+
+PARSE_ACCESS_LOG_SQL = """
+WITH f AS (SELECT file_path, line_no, string_split(value, ' ') AS f FROM access_log_lines),
+r AS (
+  SELECT file_path, line_no, f[1] AS ip, f[2] AS ident, f[3] AS "user",
+         try_strptime(f[4] || ' ' || f[5], '%d/%m/%Y:%H:%M:%S %z') AS request_time,
+         f[6] AS method, f[7] AS path, f[8] AS protocol
+  FROM f WHERE len(f) IN (7, 8) AND regexp_full_match(f[5], '[+-][0-9]{4}')
+)
+SELECT * FROM r WHERE request_time IS NOT NULL
+"""

@@ -156,3 +156,15 @@ def parse_behavior_log(spark: SparkSession, base_dir: str, quarantine_dir: str |
     quarantine(parsed, ["file_path", "line_no"],
                quarantine_dir or new_work_dir(spark, "behavior-quarantine"))
     return accepted(parsed).drop("value")
+
+
+PARSE_BEHAVIOR_LOG_SQL = """
+WITH raw AS (
+  SELECT file_path, line_no, string_split(value, '------') AS f FROM behavior_lines
+), t AS (
+  SELECT file_path, line_no, CASE WHEN len(f) > 0 AND f[len(f)] = '' THEN f[1:len(f) - 1] ELSE f END AS f FROM raw
+)
+SELECT file_path, line_no, f[1] AS day, try_strptime(f[2], '%d/%m/%Y %H:%M:%S.%f') AS event_time,
+       f[3] AS category_id, f[4] AS user_id, f[6] AS action, f[7] AS extra
+FROM t WHERE len(f) >= 6 AND f[3] <> ''
+"""

@@ -18,6 +18,8 @@ CASES = {
     "hot_categories": (behavior.hot_categories, behavior.HOT_CATEGORIES_SQL),
     "hot_category_top_users": (behavior.hot_category_top_users, behavior.HOT_CATEGORY_TOP_USERS_SQL),
     "behavior_parse_metrics": (behavior.behavior_parse_metrics, behavior.BEHAVIOR_PARSE_METRICS_SQL),
+    "parse_behavior_log": (behavior.parse_behavior_log, behavior.PARSE_BEHAVIOR_LOG_SQL),
+    "parse_access_log": (access.parse_access_log, access.PARSE_ACCESS_LOG_SQL),
     "access_log_paths": (access.access_log_paths, access.ACCESS_LOG_PATHS_SQL),
     "access_log_head": (access.access_log_head, access.ACCESS_LOG_HEAD_SQL),
     "hourly_access_counts": (access.hourly_access_counts, access.HOURLY_ACCESS_COUNTS_SQL),
