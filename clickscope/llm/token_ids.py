@@ -48,8 +48,6 @@ class WordTokenizer:
 
     def _learn(self, words: list[str]) -> None:
         """Encode words in one text and cut its ids after each token that ends a word."""
-        if len(self.memo) > REMEMBERED_WORDS:
-            self.memo.clear()
         for begin in range(0, len(words), 2000):
             part = words[begin:begin + 2000]
             sizes = [len(self.words(word)) for word in part]
@@ -74,6 +72,8 @@ class WordTokenizer:
             try:
                 encoded.append(b"".join(map(self.memo.__getitem__, words)))
             except KeyError:
+                if len(self.memo) > REMEMBERED_WORDS:
+                    self.memo.clear()
                 self._learn(list(set(words).difference(self.memo)))
                 encoded.append(b"".join(map(self.memo.__getitem__, words)))
         return encoded
