@@ -7,7 +7,7 @@ nothing. The space is therefore divided twice:
 1. Into regions around single shingles. Similar sets share one of their rarest few
    shingles, so sets meet on those by an equality join. Sets that are connected that
    way form a region; most sets meet none and are done.
-2. Within a region, into Voronoi cells around pivots: up to 64 sets of the region.
+2. Within a region, into Voronoi cells around pivots: up to 63 sets of the region.
    Every set is compared with the pivots. Most sets of a large region are then known to
    hang together. Only a set outside that part can still have an undiscovered link. It is
    sent to every cell that the triangle inequality lets it reach, and compared there.
@@ -32,7 +32,8 @@ from clickscope.llm.storage import stored
 from clickscope.operators.components import connected_components
 from clickscope.sources.tables import read_table
 
-PIVOTS = 64
+#: As many as fit the bits of a positive long.
+PIVOTS = 63
 #: Sets of one region that are compared with the pivots in one task.
 COMPARED_TOGETHER = 1000
 SKETCH_BITS = 18
@@ -108,7 +109,7 @@ def shingle_regions(docs: DataFrame, frequency: np.ndarray, words: int, percent:
 
 
 def compare(held: DataFrame, others: DataFrame, percent: int) -> DataFrame:
-    """Compare the sets of ``others`` with the at most 64 sets ``held`` for the same region and part.
+    """Compare the sets of ``others`` with the at most 63 sets ``held`` for the same region and part.
 
     Both have region, part, set and shingles; ``held`` also has ``place``. Adds the places of
     linked sets as bits of ``links``, their ids as ``partners``, and all distances as ``away``.
@@ -142,7 +143,7 @@ def compare(held: DataFrame, others: DataFrame, percent: int) -> DataFrame:
                 union = count + len(shingles) - shared
                 linked = np.flatnonzero(100 * shared >= percent * union).tolist()
                 bits = sum(1 << i for i in linked)
-                rows.append((region, part, name, bits - (1 << 64) if bits >> 63 else bits, [names[i] for i in linked],
+                rows.append((region, part, name, bits, [names[i] for i in linked],
                              (1 - shared / union).tolist()))
             columns = list(zip(*rows)) or [()] * 6
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds.values())], names=list(kinds))
@@ -160,7 +161,7 @@ def joined_pivots(reach: pd.Series) -> pd.DataFrame:
     together with, and the bits of the largest such group."""
     firsts, mains = [], []
     for row in reach:
-        masks = [int(m) % (1 << 64) if m is not None and m == m else 0 for m in row]
+        masks = row.tolist()
         groups: list[int] = []
         for mask in filter(None, masks):
             apart = [g for g in groups if not g & mask]
@@ -170,7 +171,7 @@ def joined_pivots(reach: pd.Series) -> pd.DataFrame:
         first = [next(((g & -g).bit_length() - 1 for g in groups if g >> i & 1), i) for i in range(PIVOTS)]
         main = max(groups, key=int.bit_count, default=0)
         firsts.append(first)
-        mains.append(main - (1 << 64) if main >> 63 else main)
+        mains.append(main)
     return pd.DataFrame({"pivot": firsts, "main": mains})
 
 
@@ -184,7 +185,7 @@ def linked_groups(sets: DataFrame, percent: int) -> DataFrame:
         sets.join(sizes, "region").withColumn("part", F.pmod(F.xxhash64("set"), "parts")), percent), "pivot-distances")
 
     has = lambda i: F.col("links").bitwiseAND(F.shiftleft(F.lit(1).cast("long"), i)) != 0
-    met = near.groupBy("region").agg(F.array(*[F.bit_or(F.when(has(i), F.col("links"))) for i in range(PIVOTS)]).alias("reach"))
+    met = near.groupBy("region").agg(F.array(*[F.bit_or(F.when(has(i), F.col("links")).otherwise(0)) for i in range(PIVOTS)]).alias("reach"))
     names = pivots.groupBy("region").agg(F.sort_array(F.collect_list(F.struct("place", "set"))).alias("names"))
     groups = met.withColumn("found", F.pandas_udf(joined_pivots, "pivot array<int>, main long")("reach")).join(names, "region").select("region", "names", "found.*")
     labelled = stored(near.join(groups, "region").select(
