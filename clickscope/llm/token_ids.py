@@ -11,7 +11,7 @@ import regex
 
 from clickscope.llm.pretokenize import has_unassigned
 
-REMEMBERED_WORDS = 600_000
+REMEMBERED_WORDS = 1_000_000
 
 
 class WordTokenizer:
