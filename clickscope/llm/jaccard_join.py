@@ -4,9 +4,10 @@ The distance of two sets, one minus their Jaccard similarity, obeys the triangle
 inequality. Almost all pairs of texts lie at distance one, though, where it excludes
 nothing. The space is therefore divided twice:
 
-1. Into regions around single shingles. Similar sets share one of their rarest few
-   shingles, so sets meet on those by an equality join. Sets that are connected that
-   way form a region; most sets meet none and are done.
+1. Into regions. A hash deals the shingles of a set into more parts than linked sets
+   can differ in shingles, so linked sets agree in one whole part at least and meet on
+   it by an equality join. Sets that are connected that way form a region; most sets
+   meet no other and are done.
 2. Within a region, into Voronoi cells around pivots: up to 63 sets of the region.
    Every set is compared with the pivots. Most sets of a large region are then known to
    hang together. Only a set outside that part can still have an undiscovered link. It is
@@ -27,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from clickscope.llm.shingles import shingle_set
+from clickscope.llm.shingles import mix, shingle_set
 from clickscope.llm.storage import stored
 from clickscope.operators.components import connected_components
 from clickscope.sources.tables import read_table
@@ -36,76 +37,75 @@ from clickscope.sources.tables import read_table
 PIVOTS = 63
 #: Sets of one region that are compared with the pivots in one task.
 COMPARED_TOGETHER = 1000
-SKETCH_BITS = 18
-SLICES = 16
 
 
 def set_id(shingles: np.ndarray) -> bytes:
     return blake2b(shingles.tobytes(), digest_size=16).digest()
 
 
-def scan(docs: DataFrame, words: int) -> tuple[DataFrame, np.ndarray]:
-    """Set id and size of every document, and how frequent shingles are.
+def largest_sizes(size: int, percent: int) -> list[int]:
+    """The largest sizes of the class of ``size`` and of the next one.
 
-    Frequencies are counted over all documents, in a table of fixed size by hash. They
-    only order the shingles, so that a collision costs time and not exactness.
+    Classes are so wide that linked sets are in the same or in neighbouring ones.
+    """
+    largest = 1
+    while largest < size:
+        largest = max(largest + 1, largest * 100 // percent)
+    return [largest, max(largest + 1, largest * 100 // percent)]
+
+
+def meeting_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
+    """Keys of which linked sets have at least one in common.
+
+    For each class of sizes, the keys are hashes of the parts that hold a shingle. If a
+    set has so few of these that all could be different, it adds the first of its
+    shingles in hash order, as many as are needed to share one.
+    """
+    keys = []
+    for largest in largest_sizes(len(shingles), percent):
+        differences = 2 * largest * (100 - percent) // (100 + percent)
+        parts = differences + 1 + (differences // 10 + 3 if differences else 0)
+        part = (mix(shingles) >> np.uint64(8)) % np.uint64(parts)
+        sums = np.zeros(parts, np.uint64)
+        np.add.at(sums, part, mix(shingles ^ np.uint64(largest)))
+        held = np.flatnonzero(np.bincount(part.astype(np.int64), minlength=parts))
+        keys.append(mix(sums[held] + held.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)))
+        if len(held) <= differences:
+            keys.append(shingles[:len(shingles) - -(-percent * len(shingles) // 100) + 1])
+    return np.concatenate(keys)
+
+
+def shingle_regions(docs: DataFrame, words: int, percent: int) -> tuple[DataFrame, DataFrame]:
+    """Set id, ``node`` and size of every document, and (node, region) for sets that meet others.
+
+    A node is a short form of the set's id. Should two sets have the same one, they
+    are compared in the same region, which costs time and not exactness.
     """
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(1 << SKETCH_BITS, np.uint64)
         for batch in batches:
-            ids, texts = batch.columns
-            found = []
-            for text in texts:
-                shingles = shingle_set(text.as_py(), words)
-                np.add.at(counts, shingles >> np.uint64(64 - SKETCH_BITS), np.uint64(1))
-                found.append((set_id(shingles), len(shingles)))
-            none = pa.nulls(len(found), pa.int32()), pa.nulls(len(found), pa.binary())
-            yield pa.RecordBatch.from_arrays([ids, pa.array([f[0] for f in found], pa.binary()),
-                                              pa.array([f[1] for f in found], pa.int64()), *none],
-                                             names=["id", "set", "size", "slice", "counts"])
-        parts, kind = [c.tobytes() for c in np.split(counts, SLICES)], pa.int64()
-        yield pa.RecordBatch.from_arrays(
-            [pa.nulls(SLICES, kind), pa.nulls(SLICES, pa.binary()), pa.nulls(SLICES, pa.int64()),
-             pa.array(range(SLICES), pa.int32()), pa.array(parts, pa.binary())],
-            names=["id", "set", "size", "slice", "counts"])
-
-    scanned = stored(docs.mapInArrow(sets, "id long, set binary, size long, slice int, counts binary"), "shingle-sets")
-
-    def add_up(rows: pd.DataFrame) -> pd.DataFrame:
-        total = np.sum([np.frombuffer(c, np.uint64) for c in rows["counts"]], axis=0, dtype=np.uint64)
-        return pd.DataFrame({"slice": rows["slice"][:1].to_numpy(), "counts": [total.tobytes()]})
-
-    counts = scanned.where("slice is not null").withColumn("part", F.spark_partition_id() % 64)
-    sums = (counts.groupBy("slice", "part").applyInPandas(add_up, "slice int, counts binary")
-            .groupBy("slice").applyInPandas(add_up, "slice int, counts binary").orderBy("slice").collect())
-    total = np.concatenate([np.frombuffer(r["counts"], np.uint64) for r in sums]) if sums else np.zeros(1 << SKETCH_BITS)
-    return scanned.where("slice is null").select("id", "set", "size"), (4 * np.log2(total + 1.0)).astype(np.uint8)
-
-
-def rarest(shingles: np.ndarray, frequency: np.ndarray, percent: int) -> np.ndarray:
-    """So many of the rarest shingles that a set with ``percent`` similarity must share one."""
-    common = -(-percent * len(shingles) // 100)
-    order = np.argsort(frequency[shingles >> np.uint64(64 - SKETCH_BITS)], kind="stable")
-    return shingles[order[:len(shingles) - common + 1]]
-
-
-def shingle_regions(docs: DataFrame, frequency: np.ndarray, words: int, percent: int) -> DataFrame:
-    """(set, region) for all sets that share one of their rarest shingles with another set."""
+            found = [shingle_set(t.as_py(), words) for t in batch.column("text")]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("id"), pa.array([set_id(s) for s in found], pa.binary()), pa.array(map(len, found), pa.int64())],
+                names=["id", "set", "size"])
 
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = [shingle_set(t.as_py(), words) for t in batch.column("text")]
-            found = [rarest(s, frequency, percent) if len(s) else s for s in sets]
-            names = np.repeat(np.array([set_id(s) for s in sets], object), [len(f) for f in found])
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.concatenate([np.zeros(0, np.uint64), *found]).view(np.int64)), pa.array(names, pa.binary())],
-                names=["key", "set"])
-
-    keyed = stored(docs.select("text").mapInArrow(keys, "key long, set binary"), "rare-shingles")
-    shared = keyed.groupBy("key").agg(F.min("set").alias("root"), F.max("set").alias("last")).where("root <> last")
-    return connected_components(keyed.join(shared.select("key", "root"), "key").select("set", "root")).select(
-        F.col("node").alias("set"), F.col("component").alias("region"))
+            for begin in range(0, batch.num_rows, 512):
+                found = [shingle_set(t.as_py(), words) for t in batch.column("text").slice(begin, 512)]
+                nodes = np.array([int.from_bytes(set_id(s)[:8], "big", signed=True) for s in found], np.int64)
+                met = [meeting_keys(s, percent) if len(s) else s for s in found]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.concatenate(met).view(np.int64)), pa.array(np.repeat(nodes, [len(m) for m in met]))],
+                    names=["key", "node"])
+
+    members = stored(docs.mapInArrow(sets, "id long, set binary, size long")
+                     .withColumn("node", F.conv(F.hex(F.substring("set", 1, 8)), 16, -10).cast("long")), "shingle-sets")
+    root = F.first("node").over(Window.partitionBy("key").orderBy("node"))
+    edges = (docs.select("text").mapInArrow(keys, "key long, node long")
+             .select("node", root.alias("root")).where("node <> root"))
+    regions = connected_components(edges).select("node", F.col("component").alias("region"))
+    return members, regions
 
 
 def compare(held: DataFrame, others: DataFrame, percent: int) -> DataFrame:
@@ -148,12 +148,12 @@ def compare(held: DataFrame, others: DataFrame, percent: int) -> DataFrame:
             columns = list(zip(*rows)) or [()] * 6
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds.values())], names=list(kinds))
 
-    kinds = {"region": pa.binary(), "part": pa.int64(), "set": pa.binary(), "links": pa.int64(),
+    kinds = {"region": pa.int64(), "part": pa.int64(), "set": pa.binary(), "links": pa.int64(),
              "partners": pa.list_(pa.binary()), "away": pa.list_(pa.float64())}
     columns = ["region", "part", "place", "set", "shingles"]
     together = held.select(*columns).unionAll(others.withColumn("place", F.lit(None).cast("int")).select(*columns))
     return (together.repartition("region", "part").sortWithinPartitions("region", "part", F.asc_nulls_last("place"))
-            .mapInArrow(streamed, "region binary, part long, set binary, links long, partners array<binary>, away array<double>"))
+            .mapInArrow(streamed, "region long, part long, set binary, links long, partners array<binary>, away array<double>"))
 
 
 def joined_pivots(reach: pd.Series) -> pd.DataFrame:
@@ -226,14 +226,13 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80, *,
     text; a row without an id takes no part. Further columns are left out.
     """
     texts = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    members, frequency = scan(texts, words)
-    regions = shingle_regions(texts, frequency, words, percent)
+    members, regions = shingle_regions(texts, words, percent)
 
     @F.pandas_udf("binary")
     def shingles(text: pd.Series) -> pd.Series:
         return text.map(lambda t: shingle_set(t, words).tobytes())
 
-    chosen = members.groupBy("set").agg(F.min("id").alias("id")).join(regions, "set")
+    chosen = members.groupBy("set", "node").agg(F.min("id").alias("id")).join(regions, "node")
     sets = stored(texts.join(chosen, "id").select("region", "set", shingles("text").alias("shingles"))
                   .dropDuplicates(["region", "set"]), "region-sets")
     labels = linked_groups(sets, percent)
