@@ -46,9 +46,10 @@ def seeded_global_sum(df: DataFrame, value: Column | None, zero: int, n_buckets:
 
 def int_div(a: Column, b: Column) -> Column:
     """Integer quotient truncated toward zero (SQL ``div``); null when ``b`` is 0.
-    Computed in decimal so that large sums keep every digit."""
-    q = a.cast("decimal(38,0)") / F.when(b != 0, b).cast("decimal(38,0)")
-    return q.cast("bigint")
+    Computed in decimal so that large sums keep every digit, and without the
+    remainder, because a decimal quotient is rounded."""
+    whole, divisor = a.cast("decimal(38,0)"), F.when(b != 0, b).cast("decimal(38,0)")
+    return ((whole - whole % divisor) / divisor).cast("bigint")
 
 
 def integer_mean(value: Column | str) -> Column:

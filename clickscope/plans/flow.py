@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickscope.operators.components import connected_components
 from clickscope.operators.sequences import with_next
 from clickscope.session import checkpoint_root
 from clickscope.sources.tables import visit_actions
@@ -133,29 +134,21 @@ def page_rank(spark: SparkSession, base_dir: str, damping: float = 0.85,
             .agg(F.sum(F.abs(F.col("a.rank") - F.col("b.rank")))).first()[0]
         if delta is not None and delta < tol:
             break
+    else:
+        raise RuntimeError(f"page ranks still change after {max_iter} iterations; allow more, or lower the damping")
     return ranks.where(~F.col("virtual")).select("page_id", "rank")
 
 
-def product_session_components(spark: SparkSession, base_dir: str, max_iter: int = 100) -> DataFrame:
+def product_session_components(spark: SparkSession, base_dir: str) -> DataFrame:
     """Connected components of products linked by being clicked in one session.
 
-    Labels propagate on the bipartite (session, product) graph: a session takes
-    the smallest label of its products and a product the smallest label of
-    its sessions, until no label changes.  No product pairs are materialised,
-    so a session with many products costs one row per product."""
-    checkpoint_root(spark)
+    Each product is linked to the smallest one of every session that clicked it. No
+    product pairs are materialised, so a session with many products costs one row per
+    product."""
     pairs = visit_actions(spark, base_dir).where(F.col("click_product_id") > -1) \
-        .select("session_id", F.col("click_product_id").alias("product_id")).distinct().checkpoint()
-    labels = pairs.select("product_id").distinct().withColumn("component", F.col("product_id"))
-    for _ in range(max_iter):
-        session_label = pairs.join(labels, "product_id").groupBy("session_id") \
-            .agg(F.min("component").alias("s_label"))
-        new = pairs.join(session_label, "session_id").groupBy("product_id") \
-            .agg(F.min("s_label").alias("component"))
-        new = new.join(labels.withColumnRenamed("component", "old"), "product_id") \
-            .select("product_id", F.least("component", "old").alias("component"), "old").checkpoint()
-        changed = new.where(F.col("component") != F.col("old")).limit(1).count()
-        labels = new.select("product_id", "component")
-        if changed == 0:
-            break
-    return labels
+        .select("session_id", F.col("click_product_id").alias("product_id")).distinct()
+    first = pairs.groupBy("session_id").agg(F.min("product_id").alias("first"))
+    links = connected_components(pairs.join(first, "session_id").select("product_id", "first"))
+    return pairs.select("product_id").distinct() \
+        .join(links.withColumnRenamed("node", "product_id"), "product_id", "left") \
+        .select("product_id", F.coalesce("component", "product_id").alias("component"))

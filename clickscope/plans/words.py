@@ -80,7 +80,7 @@ def export_word_counts_text(spark: SparkSession, base_dir: str, out_dir: str | N
     """Write word counts as a folder of ``(word,count)`` lines and read the folder back."""
     path = out_dir or new_work_dir(spark, "word-counts-text")
     write_counts_text(word_count(spark, base_dir), path)
-    return spark.read.text(path)
+    return spark.read.text(path, lineSep="\n")
 
 
 def write_counts_sequence_file(counts: DataFrame, path: str) -> str:

@@ -22,6 +22,7 @@ TSV_OPTIONS = {
     "escape": '"',
     "multiLine": "true",
     "encoding": "UTF-8",
+    "lineSep": "\n",
 }
 
 

@@ -105,17 +105,27 @@ def parse_behavior(lines: DataFrame) -> DataFrame:
 
 # --- ad-click records -------------------------------------------------------
 
+#: Epoch milliseconds of the years 1 to 9999, which a timestamp can hold.
+EVENT_MILLIS = (-62135596800000, 253402300799999)
+
+
+def _event_millis(text: Column) -> Column:
+    """An integer within the range of timestamps, else null."""
+    ms = F.when(text.rlike(_INTEGER), text.try_cast("bigint"))
+    return F.when(ms.between(*EVENT_MILLIS), ms)
+
+
 def parse_ad_click_values(records: DataFrame) -> DataFrame:
     """Ad-click records ``ts_ms area city user ad `` split on single spaces.
 
     Accepted: fields 0-4 exist, user and ad are non-empty and field 0 is an
-    integer (epoch milliseconds).  Works on batch and streaming input.
+    integer (epoch milliseconds) of a year from 1 to 9999.  Works on batch and streaming input.
     """
     parts = records.select("record_id", "arrival_ts", "value",
                            Fields("value", AD_CLICK_SEPARATOR, ignore_trailing_empty=True).bind("_f"))
     f = _Bound("_f")
     ms_text = f.get(0)
-    ms = F.when(ms_text.rlike(_INTEGER), ms_text.try_cast("bigint"))
+    ms = _event_millis(ms_text)
     return parts.select(
         "record_id", "arrival_ts", "value",
         F.timestamp_millis(ms).alias("event_time"),
@@ -134,7 +144,7 @@ def parse_ad_click_values(records: DataFrame) -> DataFrame:
 def _ad_click_ok(v: Column) -> Column:
     f0 = F.substring_index(v, AD_CLICK_SEPARATOR, 1)
     return (_field_count(v, AD_CLICK_SEPARATOR, True) >= 5) & (_nth(v, AD_CLICK_SEPARATOR, 3) != "") \
-        & (_nth(v, AD_CLICK_SEPARATOR, 4) != "") & f0.rlike(_INTEGER) & f0.try_cast("bigint").isNotNull()
+        & (_nth(v, AD_CLICK_SEPARATOR, 4) != "") & _event_millis(f0).isNotNull()
 
 
 def ad_clicks(records: DataFrame) -> DataFrame:

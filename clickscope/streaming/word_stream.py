@@ -15,7 +15,7 @@ def run_word_stream(spark: SparkSession, folder: str, out: str, checkpoint: str,
                     max_files_per_trigger: int = 1) -> None:
     """Count words of new files as they appear; each file is picked up once
     (the file source records it in the checkpoint)."""
-    lines = spark.readStream.option("maxFilesPerTrigger", max_files_per_trigger).text(folder)
+    lines = spark.readStream.option("maxFilesPerTrigger", max_files_per_trigger).text(folder, lineSep="\n")
     counts = count_words(lines)
 
     def step(batch: DataFrame, batch_id: int) -> None:
