@@ -95,7 +95,7 @@ def chat_windows(turns: DataFrame, tokens: Column, budget: int = 1024, history:
     """
     sized = turns.select(
         "conv_id", "turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"),
-        (tokens + MARK_TOKENS).alias("tokens"),
+        (F.coalesce(tokens, F.lit(0)) + MARK_TOKENS).alias("tokens"),
         F.coalesce(F.floor(F.col("turn") / SUMMED_TOGETHER), F.lit(-(1 << 60))).alias("part"))
     sums = sized.groupBy("conv_id", "part").agg(F.sum("tokens").alias("sum"))
     earlier = Window.partitionBy("conv_id").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
