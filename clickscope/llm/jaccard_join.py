@@ -4,10 +4,9 @@ The distance of two sets, one minus their Jaccard similarity, obeys the triangle
 inequality. Almost all pairs of texts lie at distance one, though, where it excludes
 nothing. The space is therefore divided twice:
 
-1. Into regions. A hash deals the shingles of a set into more parts than linked sets
-   can differ in shingles, so linked sets agree in one whole part at least and meet on
-   it by an equality join. Sets that are connected that way form a region; most sets
-   meet no other and are done.
+1. Into regions. Counting over all documents shows which shingles a set has alone. With
+   too many of these it is linked with nothing, which settles most sets. The others meet
+   on their rarest shingles by an equality join; those connected that way form a region.
 2. Within a region, into Voronoi cells around pivots: up to 63 sets of the region.
    Every set is compared with the pivots. Most sets of a large region are then known to
    hang together. Only a set outside that part can still have an undiscovered link. It is
@@ -28,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from clickscope.llm.shingles import mix, shingle_set
+from clickscope.llm.shingles import shingle_set
 from clickscope.llm.storage import stored
 from clickscope.operators.components import connected_components
 from clickscope.sources.tables import read_table
@@ -37,75 +36,171 @@ from clickscope.sources.tables import read_table
 PIVOTS = 63
 #: Sets of one region that are compared with the pivots in one task.
 COMPARED_TOGETHER = 1000
+#: Shingles of the documents that are taken together before anything is exchanged.
+CHUNK_SHINGLES = 1_000_000
+#: Shingles, about, that are counted in one task.
+COUNTED_TOGETHER = 4_000_000
+#: Stands for more than one owner of a shingle. A chunk has at most as many sets.
+SEVERAL = np.uint16(65535)
 
 
 def set_id(shingles: np.ndarray) -> bytes:
     return blake2b(shingles.tobytes(), digest_size=16).digest()
 
 
-def largest_sizes(size: int, percent: int) -> list[int]:
-    """The largest sizes of the class of ``size`` and of the next one.
+def least_shared(size: int, percent: int) -> int:
+    """How many shingles a set of ``size`` shares at least with every set that it is linked with."""
+    return -(-percent * size // 100)
+
+
+def packed(ascending: np.ndarray) -> bytes:
+    """Ascending 32-bit numbers as differences, first bytes first, so that a codec finds the zeros."""
+    return np.diff(ascending, prepend=np.uint32(0)).view(np.uint8).reshape(-1, 4).T.tobytes()
 
-    Classes are so wide that linked sets are in the same or in neighbouring ones.
-    """
-    largest = 1
-    while largest < size:
-        largest = max(largest + 1, largest * 100 // percent)
-    return [largest, max(largest + 1, largest * 100 // percent)]
 
+def unpacked(raw: bytes) -> np.ndarray:
+    return np.frombuffer(raw, np.uint8).reshape(4, -1).T.copy().view(np.uint32).ravel().cumsum(dtype=np.uint32)
 
-def meeting_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
-    """Keys of which linked sets have at least one in common.
 
-    For each class of sizes, the keys are hashes of the parts that hold a shingle. If a
-    set has so few of these that all could be different, it adds the first of its
-    shingles in hash order, as many as are needed to share one.
+def shingle_chunks(docs: DataFrame, words: int) -> DataFrame:
+    """The shingles of all documents (``id``, ``text``), in chunks of about a million.
+
+    One row of a chunk lists its documents (``ids``, ``sets``, ``sizes``, and in ``firsts`` the
+    place of the smallest id of every different set). The others hold the shingles that fall
+    into one ``bucket``, each once: the upper half of its hash, and which of the sets has it,
+    or ``SEVERAL``. So a shingle of very many documents takes one entry a chunk.
     """
-    keys = []
-    for largest in largest_sizes(len(shingles), percent):
-        differences = 2 * largest * (100 - percent) // (100 + percent)
-        parts = differences + 1 + (differences // 10 + 3 if differences else 0)
-        part = (mix(shingles) >> np.uint64(8)) % np.uint64(parts)
-        sums = np.zeros(parts, np.uint64)
-        np.add.at(sums, part, mix(shingles ^ np.uint64(largest)))
-        held = np.flatnonzero(np.bincount(part.astype(np.int64), minlength=parts))
-        keys.append(mix(sums[held] + held.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)))
-        if len(held) <= differences:
-            keys.append(shingles[:len(shingles) - -(-percent * len(shingles) // 100) + 1])
-    return np.concatenate(keys)
-
-
-def shingle_regions(docs: DataFrame, words: int, percent: int) -> tuple[DataFrame, DataFrame]:
-    """Set id, ``node`` and size of every document, and (node, region) for sets that meet others.
-
-    A node is a short form of the set's id. Should two sets have the same one, they
-    are compared in the same region, which costs time and not exactness.
+    letters = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    buckets = letters // (8 * COUNTED_TOGETHER) + 1
+
+    def rows(ids: list[int], sets: list[np.ndarray]) -> Iterator[dict]:
+        order = sorted(range(len(ids)), key=ids.__getitem__)
+        ids, sets = [ids[i] for i in order], [sets[i] for i in order]
+        names = [set_id(s) for s in sets]
+        firsts = list({name: i for i, name in reversed(list(enumerate(names))) if len(sets[i])}.values())
+        chunk = int.from_bytes(blake2b(np.array(ids, np.int64).tobytes(), digest_size=8).digest(), "big", signed=True)
+        yield {"chunk": chunk, "ids": ids, "sets": names, "sizes": [len(s) for s in sets], "firsts": firsts}
+        if not firsts:
+            return
+        shingles = np.concatenate([sets[i] for i in firsts])
+        owners = np.repeat(np.arange(len(firsts), dtype=np.uint16), [len(sets[i]) for i in firsts])
+        shingles, first, count = np.unique(shingles, return_index=True, return_counts=True)
+        owners = np.where(count > 1, SEVERAL, owners[first])
+        bucket = shingles % np.uint64(buckets)
+        order = np.argsort(bucket, kind="stable")
+        held, begins = np.unique(bucket[order], return_index=True)
+        for number, part in zip(held.tolist(), np.split(order, begins[1:])):
+            yield {"chunk": chunk, "bucket": number, "owners": owners[part].tobytes(),
+                   "shingles": packed((shingles[part] >> np.uint64(32)).astype(np.uint32))}
+
+    def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ids, sets, held = [], [], 0
+        for batch in batches:
+            for doc, text in zip(*batch.columns):
+                ids.append(doc.as_py())
+                sets.append(shingle_set(text.as_py(), words))
+                held += len(sets[-1])
+                if held >= CHUNK_SHINGLES or len(ids) == SEVERAL:
+                    yield pa.RecordBatch.from_pylist(list(rows(ids, sets)), schema)
+                    ids, sets, held = [], [], 0
+        if ids:
+            yield pa.RecordBatch.from_pylist(list(rows(ids, sets)), schema)
+
+    schema = pa.schema({"chunk": pa.int64(), "bucket": pa.int64(), "shingles": pa.binary(), "owners": pa.binary(),
+                        "ids": pa.list_(pa.int64()), "sets": pa.list_(pa.binary()), "sizes": pa.list_(pa.int64()),
+                        "firsts": pa.list_(pa.int32())})
+    return stored(docs.select("id", "text").mapInArrow(
+        chunks, "chunk long, bucket long, shingles binary, owners binary, ids array<long>, sets array<binary>, "
+                "sizes array<long>, firsts array<int>"), "shingle-chunks")
+
+
+def sharing_documents(chunks: DataFrame, percent: int) -> DataFrame:
+    """``id`` of the documents that share enough shingles with others to be linked with one.
+
+    Most texts share far too few and need no comparison. Of equal sets, the smallest id stays.
     """
 
-    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def alone(table: pa.Table) -> pa.Table:
+        owners = [np.frombuffer(o, np.uint16) for o in table["owners"].to_pylist()]
+        _, first, count = np.unique(np.concatenate([unpacked(s) for s in table["shingles"].to_pylist()]),
+                                    return_index=True, return_counts=True)
+        single = np.zeros(sum(map(len, owners)), bool)
+        single[first[count == 1]] = True
+        parts = np.split(single, np.cumsum([len(o) for o in owners])[:-1])
+        return pa.table({"chunk": table["chunk"], "alone": pa.array(
+            [np.sort(o[s & (o != SEVERAL)]).tobytes() for o, s in zip(owners, parts)], pa.binary())})
+
+    def sharing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [shingle_set(t.as_py(), words) for t in batch.column("text")]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), pa.array([set_id(s) for s in found], pa.binary()), pa.array(map(len, found), pa.int64())],
-                names=["id", "set", "size"])
+            for row in batch.to_pylist():
+                single = np.bincount(np.frombuffer(b"".join(row["alone"]), np.uint16), minlength=len(row["firsts"]))
+                yield pa.RecordBatch.from_arrays([pa.array(
+                    [row["ids"][i] for i, n in zip(row["firsts"], single.tolist())
+                     if row["sizes"][i] - n >= least_shared(row["sizes"][i], percent)], pa.int64())], names=["id"])
 
-    def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for begin in range(0, batch.num_rows, 512):
-                found = [shingle_set(t.as_py(), words) for t in batch.column("text").slice(begin, 512)]
-                nodes = np.array([int.from_bytes(set_id(s)[:8], "big", signed=True) for s in found], np.int64)
-                met = [meeting_keys(s, percent) if len(s) else s for s in found]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.concatenate(met).view(np.int64)), pa.array(np.repeat(nodes, [len(m) for m in met]))],
-                    names=["key", "node"])
-
-    members = stored(docs.mapInArrow(sets, "id long, set binary, size long")
-                     .withColumn("node", F.conv(F.hex(F.substring("set", 1, 8)), 16, -10).cast("long")), "shingle-sets")
-    root = F.first("node").over(Window.partitionBy("key").orderBy("node"))
-    edges = (docs.select("text").mapInArrow(keys, "key long, node long")
-             .select("node", root.alias("root")).where("node <> root"))
-    regions = connected_components(edges).select("node", F.col("component").alias("region"))
-    return members, regions
+    single = (chunks.where("bucket is not null").select("bucket", "chunk", "shingles", "owners")
+              .groupBy("bucket").applyInArrow(alone, "chunk long, alone binary")
+              .groupBy("chunk").agg(F.collect_list("alone").alias("alone")))
+    return (chunks.where("bucket is null").select("chunk", "ids", "sizes", "firsts").join(single, "chunk")
+            .drop("chunk").mapInArrow(sharing, "id long").distinct())
+
+
+def regions_of(sets: DataFrame, percent: int) -> DataFrame:
+    """(node, region) for those of the different ``sets`` (node, shingles) that meet others.
+
+    Each set shows its rarest shingles, as many as it may lack in a linked set and one
+    more. In one order for all, two linked sets have one of these in common.
+    """
+    total = sets.agg(F.sum(F.octet_length("shingles") / 8)).first()[0] or 0
+    chunks, buckets = int(total // CHUNK_SHINGLES) + 1, int(total // COUNTED_TOGETHER) + 1
+    dealt = sets.select(F.pmod("node", F.lit(chunks)).alias("chunk"), "node", "shingles")
+
+    def counted(table: pa.Table) -> pa.Table:
+        shingles, count = np.unique(np.frombuffer(b"".join(table["shingles"].to_pylist()), np.uint64), return_counts=True)
+        bucket = shingles % np.uint64(buckets)
+        held = np.unique(bucket)
+        return pa.table({"chunk": pa.array([table["chunk"][0].as_py()] * len(held), pa.int64()), "bucket": held.astype(np.int64),
+                         "shingles": pa.array([shingles[bucket == b].tobytes() for b in held], pa.binary()),
+                         "counts": pa.array([count[bucket == b].tobytes() for b in held], pa.binary())})
+
+    def summed(table: pa.Table) -> pa.Table:
+        parts = [np.frombuffer(s, np.uint64) for s in table["shingles"].to_pylist()]
+        _, place = np.unique(np.concatenate(parts), return_inverse=True)
+        sums = np.bincount(place, np.frombuffer(b"".join(table["counts"].to_pylist()), np.int64)).astype(np.int64)[place]
+        sums = np.split(sums, np.cumsum([len(p) for p in parts])[:-1])
+        return pa.table({"chunk": table["chunk"], "shingles": pa.array([p[n > 1].tobytes() for p, n in zip(parts, sums)], pa.binary()),
+                         "counts": pa.array([n[n > 1].tobytes() for n in sums], pa.binary())})
+
+    def shown(members: pa.Table, frequent: pa.Table) -> pa.Table:
+        """Sets of the chunk that meet, as (node, root), and one of them for every shingle shown."""
+        known = np.frombuffer(b"".join(frequent["shingles"].to_pylist()), np.uint64)
+        order = np.argsort(known)
+        known, counts = known[order], np.frombuffer(b"".join(frequent["counts"].to_pylist()), np.int64)[order]
+        keys, nodes = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+        for node, raw in zip(members["node"].to_pylist(), members["shingles"].to_pylist()):
+            shingles = np.frombuffer(raw, np.uint64)
+            common = np.flatnonzero(np.isin(shingles, known, assume_unique=True))
+            room = len(common) - least_shared(len(shingles), percent) + 1
+            if room > 0:
+                found = shingles[common]
+                keys.append(found[np.lexsort((found, counts[np.searchsorted(known, found)]))[:room]])
+                nodes.append(np.full(len(keys[-1]), node))
+        all_nodes = np.concatenate(nodes)
+        held, first, place = np.unique(np.concatenate(keys), return_index=True, return_inverse=True)
+        links = np.unique(np.stack([all_nodes, all_nodes[first][place]]), axis=1)
+        links = links[:, links[0] != links[1]]
+        return pa.table({"key": pa.array([*held.view(np.int64).tolist(), *[None] * links.shape[1]], pa.int64()),
+                         "node": np.concatenate([all_nodes[first], links[0]]),
+                         "root": pa.array([*[None] * len(held), *links[1].tolist()], pa.int64())})
+
+    frequent = (dealt.groupBy("chunk").applyInArrow(counted, "chunk long, bucket long, shingles binary, counts binary")
+                .groupBy("bucket").applyInArrow(summed, "chunk long, shingles binary, counts binary"))
+    met = stored(dealt.groupBy("chunk").cogroup(frequent.groupBy("chunk"))
+                 .applyInArrow(shown, "key long, node long, root long"), "shown-shingles")
+    root = F.min("node").over(Window.partitionBy("key"))
+    edges = (met.where("key is not null").select("node", root.alias("root")).where("node <> root")
+             .unionAll(met.where("key is null").select("node", "root")))
+    return connected_components(edges).select("node", F.col("component").alias("region"))
 
 
 def compare(held: DataFrame, others: DataFrame, percent: int) -> DataFrame:
@@ -226,15 +321,20 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80, *,
     text; a row without an id takes no part. Further columns are left out.
     """
     texts = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    members, regions = shingle_regions(texts, words, percent)
+    chunks = shingle_chunks(texts, words)
+    members = (chunks.where("bucket is null").select(F.explode(F.arrays_zip("ids", "sets", "sizes")).alias("m"))
+               .select(F.col("m.ids").alias("id"), F.col("m.sets").alias("set"), F.col("m.sizes").alias("size")))
 
     @F.pandas_udf("binary")
     def shingles(text: pd.Series) -> pd.Series:
         return text.map(lambda t: shingle_set(t, words).tobytes())
 
-    chosen = members.groupBy("set", "node").agg(F.min("id").alias("id")).join(regions, "node")
-    sets = stored(texts.join(chosen, "id").select("region", "set", shingles("text").alias("shingles"))
-                  .dropDuplicates(["region", "set"]), "region-sets")
+    # A node is a short form of a set's id. Sets that have the same one are compared in the same region.
+    chosen = (members.groupBy("set").agg(F.min("id").alias("id")).join(sharing_documents(chunks, percent), "id")
+              .withColumn("node", F.conv(F.hex(F.substring("set", 1, 8)), 16, -10).cast("long")))
+    sharing = stored(texts.join(chosen, "id").select("set", "node", shingles("text").alias("shingles"))
+                     .dropDuplicates(["set"]), "sharing-sets")
+    sets = stored(sharing.join(regions_of(sharing, percent), "node").select("region", "set", "shingles"), "region-sets")
     labels = linked_groups(sets, percent)
     named = members.join(labels, "set", "left").select(
         "id", "size", F.when(F.col("size") > 0, F.coalesce("label", "set")).alias("label"))
