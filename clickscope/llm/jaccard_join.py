@@ -27,6 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from clickscope.llm.kept import release
 from clickscope.llm.shingles import shingle_set
 from clickscope.llm.storage import stored
 from clickscope.operators.components import connected_components
@@ -94,6 +95,7 @@ def shingle_chunks(docs: DataFrame, words: int) -> DataFrame:
                    "shingles": packed((shingles[part] >> np.uint64(32)).astype(np.uint32))}
 
     def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release()
         ids, sets, held = [], [], 0
         for batch in batches:
             for doc, text in zip(*batch.columns):

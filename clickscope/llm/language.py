@@ -17,6 +17,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from clickscope.llm.kept import release
 from clickscope.sources.tables import read_table
 
 DIMENSION_BITS = 12
@@ -107,9 +108,11 @@ def fit_languages(labelled: DataFrame, *, id_col: str = "doc_id", text_col: str
 
     @F.pandas_udf("array<int>")
     def counted(texts: pd.Series) -> pd.Series:
+        release()
         return pd.Series([ngram_counts(t).astype(np.int32) for t in texts])
 
-    rows = (usable.join(picked, id_col, "left_semi").select(F.col(id_col).alias("id"), F.col(lang_col).alias("lang"),
+    # At most sample_docs ids, or one per language, so the texts need no exchange.
+    rows = (usable.join(F.broadcast(picked), id_col, "left_semi").select(F.col(id_col).alias("id"), F.col(lang_col).alias("lang"),
                                                  counted(text_col).alias("counts")).toPandas()
             .sort_values(["lang", "id"]))
     if rows.empty:
@@ -138,6 +141,7 @@ def predicted_language(text: Column, model: LanguageModel) -> Column:
 
     @F.pandas_udf("lang_pred string, score double, rejected boolean")
     def predicted(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        release()
         for texts in batches:
             yield model.predict(texts.tolist())
 

@@ -19,8 +19,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from clickscope.llm.kept import kept
 from clickscope.llm.storage import stored
-from clickscope.llm.token_ids import word_tokenizer
+from clickscope.llm.token_ids import WordTokenizer
 from clickscope.sources.tables import read_table
 
 #: Pieces of one length that are ranked together in one sort.
@@ -33,7 +34,7 @@ def cut_into_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, id_col:
     """Tokenize whole texts, end each with id 0, and cut what is longer than ``capacity``."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = word_tokenizer(tokenizer_path)
+        tokenizer = kept(WordTokenizer, tokenizer_path)
         for batch in batches:
             for begin in range(0, batch.num_rows, 256):
                 ids, texts = batch.slice(begin, 256).columns

@@ -19,7 +19,7 @@ import json
 import os
 import re
 from collections.abc import Iterable, Iterator
-from functools import lru_cache, reduce
+from functools import reduce
 from typing import NamedTuple
 
 import pandas as pd
@@ -27,6 +27,7 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickscope.llm.kept import kept
 from clickscope.llm.pretokenize import BYTE_LEVEL_PATTERN, has_unassigned
 from clickscope.sources.tables import read_table
 
@@ -209,12 +210,6 @@ class TokenCounter:
         return len(Tokenizer.from_file(self.path).encode(text, add_special_tokens=False).ids)
 
 
-@lru_cache(maxsize=2)
-def counter_of(path: str) -> TokenCounter:
-    """One counter per Python worker, which keeps its compiled states between batches."""
-    return TokenCounter(path)
-
-
 def token_count(text: Column, tokenizer_path: str) -> Column:
     """The number of tokens of each text; a null text counts as an empty one.
 
@@ -223,7 +218,7 @@ def token_count(text: Column, tokenizer_path: str) -> Column:
 
     @F.pandas_udf("long")
     def counted(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        counter = counter_of(tokenizer_path)
+        counter = kept(TokenCounter, tokenizer_path)
         for texts in batches:
             yield pd.Series([counter.count(t) if t else 0 for t in texts], dtype="int64")
 

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import json
 import unicodedata
-from functools import lru_cache
 
 import numpy as np
 import regex
@@ -77,8 +76,3 @@ class WordTokenizer:
                 self._learn(list(set(words).difference(self.memo)))
                 encoded.append(b"".join(map(self.memo.__getitem__, words)))
         return encoded
-
-
-@lru_cache(maxsize=2)
-def word_tokenizer(path: str) -> WordTokenizer:
-    return WordTokenizer(path)
