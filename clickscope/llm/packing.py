@@ -30,11 +30,12 @@ RANKED_TOGETHER = 50_000
 PIECES = "{id} {type}, piece int, start long, length int, ids binary"
 
 
-def cut_into_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, id_col: str, text_col: str) -> DataFrame:
+def cut_into_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, id_col: str, text_col: str,
+                    remembered_words: int) -> DataFrame:
     """Tokenize whole texts, end each with id 0, and cut what is longer than ``capacity``."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = kept(WordTokenizer, tokenizer_path)
+        tokenizer = kept(WordTokenizer, tokenizer_path, remembered_words)
         for batch in batches:
             for begin in range(0, batch.num_rows, 256):
                 ids, texts = batch.slice(begin, 256).columns
@@ -175,16 +176,17 @@ def pack_pieces(pieces: DataFrame, capacity: int, id_col: str) -> DataFrame:
 
 
 def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = 2048, *,
-                   id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+                   id_col: str = "doc_id", text_col: str = "text", remembered_words: int = 1_000_000) -> DataFrame:
     """Pack every document into sequences of at most ``capacity`` tokens.
 
     Returns one row per piece: its document, its number and start there, its length,
     its ids as little-endian 32-bit integers, and its sequence and offset. A null text
     is an empty one, which still has its end token. Equal rows are packed each for
     itself; their pieces are interchangeable. Further columns are left out. An empty
-    table gives an empty result.
+    table gives an empty result. Every Python worker remembers the ids of up to
+    ``remembered_words`` words, at about 200 bytes each; fewer save memory and cost time.
     """
-    pieces = stored(cut_into_pieces(docs, tokenizer_path, capacity, id_col, text_col), "token-pieces")
+    pieces = stored(cut_into_pieces(docs, tokenizer_path, capacity, id_col, text_col, remembered_words), "token-pieces")
     return pack_pieces(pieces, capacity, id_col)
 
 

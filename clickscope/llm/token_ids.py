@@ -10,8 +10,6 @@ import regex
 
 from clickscope.llm.pretokenize import has_unassigned
 
-REMEMBERED_WORDS = 1_000_000
-
 
 class WordTokenizer:
     """Token ids as little-endian 32-bit integers, equal to what the tokenizer
@@ -22,7 +20,7 @@ class WordTokenizer:
     goes to the library in one call.
     """
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, remembered_words: int):
         from tokenizers import Tokenizer
 
         self.library = Tokenizer.from_file(path)
@@ -37,6 +35,7 @@ class WordTokenizer:
         self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends_word[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = True
         self.memo: dict[str, bytes] = {}
+        self.remembered_words = remembered_words
 
     def _normal(self, text: str) -> str:
         if text.isascii():
@@ -71,7 +70,7 @@ class WordTokenizer:
             try:
                 encoded.append(b"".join(map(self.memo.__getitem__, words)))
             except KeyError:
-                if len(self.memo) > REMEMBERED_WORDS:
+                if len(self.memo) > self.remembered_words:
                     self.memo.clear()
                 self._learn(list(set(words).difference(self.memo)))
                 encoded.append(b"".join(map(self.memo.__getitem__, words)))
