@@ -109,6 +109,13 @@ def test_jaccard_groups_agree_with_brute_force(docs):
     assert {i: c for i, c in out.items() if i != c} == {4: 3, 6: 5, 7: 5}
 
 
+def test_jaccard_groups_of_five_words_and_of_empty_tables(docs):
+    out = {r["doc_id"]: r["component_id"] for r in near_duplicate_groups(docs).collect()}
+    assert {i: c for i, c in out.items() if i != c} == {4: 3, 6: 5, 7: 5}
+    assert near_duplicate_groups(docs.where("text is null")).collect() == [(0, 0, 0)]
+    assert near_duplicate_groups(docs.limit(0)).count() == 0
+
+
 def test_packing_fills_sequences_without_gaps(docs):
     from tokenizers import Tokenizer
 
