@@ -82,16 +82,14 @@ class Passages:
         entry = np.repeat(first - np.cumsum(hits) + hits, hits) + np.arange(hits.sum())
         passage, position = self.passage[entry], np.repeat(where, hits)
         diagonal = position - self.place[entry] + (1 << 20)
-        found = []
         # Bands are twice as wide as an occurrence and start at every width: one holds it whole.
         # A position counts once for a passage and band, however often the passage repeats a q-gram.
         band = diagonal // self.width
-        for shift in (0, 1):
-            key = np.unique(np.stack([passage << 40 | band - shift, self.place[entry]], axis=1), axis=0)[:, 0]
-            regions, counts = np.unique(key, return_counts=True)
-            enough = regions[counts >= self.bound[regions >> 40]] if len(regions) else regions
-            found.append(enough)
-        return [(int(r >> 40), int(r & ((1 << 40) - 1)) * self.width - (1 << 20)) for r in np.unique(np.concatenate(found))]
+        keys = np.concatenate([passage << 40 | band, passage << 40 | band - 1])
+        places = np.tile(self.place[entry], 2)
+        regions, counts = np.unique(np.unique(np.stack([keys, places], axis=1), axis=0)[:, 0], return_counts=True)
+        enough = regions[counts >= self.bound[regions >> 40]]
+        return [(int(r >> 40), int(r & ((1 << 40) - 1)) * self.width - (1 << 20)) for r in enough]
 
     def _crowded(self, where: np.ndarray) -> np.ndarray:
         """Which shared q-grams have as many others around them as the least bound asks,

@@ -160,6 +160,16 @@ def test_edited_benchmark_passages_are_found(spark, docs):
     assert benchmark_leaks(table, benchmark.limit(0)).count() == 0
 
 
+def test_benchmark_passages_with_an_inserted_character_are_found_at_every_position(spark):
+    rng = random.Random(11)
+    item, filler = prose(rng, 40)[:80], prose(rng, 10)
+    edited = item[:20] + "#" + item[21:40] + "#" + item[40:60] + "#" + item[61:]
+    table = spark.createDataFrame([(n, filler[:n] + edited + filler) for n in range(20)], "doc_id bigint, text string")
+    benchmark = spark.createDataFrame([(7, item)], "item_id bigint, text string")
+    found = {r["doc_id"]: r["edits"] for r in benchmark_leaks(table, benchmark).collect()}
+    assert found == dict.fromkeys(range(20), 3)
+
+
 def test_chats_read_back_whole(spark):
     rng = random.Random(4)
     marks = r"</s>[INST] \</s> ok \\[/INST]"
