@@ -20,6 +20,9 @@ from clickscope.llm.repeats import remove_repeats, valid_text
 from clickscope.llm.storage import stored
 from clickscope.sources.tables import read_table
 
+#: Bytes of a repeated passage. 51 words of prose are longer, unless they repeat a few short words.
+PASSAGE_BYTES = 200
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without a letter, and those too far from every language that has labels."""
@@ -35,8 +38,8 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut strings of 400 bytes that occur more than once; drop documents of which nothing is left."""
-    cut = remove_repeats(docs)
+    """Cut passages of more than 50 words that occur more than once; drop documents of which nothing is left."""
+    cut = remove_repeats(docs, PASSAGE_BYTES)
     left = cut.where("size(removed) = 0 or octet_length(kept) > 0")
     text = F.when(F.size("removed") > 0, valid_text(F.col("kept"))).otherwise(F.col("text"))
     return left.withColumn("text", text).withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
