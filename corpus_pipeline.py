@@ -25,16 +25,26 @@ PASSAGE_BYTES = 200
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without a letter, and those too far from every language that has labels."""
+    """Drop documents without a letter, and those too far from every language that has labels.
+
+    If no document has a label, there is no distance to judge by, and all with a letter stay.
+    """
     model = fit_languages(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     return docs.where(~predicted_language(F.col("text"), model)["rejected"])
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents that share four fifths of their five-word shingles, keep the one with the smallest id."""
-    groups = near_duplicate_groups(docs)
-    first = groups.where("doc_id = component_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns)
+    """Of documents that share four fifths of their five-word shingles, keep the one with the smallest id.
+
+    Rows are compared by numbers of their own, because ids can be null or stand for several texts.
+    """
+    numbered = stored(docs.withColumn("row", F.monotonically_increasing_id()), "numbered-documents")
+    groups = near_duplicate_groups(numbered, id_col="row")
+    first = (groups.join(numbered.select("row", "doc_id"), "row").groupBy("component_id")
+             .agg(F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")).alias("first")))
+    return numbered.join(first.select("first.row"), "row", "left_semi").select(*docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -46,9 +56,10 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold a passage of a benchmark item."""
-    leaks = benchmark_leaks(docs, read_table(spark, sf_dir, "benchmark"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    """Drop documents that hold a passage of a benchmark item; a digest of the text tells them apart."""
+    keyed = docs.withColumn("digest", F.md5("text"))
+    leaks = benchmark_leaks(keyed, read_table(spark, sf_dir, "benchmark"), id_col="digest")
+    return keyed.join(leaks.select("digest").distinct(), "digest", "left_anti").select(*docs.columns)
 
 
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
