@@ -116,3 +116,18 @@ def floor_to_seconds(ts: Column, seconds: int) -> Column:
 def day_of_text(col: str) -> Column:
     """First ten characters of a yyyy-MM-dd HH:mm:ss text."""
     return F.substring(F.col(col), 1, 10)
+
+
+_TIME_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{3})?$"
+
+
+def time_of_text(col: str) -> Column:
+    """A UTC ``yyyy-MM-dd HH:mm:ss`` text, with or without ``.SSS``, as a timestamp; null for any other text."""
+    stamp = F.try_to_timestamp(F.concat(F.col(col), F.lit(" +0000")), F.lit("yyyy-MM-dd HH:mm:ss[.SSS] xx"))
+    return F.when(F.col(col).rlike(_TIME_TEXT), stamp)
+
+
+def valid_day(col: str) -> Column:
+    """The first ten characters of a time text if they are a calendar date (yyyy-MM-dd), else null."""
+    day = day_of_text(col)
+    return F.when(day.rlike("^[0-9]{4}-[0-9]{2}-[0-9]{2}$") & F.try_to_date(day).isNotNull(), day)

@@ -2,12 +2,10 @@
 
 ``prefix_name`` is a SQL function (``CREATE TEMPORARY FUNCTION ... RETURN``),
 which Catalyst inlines as a built-in expression, so it runs in generated JVM
-code rather than in Python.  ``int_mean`` is a named SQL aggregate built as
-a vectorised (Arrow) pandas aggregate that merges partial (sum, count) pairs
-and finishes with a truncating division, the merge-and-finish half of a
-mergeable aggregator.  Partials are computed with built-in ``sum``/``count``
-per input partition first, so the Python aggregate sees one row per
-partition, never the whole column.
+code rather than in Python. ``int_mean`` is a named SQL aggregate, built as a
+vectorised (Arrow) pandas aggregate. Such an aggregate gets the whole column of
+a group at once. For groups that grow with the data, it therefore also merges
+partial sums and counts, which built-in aggregates compute beforehand.
 """
 
 from __future__ import annotations
@@ -27,17 +25,18 @@ def register_prefix_name(spark: SparkSession, name: str = "prefix_name") -> str:
 
 
 def register_int_mean(spark: SparkSession, name: str = "int_mean") -> str:
-    """Register ``name(partial_sum, partial_count)``: the truncated mean of merged partials.
-
-    The merge function is defined here so that it is shipped to the Python
-    workers by value and needs no installed package there."""
-    def merge_int_mean(sums: pd.Series, counts: pd.Series) -> int | None:
-        n = int(counts.fillna(0).sum())
+    """Register the mean truncated toward zero: nulls are skipped, and no values give null.
+
+    ``int_mean(column)`` takes any integer column; ``int_mean(sums, counts)`` merges
+    partial results. The function is defined here so that it is shipped to the Python
+    workers by value and needs no installed package there.
+    """
+    def int_mean(values: pd.Series, counts: pd.Series = None) -> int | None:
+        n = int(values.count() if counts is None else counts.sum())
         if n == 0:
             return None
-        total = sum(int(x) for x in sums.dropna())
-        q = abs(total) // n
-        return q if total >= 0 else -q
+        total = sum(map(int, values.dropna()))
+        return total // n if total >= 0 else -(-total // n)
 
-    spark.udf.register(name, pandas_udf(merge_int_mean, "bigint"))
+    spark.udf.register(name, pandas_udf(int_mean, "bigint"))
     return name

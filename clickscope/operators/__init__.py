@@ -1 +1 @@
-"""Generic DataFrame operators: joins, keyed aggregation, ranking and layout."""
+"""Generic DataFrame operators: joins, keyed aggregation, ranking and ordered events."""

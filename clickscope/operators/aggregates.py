@@ -58,10 +58,6 @@ def integer_mean(value: Column | str) -> Column:
     return int_div(F.sum(v), F.count(v))
 
 
-def count_when(cond: Column) -> Column:
-    return F.count_if(cond).cast("bigint")
-
-
 def count_by_value(df: DataFrame) -> DataFrame:
     """Occurrences of each distinct row (all columns form the value)."""
     return df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("count"))
@@ -76,10 +72,3 @@ def max_per_bucket(df: DataFrame, bucket: str, value: str, name: str = "max") ->
 def group_rows(df: DataFrame, key: Column, name: str = "rows") -> DataFrame:
     """Whole rows gathered per computed key (the rows of one key meet in one task)."""
     return df.groupBy(key.alias("key")).agg(F.collect_list(F.struct(*df.columns)).alias(name))
-
-
-def merge_count_maps(df: DataFrame, column: str, name: str = "counts") -> DataFrame:
-    """Add MAP<key, count> values key by key.  The maps are exploded and summed
-    per key, so the merged counts stay distributed as one row per key."""
-    entries = df.select(F.explode(F.col(column)).alias("key", "n"))
-    return entries.groupBy("key").agg(F.sum("n").cast("bigint").alias(name))

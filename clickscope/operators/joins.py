@@ -1,67 +1,31 @@
-"""Join helpers.
-
-Dimension tables are broadcast only after a bounded row count proves they are
-small; otherwise the plan is left to Catalyst and adaptive execution, which
-picks a sort-merge join (and splits skewed partitions) at run time.
-"""
+"""Join helpers. None forces a broadcast: Spark chooses one by the size in bytes of a
+side, before or while the query runs, and splits partitions of a hot key otherwise."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-BROADCAST_MAX_ROWS = 1_000_000
-
-
-def is_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
-    """True when ``df`` holds at most ``max_rows`` rows; the check reads at most max_rows + 1."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Hint a broadcast only for a side whose size was checked."""
-    return F.broadcast(df) if is_small(df, max_rows) else df
-
-
-def lookup(facts: DataFrame, dim: DataFrame, left_key: str, right_key: str,
-           how: str = "left", max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Join a fact table to a dimension with a unique key (left or inner)."""
-    side = broadcast_if_small(dim, max_rows)
-    return facts.join(side, facts[left_key] == side[right_key], how)
-
-
-def semi(facts: DataFrame, keys: DataFrame, on: list[str], max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    return facts.join(broadcast_if_small(keys, max_rows), on, "left_semi")
-
-
-def anti(facts: DataFrame, keys: DataFrame, on: list[str], max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    return facts.join(broadcast_if_small(keys, max_rows), on, "left_anti")
-
 
 def cogroup(left: DataFrame, right: DataFrame, key: str, left_value: str, right_value: str,
             left_name: str = "left_values", right_name: str = "right_values") -> DataFrame:
-    """One row per key of either side with each side's values as sorted arrays;
-    an absent side gives an empty array.  One shuffle on the key (a tagged union)."""
-    tagged = left.select(F.col(key).alias("_k"), F.lit(0).alias("_side"),
-                         F.col(left_value).cast("string").alias("_v")) \
-        .unionByName(right.select(F.col(key).alias("_k"), F.lit(1).alias("_side"),
-                                  F.col(right_value).cast("string").alias("_v")))
-    return tagged.groupBy(F.col("_k").alias(key)).agg(
-        F.sort_array(F.collect_list(F.when(F.col("_side") == 0, F.col("_v")))).alias(left_name),
-        F.sort_array(F.collect_list(F.when(F.col("_side") == 1, F.col("_v")))).alias(right_name),
-    )
+    """One row per key of either side with each side's values, null first and then ascending.
+
+    An absent side gives an empty array. One shuffle on the key (a tagged union)."""
+    lefts = left.select(F.col(key), F.struct(F.col(left_value).alias("v")).alias("_left"))
+    rights = right.select(F.col(key), F.struct(F.col(right_value).alias("v")).alias("_right"))
+    values = lambda name: F.transform(F.sort_array(F.collect_list(name)), lambda s: s["v"])
+    return (lefts.unionByName(rights, allowMissingColumns=True).groupBy(key)
+            .agg(values("_left").alias(left_name), values("_right").alias(right_name)))
 
 
-def align_counts(tables: list[DataFrame], key: str) -> DataFrame:
-    """Full outer alignment of several (key, count) tables with 0 for gaps,
+def align_counts(tables: list[DataFrame], keys: str | list[str]) -> DataFrame:
+    """Full outer alignment of several tables of counts by ``keys``, with 0 for gaps,
     written as one union and one aggregation instead of chained outer joins."""
-    names = [c for t in tables for c in t.columns if c != key]
-    parts = []
-    for t in tables:
-        own = [c for c in t.columns if c != key]
-        parts.append(t.select(key, *[(F.col(c) if c in own else F.lit(0)).cast("bigint").alias(c)
-                                     for c in names]))
-    union = parts[0]
-    for p in parts[1:]:
-        union = union.unionByName(p)
-    return union.groupBy(key).agg(*[F.sum(c).alias(c) for c in names])
+    keys = [keys] if isinstance(keys, str) else keys
+    names = [c for t in tables for c in t.columns if c not in keys]
+    parts = [t.select(*keys, *[(F.col(c) if c in t.columns else F.lit(0)).cast("bigint").alias(c) for c in names])
+             for t in tables]
+    return reduce(DataFrame.unionByName, parts).groupBy(*keys).agg(*[F.sum(c).alias(c) for c in names])

@@ -1,5 +1,4 @@
-"""Ranking operators: top-n per group, rank with ties, global top-k, shares
-and next-event pairing.  All are window functions over already-aggregated
+"""Ranking operators: top-n per group, rank with ties, global top-k and shares.  All are window functions over already-aggregated
 rows, so a group holds one row per distinct item rather than raw events;
 Spark plans ``row_number() <= n`` as a WindowGroupLimit that trims each
 partition before the shuffle."""
@@ -37,31 +36,3 @@ def share_of_group(df: DataFrame, group: list[str], measure: str, name: str = "s
     from clickscope.operators.aggregates import int_div
     total = F.sum(measure).over(Window.partitionBy(*group))
     return df.withColumn(name, int_div(F.col(measure) * F.lit(100), total))
-
-
-def next_in_sequence(df: DataFrame, entity: str, order: list[Column], value: str,
-                     name: str = "next_value") -> DataFrame:
-    """Pair each row with the next row of the same entity."""
-    w = Window.partitionBy(entity).orderBy(*order)
-    return df.withColumn(name, F.lead(value).over(w))
-
-
-def map_partitions_max(df: DataFrame, value: str) -> DataFrame:
-    """The maximum value of each physical partition, computed per partition with
-    Arrow batches (``mapInArrow``); one row per non-empty partition."""
-    import pyarrow as pa
-    import pyarrow.compute as pc
-
-    def per_partition(batches):
-        best, arrow_type = None, None
-        for b in batches:
-            arrow_type = b.column(0).type
-            if b.num_rows:
-                m = pc.max(b.column(0)).as_py()
-                if m is not None and (best is None or m > best):
-                    best = m
-        if best is not None:
-            yield pa.RecordBatch.from_arrays([pa.array([best], type=arrow_type)], names=["max"])
-
-    field_type = df.schema[value].dataType.simpleString()
-    return df.select(value).mapInArrow(per_partition, f"max {field_type}")

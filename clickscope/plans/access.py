@@ -20,28 +20,28 @@ ACCESS_LOG_HEAD_SQL = """
 SELECT file_path, line_no, value FROM access_log_lines ORDER BY file_path, line_no LIMIT 10
 """
 
-_REQUESTS_SQL = """
+REQUESTS_SQL = """
 WITH f AS (SELECT file_path, line_no, string_split(value, ' ') AS f FROM access_log_lines),
 r AS (
-  SELECT f[1] AS ip, f[6] AS method, f[7] AS path,
+  SELECT file_path, line_no, f[1] AS ip, f[6] AS method, f[7] AS path,
          try_strptime(f[4] || ' ' || f[5], '%d/%m/%Y:%H:%M:%S %z') AS request_time
   FROM f WHERE len(f) IN (7, 8) AND regexp_full_match(f[5], '[+-][0-9]{4}')
 ), requests AS (SELECT * FROM r WHERE request_time IS NOT NULL)
 """
 
-HOURLY_ACCESS_COUNTS_SQL = _REQUESTS_SQL + """
+HOURLY_ACCESS_COUNTS_SQL = REQUESTS_SQL + """
 SELECT date_trunc('hour', request_time) AS hour, upper(method) AS method,
        count(*)::BIGINT AS requests, count(DISTINCT ip)::BIGINT AS distinct_ips
 FROM requests GROUP BY 1, 2
 """
 
-TOP_CLIENT_IPS_SQL = _REQUESTS_SQL + """
+TOP_CLIENT_IPS_SQL = REQUESTS_SQL + """
 SELECT ip, count(*)::BIGINT AS requests, count(DISTINCT path)::BIGINT AS paths,
        row_number() OVER (ORDER BY count(*) DESC, ip)::INTEGER AS position
 FROM requests GROUP BY ip ORDER BY position LIMIT 10
 """
 
-PATH_METHOD_COUNTS_SQL = _REQUESTS_SQL + """
+PATH_METHOD_COUNTS_SQL = REQUESTS_SQL + """
 SELECT path, upper(method) AS method, count(*)::BIGINT AS requests, min(request_time) AS first_seen
 FROM requests GROUP BY 1, 2
 """

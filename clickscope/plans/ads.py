@@ -18,7 +18,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickscope.functions.columns import floor_to_seconds
-from clickscope.operators.joins import anti
 from clickscope.operators.ranking import top_n_per_group
 from clickscope.session import new_work_dir
 from clickscope.sources.lines import accepted, ad_clicks, parse_ad_click_values, quarantine
@@ -28,18 +27,19 @@ BATCH_SECONDS = 3
 BATCH_THRESHOLD = 30        # clicks on one ad within one batch that ban a user
 DAILY_THRESHOLD = 300_000   # stored clicks on one ad in one day that ban a user
 
-CLICKS_SQL = """
+# Clicks of any table with a ``value`` column; ``columns`` are kept beside them.
+PARSED_VALUE_SQL = """
 WITH f AS (
-  SELECT record_id, arrival_ts, string_split(value, ' ') AS f FROM ad_click_log
+  SELECT {columns}, string_split(value, ' ') AS f FROM {source}
 ), t AS (
-  SELECT record_id, arrival_ts, CASE WHEN len(f) > 0 AND f[len(f)] = '' THEN f[1:len(f) - 1] ELSE f END AS f FROM f
+  SELECT * REPLACE (CASE WHEN len(f) > 0 AND f[len(f)] = '' THEN f[1:len(f) - 1] ELSE f END AS f) FROM f
 ), clicks AS (
-  SELECT record_id, arrival_ts, TRY_CAST(f[1] AS BIGINT) AS ms, f[2] AS area, f[3] AS city, f[4] AS user_id,
-         f[5] AS ad_id
+  SELECT * EXCLUDE (f), TRY_CAST(f[1] AS BIGINT) AS ms, f[2] AS area, f[3] AS city, f[4] AS user_id, f[5] AS ad_id
   FROM t WHERE len(f) >= 5 AND f[4] <> '' AND f[5] <> '' AND regexp_full_match(f[1], '[+-]?[0-9]+')
          AND TRY_CAST(f[1] AS BIGINT) IS NOT NULL
 )
 """
+CLICKS_SQL = PARSED_VALUE_SQL.format(columns="record_id, arrival_ts", source="ad_click_log")
 
 PARSE_AD_CLICKS_SQL = CLICKS_SQL + """
 SELECT record_id, arrival_ts, make_timestamp(ms * 1000) AS event_time,
@@ -130,7 +130,7 @@ def top_ads_per_area(spark: SparkSession, base_dir: str, n: int = 3) -> DataFram
 def unblocked_clicks(spark: SparkSession, base_dir: str) -> DataFrame:
     """Clicks whose user is not on the stored ban list (exact text match)."""
     banned = read_table(spark, base_dir, "blocked_users").select(F.col("userid").alias("user_id"))
-    return anti(parsed_clicks(spark, base_dir), banned, ["user_id"]) \
+    return parsed_clicks(spark, base_dir).join(banned, "user_id", "left_anti") \
         .select("record_id", "event_time", "user_id", "ad_id")
 
 

@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickscope.functions.columns import day_of_text, is_click, search_keyword
-from clickscope.operators.joins import broadcast_if_small
 from clickscope.session import checkpoint_root
 from clickscope.sources.tables import city_info, visit_actions
 
@@ -36,7 +35,7 @@ def approx_distinct(df: DataFrame, keys: list[str], column: str, name: str) -> D
     small = est.where(F.col("_est") < EXACT_BELOW).select(*keys)
     if small.limit(1).count() == 0:
         return est.select(*keys, F.col("_est").cast("bigint").alias(name))
-    exact = df.join(broadcast_if_small(small), keys, "left_semi").groupBy(*keys) \
+    exact = df.join(small, keys, "left_semi").groupBy(*keys) \
         .agg(F.count_distinct(column).alias("_exact"))
     return est.join(exact, keys, "left").select(
         *keys, F.coalesce("_exact", "_est").cast("bigint").alias(name))
@@ -54,7 +53,7 @@ def approx_daily_unique_visitors(spark: SparkSession, base_dir: str) -> DataFram
     """Estimated distinct visitors per (day, area); unknown cities under 'unknown'."""
     v = visit_actions(spark, base_dir).where(F.col("user_id").isNotNull()) \
         .select("user_id", "city_id", day_of_text("action_time").alias("day"))
-    areas = broadcast_if_small(city_info(spark, base_dir).select("city_id", "area"))
+    areas = city_info(spark, base_dir).select("city_id", "area")
     v = v.join(areas, "city_id", "left").withColumn("area", F.coalesce("area", F.lit("unknown")))
     return approx_distinct(v, ["day", "area"], "user_id", "visitors")
 

@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickscope.functions.columns import day_of_text, is_click
-from clickscope.operators.joins import broadcast_if_small
 from clickscope.session import new_work_dir
 from clickscope.sources.tables import VISIT_COLUMNS, city_info, visit_actions
 
@@ -43,11 +42,11 @@ def hash_bucket(col: str, n: int) -> F.Column:
 def write_user_buckets(visits: DataFrame, path: str, n: int = 16) -> str:
     """Write the full rows as ``n`` partitions (folders ``bucket=i``) with each user in one.
 
-    Every task writes its rows straight into their bucket folders, so there is
-    no shuffle and a user holding a third of all rows is written by all tasks
-    in parallel, still into its single bucket."""
+    Rows are brought together by bucket first, so the number of files does not grow
+    with the number of tasks. Spark splits large buckets, such as that of a user
+    with a third of all rows, over several tasks."""
     bucketed = visits.withColumn("bucket", hash_bucket("user_id", n))
-    bucketed.write.mode("overwrite").partitionBy("bucket").parquet(path)
+    bucketed.hint("rebalance", "bucket").write.mode("overwrite").partitionBy("bucket").parquet(path)
     return path
 
 
@@ -71,10 +70,10 @@ def area_routed_export(spark: SparkSession, base_dir: str, out_dir: str | None =
     """Write clicks into one folder per routed partition; report clicks per (partition, area)."""
     path = out_dir or new_work_dir(spark, "area-routed")
     c = visit_actions(spark, base_dir).where(is_click())
-    joined = c.join(broadcast_if_small(city_info(spark, base_dir).select("city_id", "area")), "city_id", "inner")
+    joined = c.join(city_info(spark, base_dir).select("city_id", "area"), "city_id", "inner")
     routed = joined.withColumn("partition", route_area(F.col("area")))
-    # Tasks write straight into the routed folders: no shuffle onto three writers.
-    routed.write.mode("overwrite").partitionBy("partition").parquet(path)
+    # Spark splits the rows of a large partition over several writers.
+    routed.hint("rebalance", "partition").write.mode("overwrite").partitionBy("partition").parquet(path)
     back = spark.read.parquet(path)
     return back.groupBy("area", "partition").agg(F.count(F.lit(1)).alias("clicks")) \
         .select("area", F.col("partition").cast("int"), "clicks")

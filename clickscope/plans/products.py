@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from clickscope.functions.columns import is_click
 from clickscope.operators.aggregates import int_div
-from clickscope.operators.joins import broadcast_if_small
 from clickscope.operators.ranking import rank_at_most, share_of_group, top_n_per_group
 from clickscope.sources.tables import city_info, product_info, visit_actions
 
@@ -100,8 +99,8 @@ def clicks(spark: SparkSession, base_dir: str) -> DataFrame:
 def _clicks_by_area_product_city(spark: SparkSession, base_dir: str) -> DataFrame:
     pairs = clicks(spark, base_dir).groupBy("city_id", "click_product_id") \
         .agg(F.count(F.lit(1)).alias("n"))
-    cities = broadcast_if_small(city_info(spark, base_dir).select("city_id", "city_name", "area"))
-    products = broadcast_if_small(product_info(spark, base_dir).select("product_id", "product_name"))
+    cities = city_info(spark, base_dir).select("city_id", "city_name", "area")
+    products = product_info(spark, base_dir).select("product_id", "product_name")
     joined = pairs.join(cities, "city_id", "inner") \
         .join(products, pairs["click_product_id"] == products["product_id"], "inner")
     return joined.groupBy("area", "product_name", "city_name").agg(F.sum("n").alias("clicks"))
@@ -150,7 +149,7 @@ def area_top_products_remark(spark: SparkSession, base_dir: str, n: int = 3,
 
 def clicks_with_product(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every click with its product name; unknown products keep the click with a null name."""
-    products = broadcast_if_small(product_info(spark, base_dir).select("product_id", "product_name"))
+    products = product_info(spark, base_dir).select("product_id", "product_name")
     c = clicks(spark, base_dir).select("date", "user_id", "session_id", "action_time", "click_product_id")
     return c.join(products, c["click_product_id"] == products["product_id"], "left") \
         .select("date", "user_id", "session_id", "action_time", "click_product_id", "product_name")
@@ -171,7 +170,7 @@ def city_click_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def city_click_share(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each city's floored percentage of its area's clicks (a null area is its own group)."""
-    cities = broadcast_if_small(city_info(spark, base_dir))
+    cities = city_info(spark, base_dir)
     per_city = city_click_counts(spark, base_dir).join(cities, "city_id", "inner")
     return share_of_group(per_city, ["area"], "clicks") \
         .select("area", "city_id", "city_name", F.col("clicks").cast("bigint"), "share_pct")
@@ -184,6 +183,6 @@ def top_products_per_category(spark: SparkSession, base_dir: str, n: int = 3) ->
                        F.col("click_product_id").alias("product_id")).agg(F.count(F.lit(1)).alias("clicks"))
     top = top_n_per_group(counts, ["category_id"], [F.col("clicks").desc(), F.col("product_id").asc()], n)
     # The ranked rows are few (n per category), the product table may not be.
-    products = broadcast_if_small(product_info(spark, base_dir).select("product_id", "product_name"))
+    products = product_info(spark, base_dir).select("product_id", "product_name")
     return top.join(products, "product_id", "left").select(
         "category_id", "product_id", "product_name", "clicks", F.col("position").cast("int"))

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from clickscope.functions.columns import day_of_text, has_list, id_items, is_click, search_keyword
 from clickscope.operators.aggregates import int_div, seeded_global_sum, seeded_sum_by_key
-from clickscope.operators.joins import broadcast_if_small
 from clickscope.operators.ranking import top_k, top_n_per_group
 from clickscope.sources.tables import VISIT_COLUMNS, city_info, visit_actions
 
@@ -158,7 +157,7 @@ FROM items GROUP BY user_id
 
 
 def _areas(spark: SparkSession, base_dir: str) -> DataFrame:
-    return broadcast_if_small(city_info(spark, base_dir).select("city_id", "area"))
+    return city_info(spark, base_dir).select("city_id", "area")
 
 
 def _with_area(visits: DataFrame, spark: SparkSession, base_dir: str) -> DataFrame:

@@ -71,10 +71,3 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     root = checkpoint_root(spark)
     path = os.path.join(root, f"{name}-{uuid.uuid4().hex[:12]}")
     return path
-
-
-def utc_session(spark: SparkSession) -> SparkSession:
-    """Jobs compute UTC days and hours with epoch arithmetic, so the session
-    time zone only affects how timestamps are displayed; keep it UTC."""
-    spark.conf.set("spark.sql.session.timeZone", "UTC")
-    return spark

@@ -12,7 +12,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-NULL_MARKER = "\\N"
+#: Stands for null in the files. A control character, so that no text such as "null" or "\\N" is taken for it.
+NULL_MARKER = "\x1a"
 TSV_OPTIONS = {
     "sep": "\t",
     "nullValue": NULL_MARKER,

@@ -65,7 +65,7 @@ def accepted(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("reject_reason").isNull()).drop("reject_reason")
 
 
-def rejected(parsed: DataFrame, key_columns: list[str], raw_column: str = "value") -> DataFrame:
+def rejected(parsed: DataFrame, key_columns: list[str | Column], raw_column: str = "value") -> DataFrame:
     return parsed.where(F.col("reject_reason").isNotNull()) \
         .select(*key_columns, raw_column, "reject_reason")
 
@@ -187,17 +187,25 @@ def access_requests(lines: DataFrame) -> DataFrame:
 
 # --- JSON Lines user records -----------------------------------------------
 
-USER_SCHEMA = "username STRING, age BIGINT"
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def parse_user_json(lines: DataFrame) -> DataFrame:
-    """JSON Lines with a fixed schema.  A line must be a JSON object; ``age``
-    is kept only when it is a JSON integer, ``username`` only when present."""
-    rec = F.from_json("value", USER_SCHEMA)
-    return lines.select(
+    """JSON Lines with a fixed schema. A line must be one JSON object and nothing else;
+    ``age`` is kept only when it is a JSON integer, ``username`` only when it is a string.
+
+    The reader stops where a value ends. Text behind it shows only when the line stands
+    inside brackets, and since it could begin with a closing one, inside two kinds of them."""
+    in_list = F.from_json(F.concat(F.lit("["), "value", F.lit("]")), "array<struct<username:variant,age:bigint>>", STRICT_JSON)
+    in_object = F.from_json(F.concat(F.lit('{"line":'), "value", F.lit("}")), "struct<line:struct<age:bigint>>", STRICT_JSON)
+    parsed = lines.select("file_path", "line_no", "value", in_list.alias("_list"), in_object["line"].isNotNull().alias("_object"))
+    record = F.get("_list", F.lit(0))
+    one_object = F.coalesce(F.col("_object") & (F.size("_list") == 1) & record.isNotNull(), F.lit(False))
+    is_text = F.schema_of_variant(record["username"]) == "STRING"
+    return parsed.select(
         "file_path", "line_no", "value",
-        rec["username"].alias("username"), rec["age"].alias("age"),
-        _reason((F.json_object_keys("value").isNull(), "not_json_object")).alias("reject_reason"),
+        F.when(is_text, F.try_variant_get(record["username"], "$", "string")).alias("username"), record["age"].alias("age"),
+        _reason((~one_object, "not_json_object")).alias("reject_reason"),
     )
 
 
@@ -207,12 +215,6 @@ def user_records(lines: DataFrame) -> DataFrame:
 
 # --- plain text files ------------------------------------------------------
 
-def read_text_files(spark: SparkSession, path: str | list[str]) -> DataFrame:
-    """Lines of text files with the file each came from."""
-    return spark.read.text(path).select(
-        F.col("_metadata.file_path").alias("file_path"), "value")
-
-
 def read_whole_files(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """One row per file: its path and whole content."""
     return spark.read.text(path, wholetext=True).select(

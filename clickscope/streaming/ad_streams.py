@@ -1,16 +1,17 @@
 """Streaming jobs over the ad-click log.
 
-Windowed counts use Spark's own streaming aggregation on ``arrival_ts`` with
-a watermark that bounds state, in update mode; each micro-batch's updated
-rows are written to their batch partition and the current value of a key is
-its latest version.  The blacklist and the event-time report keep their own
-state in batch-versioned Parquet tables and apply the same DataFrame rules as
-the batch jobs, so a stream and a batch run over the same clicks agree.
+Each micro-batch writes its own partition of a Parquet table. Windowed counts are the
+sum of what the micro-batches add. The blacklist and the event-time report keep
+their state in such tables and apply the same DataFrame rules as the batch jobs.
+Their rules go by 3-second intervals of arrival, which can be split over files. The
+clicks of the newest interval therefore wait in a table of their own until a later
+interval has begun, so results do not depend on where files end.
 """
 
 from __future__ import annotations
 
 import os
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -21,10 +22,12 @@ from clickscope.session import new_work_dir
 from clickscope.sources.lines import ad_clicks
 from clickscope.sources.tables import read_table, table_path
 from clickscope.streaming.runner import (
-    drain, file_glob, latest_by_key, read_click_stream, read_versions, run_foreach_batch, write_batch_partition,
+    drain, file_glob, latest_by_key, latest_version, read_click_stream, read_versions,
+    run_foreach_batch, write_batch_partition,
 )
 
 BAN_SCHEMA = "userid STRING, banned_at TIMESTAMP"
+WINDOW_KEYS = ["window_start", "window_end", "ad_id"]
 COUNT_SCHEMA = "dt STRING, userid STRING, adid STRING, count BIGINT"
 
 
@@ -33,14 +36,7 @@ def click_source(spark: SparkSession, base_dir: str) -> str:
     return file_glob(table_path(base_dir, "ad_click_log"))
 
 
-# --- windowed counts with Spark's streaming aggregation -----------------------
-
-def _windowed_counts(clicks: DataFrame, length: str, slide: str | None, watermark: str) -> DataFrame:
-    w = F.window("arrival_ts", length, slide) if slide else F.window("arrival_ts", length)
-    return clicks.withWatermark("arrival_ts", watermark).groupBy(w.alias("w"), "ad_id") \
-        .agg(F.count(F.lit(1)).alias("clicks")) \
-        .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "ad_id", "clicks")
-
+# --- windowed counts ------------------------------------------------------------
 
 def _versioned_sink(out: str):
     def step(batch: DataFrame, batch_id: int) -> None:
@@ -48,17 +44,22 @@ def _versioned_sink(out: str):
     return step
 
 
-def run_window_counts(spark: SparkSession, source: str, out: str, checkpoint: str, length: str,
-                      slide: str | None = None, watermark: str | None = None,
-                      max_files_per_trigger: int | None = None) -> None:
-    clicks = ad_clicks(read_click_stream(spark, source, max_files_per_trigger))
-    counts = _windowed_counts(clicks, length, slide, watermark or length)
-    drain(run_foreach_batch(counts, _versioned_sink(out), checkpoint, output_mode="update"))
+def run_window_counts(spark: SparkSession, source: str | DataFrame, out: str, checkpoint: str, length: str,
+                      slide: str | None = None, max_files_per_trigger: int | None = None) -> None:
+    """Count clicks per window and ad. Each micro-batch writes what it adds, so no click
+    comes too late, in whatever order the files are read, and no state is kept."""
+    window = F.window("arrival_ts", length, slide) if slide else F.window("arrival_ts", length)
+
+    def step(batch: DataFrame, batch_id: int) -> None:
+        counts = ad_clicks(batch).groupBy(window.alias("w"), "ad_id").agg(F.count(F.lit(1)).alias("clicks"))
+        write_batch_partition(counts.select("w.start", "w.end", "ad_id", "clicks").toDF(*WINDOW_KEYS, "clicks"), out, batch_id)
+
+    drain(run_foreach_batch(read_click_stream(spark, source, max_files_per_trigger), step, checkpoint))
 
 
 def read_window_counts(spark: SparkSession, out: str) -> DataFrame:
-    versions = read_versions(spark, out, "window_start TIMESTAMP, window_end TIMESTAMP, ad_id STRING, clicks BIGINT")
-    return latest_by_key(versions, ["window_start", "window_end", "ad_id"])
+    added = read_versions(spark, out, "window_start TIMESTAMP, window_end TIMESTAMP, ad_id STRING, clicks BIGINT")
+    return added.groupBy(*WINDOW_KEYS).agg(F.sum("clicks").alias("clicks"))
 
 
 def _window_job(spark: SparkSession, base_dir: str, name: str, length: str, slide: str | None,
@@ -138,33 +139,46 @@ def repeat_click_pairs(spark: SparkSession, base_dir: str, work_dir: str | None
                                      "first_record_id BIGINT, second_record_id BIGINT").drop("batch_id")
 
 
+# --- intervals of arrival -----------------------------------------------------------
+
+def closed_intervals(spark: SparkSession, clicks: DataFrame, waiting: str, batch_id: int) -> tuple[DataFrame, DataFrame]:
+    """The waiting and the new clicks, without those of the newest interval, which wait on.
+
+    ``clicks`` has ``batch_start``, the start of its interval. A click that arrives
+    in a file after its interval has closed forms an interval of its own. Also returns
+    the persisted table of all these clicks, which the caller unpersists."""
+    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in clicks.schema.fields)
+    seen = latest_version(spark, waiting, schema, before=batch_id).unionByName(clicks).persist()
+    newest = F.timestamp_micros(F.lit(seen.agg(F.unix_micros(F.max("batch_start"))).first()[0]).cast("bigint"))
+    write_batch_partition(seen.where(F.col("batch_start") == newest), waiting, batch_id)
+    return seen.where(F.col("batch_start") < newest), seen
+
+
 # --- event-time minutes with an explicit watermark ---------------------------
 
-def event_time_minutes_step(clicks: DataFrame, previous_max: F.Column | None, delay_seconds: int = 600,
-                            batch_seconds: int = 3) -> tuple[DataFrame, DataFrame]:
-    """Per (minute, area) kept and dropped clicks of consecutive arrival batches.
+MINUTE_SCHEMA = "minute_start TIMESTAMP, area STRING, clicks BIGINT, dropped_late BIGINT"
+MINUTE_CLICK_SCHEMA = "batch_start TIMESTAMP, event_time TIMESTAMP, area STRING"
+MARK_SCHEMA = "max_event_us BIGINT"
+
+
+def event_time_minutes_step(clicks: DataFrame, previous_max_us: int | None,
+                            delay_seconds: int = 600) -> tuple[DataFrame, DataFrame]:
+    """Per (minute, area) kept and dropped clicks of whole consecutive intervals.
 
-    The watermark after a batch is the greatest event time seen so far minus
+    The watermark after an interval is the greatest event time seen so far minus
     the delay; a click is dropped when its minute ends at or before the
-    watermark left by the previous batch.  Returns (counts, greatest event
+    watermark left by the previous interval.  Returns (counts, greatest event
     time in epoch microseconds)."""
-    c = clicks.withColumn("batch_start", floor_to_seconds(F.col("arrival_ts"), batch_seconds)) \
-        .withColumn("minute_start", floor_to_seconds(F.col("event_time"), 60))
-    per_batch = c.groupBy("batch_start").agg(F.max("event_time").alias("m"))
-    # One row per arrival batch; the running maximum over earlier batches.
+    c = clicks.withColumn("minute_start", floor_to_seconds(F.col("event_time"), 60))
+    per_interval = c.groupBy("batch_start").agg(F.max(F.unix_micros("event_time")).alias("m"))
+    # One row per interval; the running maximum over earlier ones.
     before = Window.orderBy("batch_start").rowsBetween(Window.unboundedPreceding, -1)
-    seen = F.max("m").over(before)
-    if previous_max is not None:
-        seen = F.greatest(seen, previous_max)
-    per_batch = per_batch.withColumn("wm", seen - F.expr(f"INTERVAL {delay_seconds} SECONDS"))
-    tagged = c.join(per_batch.select("batch_start", "wm"), "batch_start")
-    late = F.coalesce((F.col("minute_start") + F.expr("INTERVAL 60 SECONDS")) <= F.col("wm"), F.lit(False))
-    counts = tagged.groupBy("minute_start", "area").agg(
+    seen = F.greatest(F.max("m").over(before), F.lit(previous_max_us).cast("bigint"))
+    marks = per_interval.withColumn("mark", seen - delay_seconds * 1_000_000)
+    late = F.coalesce(F.unix_micros("minute_start") + 60_000_000 <= F.col("mark"), F.lit(False))
+    counts = c.join(marks.select("batch_start", "mark"), "batch_start").groupBy("minute_start", "area").agg(
         F.count_if(~late).alias("clicks"), F.count_if(late).alias("dropped_late"))
-    return counts, per_batch.agg(F.unix_micros(F.max("m")).alias("max_event_us"))
-
-
-MINUTE_SCHEMA = "minute_start TIMESTAMP, area STRING, clicks BIGINT, dropped_late BIGINT"
+    return counts, per_interval.agg(F.max("m").alias("max_event_us"))
 
 
 def _sum_minutes(df: DataFrame) -> DataFrame:
@@ -172,14 +186,11 @@ def _sum_minutes(df: DataFrame) -> DataFrame:
                                                   F.sum("dropped_late").cast("bigint").alias("dropped_late"))
 
 
-def _latest_version(spark: SparkSession, path: str, schema: str, before: int) -> DataFrame:
-    versions = read_versions(spark, path, schema, before=before)
-    last = versions.agg(F.max("batch_id")).first()[0]
-    return versions.where(F.col("batch_id") == F.lit(last)).drop("batch_id") if last is not None \
-        else versions.drop("batch_id")
+def _greatest_event(spark: SparkSession, state: str, before: int | None = None) -> int | None:
+    return read_versions(spark, os.path.join(state, "marks"), MARK_SCHEMA, before).agg(F.max("max_event_us")).first()[0]
 
 
-def run_event_time_minutes(spark: SparkSession, source: str, state: str, checkpoint: str,
+def run_event_time_minutes(spark: SparkSession, source: str | DataFrame, state: str, checkpoint: str,
                            max_files_per_trigger: int | None = None, delay_seconds: int = 600) -> None:
     """Per-minute clicks with a watermark, emitting each window once it closes.
 
@@ -190,38 +201,30 @@ def run_event_time_minutes(spark: SparkSession, source: str, state: str, checkpo
     that arrive for an already closed window are dropped and reported as a
     later ``dropped_late`` emission of that window."""
     open_dir, emit_dir = os.path.join(state, "open"), os.path.join(state, "emitted")
-    mark_dir = os.path.join(state, "max_event_us")
 
     def step(batch: DataFrame, batch_id: int) -> None:
-        # The mark travels as epoch microseconds, independent of any time zone.
-        marks = read_versions(spark, mark_dir, "max_event_us BIGINT", before=batch_id)
-        prev = marks.agg(F.max("max_event_us")).first()[0]
-        clicks = ad_clicks(batch).persist()
-        counts, mark = event_time_minutes_step(
-            clicks, F.timestamp_micros(F.lit(int(prev))) if prev is not None else None, delay_seconds)
-        write_batch_partition(mark, mark_dir, batch_id)
-        new_max = read_versions(spark, mark_dir, "max_event_us BIGINT", before=batch_id + 1) \
-            .agg(F.max("max_event_us")).first()[0]
-        combined = _sum_minutes(_latest_version(spark, open_dir, MINUTE_SCHEMA, batch_id).unionByName(counts))
-        if new_max is None:
-            closed = F.lit(False)
-        else:
-            wm = F.timestamp_micros(F.lit(int(new_max) - delay_seconds * 1_000_000))
-            closed = (F.col("minute_start") + F.expr("INTERVAL 60 SECONDS")) <= wm
-        combined = combined.withColumn("_closed", closed).persist()
-        write_batch_partition(combined.where(F.col("_closed")).drop("_closed"), emit_dir, batch_id)
-        write_batch_partition(combined.where(~F.col("_closed")).drop("_closed"), open_dir, batch_id)
+        clicks = with_batch(ad_clicks(batch)).select("batch_start", "event_time", "area")
+        closed, seen = closed_intervals(spark, clicks, os.path.join(state, "waiting"), batch_id)
+        counts, mark = event_time_minutes_step(closed, _greatest_event(spark, state, batch_id), delay_seconds)
+        write_batch_partition(mark, os.path.join(state, "marks"), batch_id)
+        watermark = F.lit(_greatest_event(spark, state, batch_id + 1)).cast("bigint") - delay_seconds * 1_000_000
+        combined = _sum_minutes(latest_version(spark, open_dir, MINUTE_SCHEMA, batch_id).unionByName(counts)).persist()
+        ended = F.coalesce(F.unix_micros("minute_start") + 60_000_000 <= watermark, F.lit(False))
+        write_batch_partition(combined.where(ended), emit_dir, batch_id)
+        write_batch_partition(combined.where(~ended), open_dir, batch_id)
         combined.unpersist()
-        clicks.unpersist()
+        seen.unpersist()
 
     drain(run_foreach_batch(read_click_stream(spark, source, max_files_per_trigger), step, checkpoint))
 
 
-def read_event_time_minutes(spark: SparkSession, state: str) -> DataFrame:
-    """Totals per (minute, area): every emission plus the windows still open."""
+def read_event_time_minutes(spark: SparkSession, state: str, delay_seconds: int = 600) -> DataFrame:
+    """Totals per (minute, area): every emission, the windows still open, and the clicks of the newest interval."""
     emitted = read_versions(spark, os.path.join(state, "emitted"), MINUTE_SCHEMA).drop("batch_id")
-    still_open = _latest_version(spark, os.path.join(state, "open"), MINUTE_SCHEMA, 1 << 62)
-    return _sum_minutes(emitted.unionByName(still_open))
+    still_open = latest_version(spark, os.path.join(state, "open"), MINUTE_SCHEMA)
+    waiting = latest_version(spark, os.path.join(state, "waiting"), MINUTE_CLICK_SCHEMA)
+    newest, _ = event_time_minutes_step(waiting, _greatest_event(spark, state), delay_seconds)
+    return _sum_minutes(emitted.unionByName(still_open).unionByName(newest))
 
 
 def ad_clicks_event_time_minutes(spark: SparkSession, base_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -236,87 +239,94 @@ def ad_clicks_event_time_minutes(spark: SparkSession, base_dir: str, work_dir: s
 # --- the click-fraud blacklist ------------------------------------------------
 
 COUNT_KEYS = ["dt", "userid", "adid"]
-
-
-def stored_counts(spark: SparkSession, initial_counts: DataFrame, state: str,
-                  before: int | None = None) -> DataFrame:
-    """The stored counts as of the start of batch ``before`` (or after the last batch).
-
-    The latest compacted snapshot older than ``before`` (or the initial table)
-    is combined with the batch versions written after it; each key keeps its
-    latest version."""
-    snaps_dir, counts_dir = os.path.join(state, "snapshots"), os.path.join(state, "counts")
-    snaps = read_versions(spark, snaps_dir, COUNT_SCHEMA, before=before)
-    last = snaps.agg(F.max("batch_id")).first()[0]
-    if last is None:
-        base = initial_counts.select(*COUNT_KEYS, "count").withColumn("batch_id", F.lit(-1).cast("bigint"))
-        after = -1
-    else:
-        base = snaps.where(F.col("batch_id") == F.lit(last))
-        after = int(last)
-    versions = read_versions(spark, counts_dir, COUNT_SCHEMA, before=before).where(F.col("batch_id") > after)
-    return latest_by_key(base.unionByName(versions), COUNT_KEYS)
-
-
-def run_blacklist(spark: SparkSession, source: str, blocked: DataFrame, initial_counts: DataFrame,
-                  state: str, checkpoint: str, rules: BlacklistRules = BlacklistRules(),
+BLACKLIST_CLICK_SCHEMA = "batch_start TIMESTAMP, day STRING, user_id STRING, ad_id STRING"
+
+
+@dataclass(frozen=True)
+class BlacklistState:
+    """The tables of a blacklist stream in the folder ``path``, beside those that it starts from."""
+
+    spark: SparkSession
+    blocked: DataFrame           # userid
+    initial_counts: DataFrame    # dt, userid, adid, count
+    path: str
+    rules: BlacklistRules = BlacklistRules()
+
+    def folder(self, name: str) -> str:
+        return os.path.join(self.path, name)
+
+    def bans(self, before: int | None = None) -> DataFrame:
+        """Banned users, with the start of the banning interval (null for those banned from the start)."""
+        later = read_versions(self.spark, self.folder("bans"), BAN_SCHEMA, before).drop("batch_id")
+        return self.blocked.select("userid", F.lit(None).cast("timestamp").alias("banned_at")).unionByName(later)
+
+    def counts(self, before: int | None = None, of: DataFrame | None = None) -> DataFrame:
+        """The stored counts as of the start of batch ``before``, or after the last batch.
+
+        The latest compacted snapshot (or the initial table) is combined with the batch
+        versions written after it; each key keeps its latest version.  With ``of``, only
+        its keys are looked up."""
+        snapshots = read_versions(self.spark, self.folder("snapshots"), COUNT_SCHEMA, before)
+        last = snapshots.agg(F.max("batch_id")).first()[0]
+        base = snapshots.where(F.col("batch_id") == F.lit(last)) if last is not None else \
+            self.initial_counts.select(*COUNT_KEYS, "count").withColumn("batch_id", F.lit(-1).cast("bigint"))
+        versions = read_versions(self.spark, self.folder("counts"), COUNT_SCHEMA, before)
+        every = base.unionByName(versions.where(F.col("batch_id") > (-1 if last is None else last)))
+        return latest_by_key(every if of is None else every.join(of, COUNT_KEYS, "left_semi"), COUNT_KEYS)
+
+    def after(self, clicks: DataFrame, before: int | None = None) -> tuple[DataFrame, DataFrame]:
+        """New bans and new totals that ``clicks`` bring about."""
+        keys = clicks.select(F.col("day").alias("dt"), F.col("user_id").alias("userid"), F.col("ad_id").alias("adid")).distinct()
+        return blacklist_step(clicks, self.bans(before), self.counts(before, keys), self.rules)
+
+    def tables(self) -> tuple[DataFrame, DataFrame]:
+        """The ban table and the stored counts, the newest interval included."""
+        waiting = latest_version(self.spark, self.folder("waiting"), BLACKLIST_CLICK_SCHEMA)
+        bans, totals = self.after(waiting)
+        newest = totals.withColumn("batch_id", F.lit(1).cast("bigint"))
+        counts = self.counts().withColumn("batch_id", F.lit(0).cast("bigint"))
+        return self.bans().unionByName(bans), latest_by_key(counts.unionByName(newest), COUNT_KEYS)
+
+
+def run_blacklist(state: BlacklistState, source: str | DataFrame, checkpoint: str,
                   max_files_per_trigger: int | None = None, compact_every: int = 20) -> None:
     """Run the blacklist over a click stream.
 
-    Each micro-batch re-reads the ban list (the initial list plus bans of
-    earlier batches) and the stored counts (latest version of each key),
-    applies :func:`blacklist_step`, and writes its new bans and the new
-    absolute totals of the keys it touched to its own batch partition.  Every
+    Each micro-batch re-reads the ban list and the stored counts of the keys it
+    touches, applies :func:`blacklist_step` to the intervals that have closed, and
+    writes its new bans and the new absolute totals to its own batch partition.  Every
     ``compact_every`` batches the stored counts are compacted into a snapshot,
     so a batch reads one snapshot plus at most ``compact_every`` versions."""
-    bans_dir, counts_dir = os.path.join(state, "bans"), os.path.join(state, "counts")
-    snaps_dir = os.path.join(state, "snapshots")
-    blocked = blocked.select("userid")
-
     def step(batch: DataFrame, batch_id: int) -> None:
-        banned = blocked.unionByName(read_versions(spark, bans_dir, BAN_SCHEMA, before=batch_id).select("userid"))
-        stored = stored_counts(spark, initial_counts, state, before=batch_id)
-        clicks = with_batch(ad_clicks(batch), rules.batch_seconds).persist()
-        new_bans, totals = blacklist_step(clicks, banned, stored, rules)
-        write_batch_partition(new_bans, bans_dir, batch_id)
-        write_batch_partition(totals, counts_dir, batch_id)
-        clicks.unpersist()
+        clicks = with_batch(ad_clicks(batch), state.rules.batch_seconds).select("batch_start", "day", "user_id", "ad_id")
+        closed, seen = closed_intervals(state.spark, clicks, state.folder("waiting"), batch_id)
+        new_bans, totals = state.after(closed, before=batch_id)
+        write_batch_partition(new_bans, state.folder("bans"), batch_id)
+        write_batch_partition(totals, state.folder("counts"), batch_id)
+        seen.unpersist()
         if (batch_id + 1) % compact_every == 0:
-            write_batch_partition(stored_counts(spark, initial_counts, state, before=batch_id + 1),
-                                  snaps_dir, batch_id)
-
-    drain(run_foreach_batch(read_click_stream(spark, source, max_files_per_trigger), step, checkpoint))
+            write_batch_partition(state.counts(before=batch_id + 1), state.folder("snapshots"), batch_id)
 
+    drain(run_foreach_batch(read_click_stream(state.spark, source, max_files_per_trigger), step, checkpoint))
 
-def read_ban_table(spark: SparkSession, blocked: DataFrame, state: str) -> DataFrame:
-    bans = read_versions(spark, os.path.join(state, "bans"), BAN_SCHEMA).drop("batch_id")
-    return blocked.select("userid", F.lit(None).cast("timestamp").alias("banned_at")).unionByName(bans)
 
-
-def read_count_table(spark: SparkSession, initial_counts: DataFrame, state: str) -> DataFrame:
-    return stored_counts(spark, initial_counts, state)
-
-
-def _blacklist_job(spark: SparkSession, base_dir: str, work_dir: str | None) -> tuple[DataFrame, DataFrame, str]:
+def _blacklist_job(spark: SparkSession, base_dir: str, work_dir: str | None) -> tuple[DataFrame, DataFrame]:
     root = work_dir or new_work_dir(spark, "ad-click-blacklist")
-    state = os.path.join(root, "state")
-    blocked = read_table(spark, base_dir, "blocked_users")
-    counts = read_table(spark, base_dir, "user_ad_daily_counts")
-    run_blacklist(spark, click_source(spark, base_dir), blocked, counts, state, os.path.join(root, "checkpoint"))
-    return blocked, counts, state
+    state = BlacklistState(spark, read_table(spark, base_dir, "blocked_users"),
+                           read_table(spark, base_dir, "user_ad_daily_counts"), os.path.join(root, "state"))
+    run_blacklist(state, click_source(spark, base_dir), os.path.join(root, "checkpoint"))
+    return state.tables()
 
 
 def ad_click_blacklist(spark: SparkSession, base_dir: str, work_dir: str | None = None) -> DataFrame:
     """Every banned user after the stream, with the start of the banning batch
     (null for users banned before the stream)."""
-    blocked, _, state = _blacklist_job(spark, base_dir, work_dir)
-    return read_ban_table(spark, blocked, state)
+    return _blacklist_job(spark, base_dir, work_dir)[0]
 
 
 def ad_click_daily_counts(spark: SparkSession, base_dir: str, work_dir: str | None = None) -> DataFrame:
     """The stored clicks per (day, user, ad) after the stream."""
-    _, counts, state = _blacklist_job(spark, base_dir, work_dir)
-    return read_count_table(spark, counts, state)
+    return _blacklist_job(spark, base_dir, work_dir)[1]
 
 
 # --- sinks ----------------------------------------------------------------------
@@ -362,12 +372,6 @@ def ad_click_console_preview(spark: SparkSession, base_dir: str, rows: int = 10,
     return spark.read.parquet(out)
 
 
-def console_sink(stream: DataFrame, checkpoint: str, rows: int = 10):
-    """The plain console sink: prints the first ``rows`` rows of each batch."""
-    return stream.writeStream.format("console").option("numRows", rows).option("truncate", False) \
-        .option("checkpointLocation", checkpoint).start()
-
-
 # --- DuckDB statements of the stream results -------------------------------------
 
 _STREAM_CLICKS_SQL = CLICKS_SQL
@@ -423,10 +427,14 @@ FROM tagged GROUP BY minute_ms, area
 
 def ad_clicks_custom_source(spark: SparkSession, base_dir: str, work_dir: str | None = None) -> DataFrame:
     """Parsed clicks ingested through the user-defined streaming source."""
+    return ingest_click_files(spark, table_path(base_dir, "ad_click_log"), work_dir or new_work_dir(spark, "custom-source"))
+
+
+def ingest_click_files(spark: SparkSession, path: str, root: str) -> DataFrame:
+    """Take in the click files that are new below ``path``, and return all clicks taken in so far."""
     from clickscope.streaming.custom_source import read_click_files
-    root = work_dir or new_work_dir(spark, "custom-source")
     out = os.path.join(root, "out")
-    clicks = ad_clicks(read_click_files(spark, table_path(base_dir, "ad_click_log")))
+    clicks = ad_clicks(read_click_files(spark, path))
     drain(run_foreach_batch(clicks, _versioned_sink(out), os.path.join(root, "checkpoint")))
     return read_versions(spark, out, "record_id BIGINT, arrival_ts TIMESTAMP, event_time TIMESTAMP, day STRING, "
                                      "area STRING, city STRING, user_id STRING, ad_id STRING").drop("batch_id")

@@ -1,9 +1,9 @@
 """A user-defined, replayable streaming source of ad-click records.
 
-The source lists the Parquet files under a path in name order; an offset is
-the number of files consumed, so a restarted query re-reads exactly the
-files of an uncommitted batch.  Each file is one input partition and is read
-inside its task with Arrow, yielding record batches to Spark.
+The source reads new Parquet files under a path, one input partition for each row
+group. An offset says which files it covers: all that are older than a week before
+the newest one, and by name those since. A file is therefore read once, whatever
+its name, and an uncommitted batch covers the same files when it runs again.
 """
 
 from __future__ import annotations
@@ -16,48 +16,59 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
 
 CLICK_SOURCE_SCHEMA = "record_id BIGINT, arrival_ts TIMESTAMP, value STRING"
+#: Files may appear up to this many seconds after the time they were last changed at.
+NAMED_SECONDS = 7 * 86400
 
 
-class _FilePartition(InputPartition):
-    def __init__(self, path: str):
-        super().__init__(path)
-        self.path = path
-
-
-def _list_parquet(path: str) -> list[str]:
-    import pyarrow.fs as pafs
-    fs, root = pafs.FileSystem.from_uri(path) if "://" in path else (pafs.LocalFileSystem(), path)
-    info = fs.get_file_info(root)
-    if info.type == pafs.FileType.File:
-        files = [root]
-    else:
-        sel = pafs.FileSelector(root, recursive=True, allow_not_found=True)
-        files = [f.path for f in fs.get_file_info(sel)
-                 if f.type == pafs.FileType.File and f.path.endswith(".parquet")
-                 and not os.path.basename(f.path).startswith(("_", "."))]
-    prefix = path.split("://", 1)[0] + "://" if "://" in path else ""
-    return [prefix + f if prefix and not f.startswith(prefix) else f for f in sorted(files)]
+class RowGroup(InputPartition):
+    def __init__(self, path: str, number: int):
+        super().__init__((path, number))
+        self.path, self.number = path, number
 
 
 class ClickFileStreamReader(DataSourceStreamReader):
     def __init__(self, options: dict):
         self.path = options["path"]
-        self.max_files = int(options.get("maxFilesPerBatch", "0"))
+
+    def _files(self):
+        """The file system, and the time of each Parquet file below the path."""
+        import pyarrow.fs as pafs
+        system, root = pafs.FileSystem.from_uri(self.path) if "://" in self.path else (pafs.LocalFileSystem(), self.path)
+        found = system.get_file_info(root)
+        if found.type != pafs.FileType.File:
+            found = system.get_file_info(pafs.FileSelector(root, recursive=True, allow_not_found=True))
+        hidden = lambda path: os.path.basename(path).startswith(("_", "."))
+        return system, {f.path: f.mtime_ns // 1_000_000_000 for f in (found if isinstance(found, list) else [found])
+                        if f.type == pafs.FileType.File and f.path.endswith(".parquet") and not hidden(f.path)}
 
     def initialOffset(self) -> dict:
-        return {"files": 0}
+        return {"since": 0, "files": []}
 
     def latestOffset(self) -> dict:
-        return {"files": len(_list_parquet(self.path))}
+        _, files = self._files()
+        since = max(files.values(), default=0) - NAMED_SECONDS
+        return {"since": max(since, 0), "files": sorted(path for path, time in files.items() if time >= since)}
 
-    def partitions(self, start: dict, end: dict):
-        files = _list_parquet(self.path)[start["files"]:end["files"]]
-        return [_FilePartition(f) for f in files]
-
-    def read(self, partition: _FilePartition):
+    def partitions(self, start: dict, end: dict) -> list[RowGroup]:
+        import pyarrow.parquet as pq
+        row_groups = []
+        system, files = self._files()
+        before, after = set(start["files"]), set(end["files"])
+        new = [path for path, time in files.items()
+               if time >= start["since"] and path not in before and (time < end["since"] or path in after)]
+        for path in sorted(new):
+            with system.open_input_file(path) as file:
+                groups = pq.ParquetFile(file).num_row_groups
+            row_groups += [RowGroup(path, number) for number in range(groups)]
+        return row_groups
+
+    def read(self, partition: RowGroup):
+        import pyarrow as pa
         import pyarrow.parquet as pq
-        table = pq.read_table(partition.path, columns=["record_id", "arrival_ts", "value"])
-        yield from table.to_batches(max_chunksize=65_536)
+        schema = pa.schema([("record_id", pa.int64()), ("arrival_ts", pa.timestamp("us", "UTC")), ("value", pa.string())])
+        with self._files()[0].open_input_file(partition.path) as file:
+            for batch in pq.ParquetFile(file).iter_batches(row_groups=[partition.number], columns=schema.names):
+                yield batch.cast(schema)
 
     def commit(self, end: dict) -> None:
         return None

@@ -22,36 +22,46 @@ def file_glob(path: str) -> str:
     return os.path.join(head, f"[{name[0]}]{name[1:]}") if name else path
 
 
-def read_click_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The ad-click log as a stream of Parquet files: a folder, or a glob."""
-    reader = spark.readStream.schema(AD_CLICK_SCHEMA)
+def read_click_stream(spark: SparkSession, source: str | DataFrame, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Click records as a stream: from Parquet files (a folder, or a glob), or a stream that has them already."""
+    if isinstance(source, DataFrame):
+        return source
+    return read_file_stream(spark, source, AD_CLICK_SCHEMA, max_files_per_trigger)
+
+
+def read_file_stream(spark: SparkSession, path: str, schema: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(path)
 
 
-def read_kafka_values(spark: SparkSession, bootstrap_servers: str, topic: str) -> DataFrame:
-    """Subscribe to a topic and take the record values as text (needs the Kafka connector)."""
-    return spark.readStream.format("kafka").option("kafka.bootstrap.servers", bootstrap_servers) \
-        .option("subscribe", topic).option("startingOffsets", "earliest").load() \
-        .select(F.col("value").cast("string").alias("value"), F.col("timestamp").alias("arrival_ts"))
-
-
 def write_batch_partition(df: DataFrame, path: str, batch_id: int) -> None:
     """Replace one batch's partition of a batch-versioned Parquet table."""
     df.write.mode("overwrite").parquet(os.path.join(path, f"batch_id={batch_id}"))
 
 
 def read_versions(spark: SparkSession, path: str, schema: str, before: int | None = None) -> DataFrame:
-    """All batch partitions of a versioned table (those below ``before`` if given)."""
+    """All batch partitions of a versioned table (those below ``before`` if given).
+
+    A folder that does not exist yet is an empty table; any other fault in reading it is an error."""
     full = schema + ", batch_id BIGINT"
     try:
         df = spark.read.schema(full).parquet(path)
-    except AnalysisException:
+    except AnalysisException as fault:
+        if fault.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], full)
     return df if before is None else df.where(F.col("batch_id") < before)
 
 
+def latest_version(spark: SparkSession, path: str, schema: str, before: int | None = None) -> DataFrame:
+    """The rows of the last batch that has any."""
+    versions = read_versions(spark, path, schema, before)
+    last = versions.agg(F.max("batch_id")).first()[0]
+    return versions.where(F.col("batch_id") == F.lit(last)).drop("batch_id")
+
+
 def latest_by_key(versions: DataFrame, keys: list[str]) -> DataFrame:
     """The row of each key from its latest batch.
 

@@ -9,7 +9,7 @@ import os
 import duckdb
 
 TABLES = ["visit_actions", "product_info", "city_info", "behavior_lines", "ad_click_log",
-          "user_ad_daily_counts", "blocked_users", "access_log_lines", "text_lines", "user_json_lines"]
+          "user_ad_daily_counts", "blocked_users", "access_log_lines", "text_lines", "user_json_lines", "ad_topic_records"]
 
 
 def data_root() -> str:

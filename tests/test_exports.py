@@ -4,7 +4,8 @@ import os
 
 from pyspark.sql import functions as F
 
-from clickscope.plans import exports, words
+from clickscope.plans import daily_load, exports, words
+from clickscope.sources.catalog import load_tables
 
 
 def test_user_buckets_hold_each_user_once(spark, data_root, scratch):
@@ -48,3 +49,33 @@ def test_text_export_replaces_earlier_output(spark, data_root, scratch):
     first = sorted(r.value for r in words.export_word_counts_text(spark, base, out).collect())
     second = sorted(r.value for r in words.export_word_counts_text(spark, base, out).collect())
     assert first == second and all(v.startswith("(") and v.endswith(")") for v in first)
+
+
+VISIT_SCHEMA = ("date string, user_id long, session_id string, page_id long, action_time string, search_keyword string, "
+                "click_category_id long, click_product_id long, order_category_ids string, order_product_ids string, "
+                "pay_category_ids string, pay_product_ids string, city_id long")
+
+
+def visit(date, time, keyword=None):
+    return (date, 1, "s", 2, time, keyword, -1, -1, None, None, None, None, 3)
+
+
+def test_catalog_keeps_texts_that_look_like_null(spark, scratch):
+    texts = ["\\N", "", "null", None, "a\tb", '"', "\\", " x "]
+    visits = spark.createDataFrame([visit("2026-02-01", str(i), t) for i, t in enumerate(texts)], VISIT_SCHEMA)
+    load_tables(spark, {"odd_visits": visits}, os.path.join(scratch, "cat"), "shop_texts")
+    found = spark.table("shop_texts.odd_visits").collect()
+    assert [r["search_keyword"] for r in sorted(found, key=lambda r: r["action_time"])] == texts
+
+
+def test_deliveries_can_be_loaded_again_and_in_any_order(spark, scratch):
+    days = {"2026-02-01": ["2026-02-01 10:00:00", "2026-02-01 10:00:00", "2026-02-01 11:00:00"],
+            "2026-02-02": ["2026-02-01 09:00:00", "2026-02-02 09:00:00", "2026-02-30 09:00:00", "soon"]}
+    results = []
+    for name, order in {"once": sorted(days), "again": [*sorted(days, reverse=True), *sorted(days)]}.items():
+        table, apart = os.path.join(scratch, name), os.path.join(scratch, name + "-apart")
+        for date in order:
+            daily_load.load_delivery(spark.createDataFrame([visit(date, t) for t in days[date]], VISIT_SCHEMA), table, apart)
+        results.append(sorted((r["action_day"], r["date"], r["action_time"]) for r in daily_load.read_days(spark, table).collect()))
+        assert sorted(r["action_time"] for r in spark.read.parquet(apart).collect()) == ["2026-02-30 09:00:00", "soon"]
+    assert results[0] == results[1] and [r[0] for r in results[0]] == ["2026-02-01"] * 3 + ["2026-02-02"]

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from clickscope.operators.aggregates import int_div
 from clickscope.operators.components import connected_components
 from clickscope.plans.flow import product_session_components
+from clickscope.plans.users import user_age_average
 from clickscope.sources.lines import parse_ad_click_values
 from tests.conftest import write_tables
 
@@ -36,3 +37,8 @@ def test_event_time_out_of_range_is_quarantined(spark):
     records = spark.createDataFrame(rows, "record_id bigint, value string").withColumn("arrival_ts", F.current_timestamp())
     reasons = {r["record_id"]: r["reject_reason"] for r in parse_ad_click_values(records).collect()}
     assert reasons == {1: "bad_time", 2: None}
+
+
+def test_mean_age_of_no_records(spark, scratch):
+    write_tables(spark, scratch, {"user_json_lines": ([], "file_path string, line_no long, value string")})
+    assert [tuple(r) for r in user_age_average(spark, scratch).collect()] == [(0, None)]

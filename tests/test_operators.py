@@ -61,19 +61,13 @@ def test_integer_mean_truncates_toward_zero(spark):
 def test_joins_and_cogroup(spark):
     left = spark.createDataFrame([("a", 1), ("b", 2), ("c", 3)], "k STRING, v INT")
     right = spark.createDataFrame([("a", 4), ("b", 5)], "k STRING, w INT")
-    got = {r.k: (r.v, r.w) for r in J.lookup(left, right.withColumnRenamed("k", "rk"), "k", "rk").collect()}
-    assert got == {"a": (1, 4), "b": (2, 5), "c": (3, None)}
     a = spark.createDataFrame([("a", 1), ("b", 2)], "k STRING, v INT")
-    b = spark.createDataFrame([("a", 4), ("b", 5), ("c", 6), ("c", 7)], "k STRING, v INT")
+    b = spark.createDataFrame([("a", 4), ("b", 5), ("c", 10), ("c", 7), ("c", None)], "k STRING, v INT")
     cg = {r.k: (r.left_values, r.right_values) for r in J.cogroup(a, b, "k", "v", "v").collect()}
-    assert cg == {"a": (["1"], ["4"]), "b": (["2"], ["5"]), "c": ([], ["6", "7"])}
+    assert cg == {"a": ([1], [4]), "b": ([2], [5]), "c": ([], [None, 7, 10])}
 
 
-def test_semi_anti_and_alignment(spark):
-    facts = spark.createDataFrame([("a", 1), ("b", 2), ("a", 3), (None, 4)], "k STRING, v INT")
-    keys = spark.createDataFrame([("a",)], "k STRING")
-    assert sorted(r.v for r in J.semi(facts, keys, ["k"]).collect()) == [1, 3]
-    assert sorted(r.v for r in J.anti(facts, keys, ["k"]).collect()) == [2, 4]
+def test_alignment(spark):
     c = spark.createDataFrame([("x", 2)], "k STRING, clicks INT")
     o = spark.createDataFrame([("y", 1)], "k STRING, orders INT")
     got = {r.k: (r.clicks, r.orders) for r in J.align_counts([c, o], "k").collect()}
@@ -122,32 +116,14 @@ def test_count_by_value_and_partition_max(spark):
     assert as_dict(A.count_by_value(df).collect()) == {1: 3, 4: 1}
     two = spark.createDataFrame([(1, 0), (2, 0), (3, 1), (4, 1)], "v INT, bucket INT")
     assert sorted(r["max"] for r in A.max_per_bucket(two, "bucket", "v").collect()) == [2, 4]
-    from clickscope.operators.ranking import map_partitions_max
-    parts = two.repartition(2, "bucket")
-    physical = sorted(r["max"] for r in map_partitions_max(parts, "v").collect())
-    by_id = sorted(r["max"] for r in A.max_per_bucket(parts.withColumn("p", F.spark_partition_id()), "p", "v")
-                   .collect())
-    assert physical == by_id
 
 
-def test_merge_count_maps_and_group_rows(spark):
-    df = spark.createDataFrame([({"a": 1, "b": 2},), ({"a": 5},)], "m MAP<STRING, BIGINT>")
-    assert as_dict(A.merge_count_maps(df, "m").collect()) == {"a": 6, "b": 2}
+def test_group_rows(spark):
     words = spark.createDataFrame([("hello",), ("hi",), ("spark",)], "w STRING")
     got = {r.key: sorted(x.w for x in r.rows) for r in A.group_rows(words, F.substring("w", 1, 1)).collect()}
     assert got == {"h": ["hello", "hi"], "s": ["spark"]}
 
 
-def test_layout_rule_and_hash(spark):
-    from clickscope.operators.layout import partition_by_hash, partition_by_rule
-    df = spark.createDataFrame([("nba",)] * 3 + [("wba",), ("cba",)], "k STRING")
-    rule = F.when(F.col("k") == "nba", 0).when(F.col("k") == "wba", 1).otherwise(2)
-    routed = partition_by_rule(df, rule, 3)
-    assert as_dict(routed.groupBy("partition").count().collect()) == {0: 3, 1: 1, 2: 1}
-    placed = partition_by_hash(df, 4, "k").withColumn("p", F.spark_partition_id())
-    assert all(n == 1 for _, n in placed.groupBy("k").agg(F.count_distinct("p")).collect())
-
-
 def test_hot_category_forms_agree(spark, data_root):
     """The one-pass count equals separate counts aligned by a union."""
     import os
@@ -159,28 +135,3 @@ def test_hot_category_forms_agree(spark, data_root):
     aligned = J.align_counts(parts, "category_id").select("category_id", "clicks", "carts", "buys")
     assert sorted(aligned.collect()) == one
     assert sorted(category_action_counts(recs.repartition(7)).collect()) == one
-
-
-def test_word_count_forms_agree(spark, data_root):
-    """Counting tokens directly equals merging per-line count maps."""
-    import os
-    from clickscope.plans.words import count_words, tokens
-    lines = spark.read.parquet(os.path.join(data_root, "odd", "text_lines.parquet"))
-    direct = sorted(tuple(r) for r in count_words(lines).collect())
-    per_line = lines.select("file_path", "line_no", F.explode(F.split("value", " ", -1)).alias("word")) \
-        .where(F.col("word") != "").groupBy("file_path", "line_no", "word").count() \
-        .groupBy("file_path", "line_no").agg(F.map_from_entries(F.collect_list(F.struct("word", "count"))).alias("m"))
-    merged = sorted(tuple(r) for r in A.merge_count_maps(per_line, "m").collect())
-    assert merged == direct
-    assert tokens(lines).count() == sum(n for _, n in direct)
-
-
-def test_lookup_without_broadcast_gives_the_same_rows(spark):
-    facts = spark.createDataFrame([(1, "x"), (2, "y"), (2, "z"), (None, "w")], "k BIGINT, v STRING")
-    dim = spark.createDataFrame([(1, "one"), (2, "two"), (3, "three")], "id BIGINT, name STRING")
-    assert J.is_small(dim, 3) and not J.is_small(dim, 2)
-    def rows(df):
-        return sorted((tuple(r) for r in df.collect()), key=str)
-    small = rows(J.lookup(facts, dim, "k", "id", max_rows=10))
-    large = rows(J.lookup(facts, dim, "k", "id", max_rows=1))
-    assert small == large and len(small) == 4

@@ -5,8 +5,10 @@ import os
 
 import pytest
 
-from clickscope.plans import access, ads, behavior, exports, flow, products, users, visits, words
-from clickscope.streaming import ad_streams
+from clickscope.plans import (
+    access, ads, behavior, customers, daily_load, exports, flow, products, sessions, users, visits, words,
+)
+from clickscope.streaming import ad_streams, topics
 from tests.oracle import compare, duck
 
 CASES = {
@@ -71,6 +73,15 @@ CASES = {
     "parse_user_json": (users.parse_user_json, users.PARSE_USER_JSON_SQL),
     "user_age_average": (users.user_age_average, users.USER_AGE_AVERAGE_SQL),
     "user_name_prefix": (users.user_name_prefix, users.USER_NAME_PREFIX_SQL),
+    "ad_clicks_from_topic": (topics.ad_clicks_from_topic, topics.AD_CLICKS_FROM_TOPIC_SQL),
+    "page_dwell_time": (sessions.page_dwell_time, sessions.PAGE_DWELL_TIME_SQL),
+    "search_keyword_results": (sessions.search_keyword_results, sessions.SEARCH_KEYWORD_RESULTS_SQL),
+    "session_conversion_funnel": (sessions.session_conversion_funnel, sessions.SESSION_CONVERSION_FUNNEL_SQL),
+    "web_sessions": (sessions.web_sessions, sessions.WEB_SESSIONS_SQL),
+    "daily_visit_load": (daily_load.daily_visit_load, daily_load.DAILY_VISIT_LOAD_SQL),
+    "products_paid_together": (customers.products_paid_together, customers.PRODUCTS_PAID_TOGETHER_SQL),
+    "user_retention": (customers.user_retention, customers.USER_RETENTION_SQL),
+    "rolling_active_users": (customers.rolling_active_users, customers.ROLLING_ACTIVE_USERS_SQL),
 }
 
 

@@ -2,9 +2,12 @@
 trailing separators, empty fields, doubled spaces and broken JSON."""
 
 import datetime as dt
+import os
 
+from clickscope.functions.udfs import register_int_mean
+from clickscope.plans.text_index import word_positions
 from clickscope.sources.lines import (
-    accepted, parse_access, parse_ad_click_values, parse_behavior, parse_user_json, rejected,
+    accepted, parse_access, parse_ad_click_values, parse_behavior, parse_user_json, read_whole_files, rejected, user_records,
 )
 
 SEP = "------"
@@ -63,3 +66,30 @@ def test_user_json(spark):
     df = parse_user_json(lines(spark, vals))
     ok = {r.line_no: (r.username, r.age) for r in accepted(df).collect()}
     assert ok == {1: ("a", 40), 2: ("b", None), 5: (None, -4), 6: ("d", None)}
+
+
+def test_only_whole_json_objects_are_accepted(spark):
+    lines = ['{"username":"a","age":3}', ' {"age":-7,"x":[1]} ', '{"username":12,"age":"3"}', '{"username":"a","age":3.0}', "{}",
+             '{"username":"a"} x', "{'username':'a'}", '{"username":"a"}]', '{"username":"a"}}', '{"a":1},{"b":2}', '[{}]', "null", "3",
+             "", '{"username":"a"', '{"age":NaN}']
+    table = spark.createDataFrame([("f", i, v) for i, v in enumerate(lines)], "file_path string, line_no long, value string")
+    found = {r["line_no"]: (r["username"], r["age"]) for r in user_records(table).collect()}
+    assert found == {0: ("a", 3), 1: (None, -7), 2: (None, None), 3: ("a", None), 4: (None, None)}
+
+
+def test_words_are_numbered_through_whole_files(spark, scratch):
+    texts = {"a.txt": "one  two\n\none\ttwo one\n", "b.txt": "\n \n", "c.txt": "one"}
+    for name, text in texts.items():
+        with open(os.path.join(scratch, name), "w", encoding="utf-8") as file:
+            file.write(text)
+    found = {(r["word"], os.path.basename(r["file_path"])): (r["occurrences"], r["positions"])
+             for r in word_positions(read_whole_files(spark, scratch)).collect()}
+    assert found == {("one", "a.txt"): (2, [1, 4]), ("two", "a.txt"): (1, [2]), ("one\ttwo", "a.txt"): (1, [3]), ("one", "c.txt"): (1, [1])}
+
+
+def test_integer_mean_in_sql(spark):
+    mean = register_int_mean(spark)
+    spark.createDataFrame([("a", -3, 3), ("a", -4, None), ("a", None, None), ("b", None, None), ("c", 7, 1)],
+                          "k string, v int, w long").createOrReplaceTempView("numbers")
+    found = spark.sql(f"SELECT k, {mean}(v) AS v, {mean}(w) AS w, {mean}(v, w) AS merged FROM numbers GROUP BY k").collect()
+    assert {r["k"]: (r["v"], r["w"]) for r in found} == {"a": (-3, 3), "b": (None, None), "c": (7, 1)}

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from clickscope.plans.ads import BlacklistRules, blacklist_step
 from clickscope.streaming import ad_streams as S
+from clickscope.streaming import topics
+from clickscope.streaming.runner import read_file_stream
 from clickscope.streaming.word_stream import stream_word_count
 from tests.oracle import compare, duck
 
@@ -33,51 +35,105 @@ def record(user, ad, ms=1772150400000):
     return f"{ms} North_Plain Town {user} {ad} "
 
 
+def empty_state(spark, folder):
+    return S.BlacklistState(spark, spark.createDataFrame([], "userid STRING"),
+                            spark.createDataFrame([], "dt STRING, userid STRING, adid STRING, count BIGINT"), folder)
+
+
+def rows(df):
+    return sorted(map(tuple, df.collect()), key=str)
+
+
 def test_stream_over_split_files_with_restart_equals_batch(spark, data_root, scratch):
     base = os.path.join(data_root, "sf0.001")
     log = spark.read.parquet(os.path.join(base, "ad_click_log.parquet"))
     hours = [r[0] for r in log.select(F.date_trunc("hour", "arrival_ts").alias("h")).distinct().orderBy("h").collect()]
-    src = os.path.join(scratch, "src")
+    src, checkpoint = os.path.join(scratch, "src"), os.path.join(scratch, "ckpt")
+    state = S.BlacklistState(spark, spark.read.parquet(os.path.join(base, "blocked_users.parquet")),
+                             spark.read.parquet(os.path.join(base, "user_ad_daily_counts.parquet")), os.path.join(scratch, "state"))
     half = len(hours) // 2
     for i, h in enumerate(hours):
         part = log.where(F.date_trunc("hour", "arrival_ts") == F.lit(h))
         if i == half:
-            blocked = spark.read.parquet(os.path.join(base, "blocked_users.parquet"))
-            counts = spark.read.parquet(os.path.join(base, "user_ad_daily_counts.parquet"))
-            S.run_blacklist(spark, files_of(src), blocked, counts, os.path.join(scratch, "state"),
-                            os.path.join(scratch, "ckpt"), max_files_per_trigger=2, compact_every=3)
+            S.run_blacklist(state, files_of(src), checkpoint, max_files_per_trigger=2, compact_every=3)
         part.coalesce(1).write.parquet(os.path.join(src, f"hour{i:04d}"))
-    S.run_blacklist(spark, files_of(src), blocked, counts, os.path.join(scratch, "state"),
-                    os.path.join(scratch, "ckpt"), max_files_per_trigger=4, compact_every=3)
+    S.run_blacklist(state, files_of(src), checkpoint, max_files_per_trigger=4, compact_every=3)
     con = duck(base)
     from clickscope.plans.ads import AD_CLICK_BLACKLIST_SQL, AD_CLICK_DAILY_COUNTS_SQL
-    bans = S.read_ban_table(spark, blocked, os.path.join(scratch, "state"))
+    bans, totals = state.tables()
     assert compare(bans, con, AD_CLICK_BLACKLIST_SQL) is None
-    totals = S.read_count_table(spark, counts, os.path.join(scratch, "state"))
     assert compare(totals, con, AD_CLICK_DAILY_COUNTS_SQL) is None
 
 
 def test_replayed_batch_changes_nothing(spark, scratch):
     src = os.path.join(scratch, "src")
     click_files(spark, src, [[(i, 0, record("u1", "7")) for i in range(5)],
-                             [(10 + i, 4, record("u1", "7")) for i in range(30)]])
-    blocked = spark.createDataFrame([], "userid STRING")
-    counts = spark.createDataFrame([], "dt STRING, userid STRING, adid STRING, count BIGINT")
-    state, ckpt = os.path.join(scratch, "state"), os.path.join(scratch, "ckpt")
-    S.run_blacklist(spark, files_of(src), blocked, counts, state, ckpt, max_files_per_trigger=1)
-    first = sorted(S.read_count_table(spark, counts, state).collect())
-    bans = sorted(S.read_ban_table(spark, blocked, state).collect())
+                             [(10 + i, 4, record("u1", "7")) for i in range(30)], [(50, 9, record("u2", "7"))]])
+    state, ckpt = empty_state(spark, os.path.join(scratch, "state")), os.path.join(scratch, "ckpt")
+    S.run_blacklist(state, files_of(src), ckpt, max_files_per_trigger=1)
+    bans, counts = map(rows, state.tables())
     # Forget that the last batch was committed, so the restarted query runs it again.
     last_commit = sorted(glob.glob(os.path.join(ckpt, "commits", "[0-9]*")), key=lambda p: int(os.path.basename(p)))[-1]
     os.remove(last_commit)
     crc = os.path.join(os.path.dirname(last_commit), f".{os.path.basename(last_commit)}.crc")
     if os.path.exists(crc):
         os.remove(crc)
-    S.run_blacklist(spark, files_of(src), blocked, counts, state, ckpt, max_files_per_trigger=1)
-    assert sorted(S.read_count_table(spark, counts, state).collect()) == first
-    assert sorted(S.read_ban_table(spark, blocked, state).collect()) == bans
-    assert [r.userid for r in bans] == ["u1"]
-    assert [r["count"] for r in first] == [5]
+    S.run_blacklist(state, files_of(src), ckpt, max_files_per_trigger=1)
+    assert list(map(rows, state.tables())) == [bans, counts]
+    assert [b[0] for b in bans] == ["u1"]
+    assert [c[1:] for c in counts] == [("u1", "7", 5), ("u2", "7", 1)]
+
+
+def test_results_do_not_depend_on_where_files_end(spark, scratch):
+    """An interval whose clicks lie in two files, with a restart between them."""
+    late = 1772150400000 - 900_000
+    clicks = [(i, 1, record("u1", "7")) for i in range(20)] + [(20, 1, record("u3", "7", 1772150400000 + 700_000))]
+    clicks += [(30 + i, 2, record("u1", "7")) for i in range(30)]
+    clicks += [(90, 3, record("u1", "9")), (91, 4, record("u2", "9", late)), (92, 5, record("u2", "9"))]
+    results = []
+    for name, files in {"one": [clicks], "many": [clicks[:25], clicks[25:52], clicks[52:]]}.items():
+        src, work = os.path.join(scratch, name), os.path.join(scratch, name + "-work")
+        state = empty_state(spark, os.path.join(work, "bans"))
+        for i, part in enumerate(files):
+            click_files(spark, os.path.join(src, str(i)), [part])
+            source = os.path.join(src, "*", "*", "*.parquet")
+            S.run_blacklist(state, source, os.path.join(work, "bans-ck"))
+            S.run_event_time_minutes(spark, source, os.path.join(work, "minutes"), os.path.join(work, "minutes-ck"))
+        results.append([*map(rows, state.tables()), rows(S.read_event_time_minutes(spark, os.path.join(work, "minutes")))])
+    assert results[0] == results[1]
+    assert [b[0] for b in results[0][0]] == ["u1"] and sum(m[3] for m in results[0][2]) == 3
+
+
+def test_windows_count_clicks_of_files_that_come_late(spark, scratch):
+    src = os.path.join(scratch, "src")
+    click_files(spark, src, [[(1, 600, record("u", "a"))], [(2, 0, record("u", "a"))], [(3, 1, record("u", "a"))]])
+    S.run_window_counts(spark, files_of(src), os.path.join(scratch, "o"), os.path.join(scratch, "ck"), "6 seconds",
+                        max_files_per_trigger=1)
+    assert sorted(r.clicks for r in S.read_window_counts(spark, os.path.join(scratch, "o")).collect()) == [1, 2]
+
+
+def test_topic_records_keep_their_ids_over_a_restart(spark, scratch):
+    stamp = T0.replace(tzinfo=None)
+    src, out, bad, ck = (os.path.join(scratch, n) for n in ("src", "out", "bad", "ck"))
+    top = (1 << 48) - 1
+    parts = [[("t", 0, 5, stamp, None, record("u", "a")), ("t", 1, 5, stamp, "k", record("u", "a")), ("T", 0, 6, stamp, None, "x")],
+             [("t", 0, 9, stamp, None, None), ("t", 32767, top, stamp, None, record("v", "b")), ("t", 1, 7, stamp, None, "short")]]
+    for i, part in enumerate(parts):
+        spark.createDataFrame(part, topics.TOPIC_SCHEMA).coalesce(1).write.parquet(os.path.join(src, str(i)))
+        stream = read_file_stream(spark, files_of(src), topics.TOPIC_SCHEMA)
+        topics.run_topic_clicks(topics.as_click_records(stream, "t"), out, bad, ck)
+    assert rows(topics.read_topic_clicks(spark, out).select("partition", "offset", "user_id")) == \
+        [(0, 5, "u"), (1, 5, "u"), (32767, top, "v")]
+    assert rows(spark.read.parquet(bad).select("partition", "offset")) == [(0, 9), (1, 7)]
+
+
+def test_click_jobs_run_on_a_topic(spark, scratch):
+    part = [("t", p, 3, T0.replace(tzinfo=None), None, record("u", "a")) for p in range(3)]
+    spark.createDataFrame(part, topics.TOPIC_SCHEMA).write.parquet(os.path.join(scratch, "src", "0"))
+    stream = topics.as_click_records(read_file_stream(spark, files_of(os.path.join(scratch, "src")), topics.TOPIC_SCHEMA), "t")
+    state = empty_state(spark, os.path.join(scratch, "state"))
+    S.run_blacklist(state, stream, os.path.join(scratch, "ck"))
+    assert rows(state.tables()[1]) == [("2026-02-27", "u", "a", 3)]
 
 
 def _step(spark, batches, rules=BlacklistRules(), stored=None):
@@ -191,3 +247,11 @@ def test_multi_batch_streams_equal_batch_sql(spark, data_root, scratch):
     pairs = read_versions(spark, os.path.join(scratch, "rp"), "window_start TIMESTAMP, user_id STRING, ad_id STRING, "
                           "first_record_id BIGINT, second_record_id BIGINT").drop("batch_id")
     assert compare(pairs, con, S.REPEAT_CLICK_PAIRS_SQL) is None
+
+
+def test_custom_source_reads_a_file_once_whatever_its_name(spark, scratch):
+    src, work = os.path.join(scratch, "src"), os.path.join(scratch, "work")
+    for name, ids in (("m", [1, 2]), ("a", [3]), ("z", [4])):
+        click_files(spark, os.path.join(src, name), [[(i, i, record("u", "a")) for i in ids]])
+        found = S.ingest_click_files(spark, src, work)
+        assert sorted(r.record_id for r in found.collect()) == list(range(1, max(ids) + 1))
