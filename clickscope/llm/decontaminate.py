@@ -8,6 +8,7 @@ bands that reach the bound are aligned, within the same band.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -35,6 +36,10 @@ def comparable(text: str) -> np.ndarray:
     return codes
 
 
+def as_text(codes: np.ndarray) -> str:
+    return codes.tobytes().decode("utf-32-le", "surrogatepass")
+
+
 def qgrams(codes: np.ndarray) -> np.ndarray:
     """A 64-bit hash of the q-gram that starts at each position."""
     grams = np.zeros(max(0, len(codes) - Q + 1), np.uint64)
@@ -48,8 +53,12 @@ class Passages:
 
     def __init__(self, items: list[tuple[int, str]], passage_chars: int, edit_share: float):
         self.items, self.texts, self.at = [], [], []
+        self.short: list[tuple[int, re.Pattern]] = []
         for item, text in items:
             codes = comparable(text)
+            if len(codes) < Q:
+                self.short.append((item, re.compile(rf"(?<!\w){re.escape(as_text(codes))}(?!\w)")))
+                continue
             last = max(0, len(codes) - passage_chars)
             for begin in sorted({*range(0, last, passage_chars // 2), last}):
                 self.items.append(item)
@@ -131,6 +140,9 @@ class Passages:
     def leaks(self, text: str) -> list[tuple[int, int, int, int]]:
         """(item, begin, end, edits) for every item with a passage in the text."""
         codes, found = comparable(text), {}
+        for item, pattern in self.short:
+            for hit in pattern.finditer(as_text(codes)):
+                found.setdefault(item, []).append((*hit.span(), 0))
         overlap = 2 * self.longest + 4 * self.width
         for block in range(0, max(1, len(codes) - overlap), DOCUMENT_BLOCK):
             part = codes[block:block + DOCUMENT_BLOCK + overlap]
@@ -150,13 +162,14 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, *, id_col: str = "doc
     half, shorter items as a whole; each may differ in ``edit_share`` of its characters.
     Letter case and kinds of white space do not matter. Returns the document's id,
     ``item_id``, ``begin`` and ``end`` of what was found in its text, and ``edits``, the
-    fewest in one passage. Null texts, and items of fewer than twelve characters, match
-    nothing. Equal documents are reported each for itself.
+    fewest in one passage. Items of fewer than twelve characters must occur exactly, as
+    words of their own. Null texts and blank items match nothing. Equal documents are
+    reported each for itself.
 
     The benchmark is a query set: it goes to the tasks in blocks of bounded size, and
     all documents are read for each block.
     """
-    items = benchmark.where(F.length(text_col) >= Q).select(F.col(item_col).cast("long").alias("item"), text_col).distinct()
+    items = benchmark.where(F.col(text_col).rlike(r"\S")).select(F.col(item_col).cast("long").alias("item"), text_col).distinct()
     kind = docs.schema[id_col].dataType.simpleString()
     schema = f"id {kind}, item_id long, begin int, end int, edits int"
     found = docs.sparkSession.createDataFrame([], schema)

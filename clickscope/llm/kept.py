@@ -6,6 +6,7 @@ task of a stage, but it must not take memory from the stages after it.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable
 from typing import Any
 
@@ -16,11 +17,15 @@ def kept(build: Callable, *args: Any) -> Any:
     """``build(*args)``, built once for tasks that follow each other. It replaces what was kept before."""
     key = (build.__qualname__, *args)
     if key not in _kept:
-        _kept.clear()
+        release()
         _kept[key] = build(*args)
     return _kept[key]
 
 
 def release() -> None:
-    """Let go of what earlier stages have kept."""
-    _kept.clear()
+    """Let go of what earlier stages have kept, and give the memory back to the system."""
+    if _kept:
+        _kept.clear()
+        trim = getattr(ctypes.CDLL(None), "malloc_trim", None)   # only some C libraries have it
+        if trim:
+            trim(0)

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickscope.llm.kept import release
+from clickscope.llm.storage import send_small_batches
 from clickscope.sources.tables import read_table
 
 DIMENSION_BITS = 12
@@ -100,9 +101,10 @@ def fit_languages(labelled: DataFrame, *, id_col: str = "doc_id", text_col: str
     sample) that a text needs to be accepted.
     """
     usable = labelled.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull())
+    send_small_batches(labelled.sparkSession)
     languages = usable.select(lang_col).distinct().count()
     order = Window.partitionBy(lang_col).orderBy(F.xxhash64(id_col), id_col)
-    picked = (labelled.where(F.col(lang_col).isNotNull()).select(id_col, lang_col)
+    picked = (usable.select(id_col, lang_col)
               .withColumn("place", F.row_number().over(order))
               .where(F.col("place") <= max(1, sample_docs // max(1, languages))).select(id_col).distinct())
 

@@ -145,7 +145,8 @@ def build_index(vectors: DataFrame, k: int, *, id_col: str, vector_col: str) ->
         return pd.DataFrame({"width": [int(key[0])], "shard": [int(key[1])], "entry": [entry], "vectors": [values.tobytes()],
                              "graph": [graph.astype("<i4").tobytes()], "ids": [bearers.tolist()]})
 
-    return dealt.groupBy("width", "shard").applyInPandas(
+    # A fixed number of partitions: graphs take long to build, however few bytes their vectors have.
+    return dealt.repartition(shards, "width", "shard").groupBy("width", "shard").applyInPandas(
         build, "width int, shard int, entry int, vectors binary, graph binary, ids array<array<long>>")
 
 
@@ -182,7 +183,12 @@ def nearest_neighbours(queries: DataFrame, vectors: DataFrame, k: int = 5, *, id
             results.append(hits)
         return pd.Series(results)
 
-    found = (blocked.join(index, "width")
+    # Each pair of a block and a shard is searched by itself, spread over as many partitions as there are pairs.
+    shards = (index.agg(F.max("shard")).first()[0] or 0) + 1
+    pair = ["width", "shard", "block"]
+    asking = blocked.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1)))).repartition(blocks * shards, *pair)
+    asked_of = index.withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long")))).repartition(blocks * shards, *pair)
+    found = (asking.join(asked_of, pair)
              .select(F.explode(search("queries", "width", "entry", "vectors", "graph", "ids")).alias("hit")).select("hit.*"))
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (found.distinct().withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from clickscope.llm.kept import kept
+from clickscope.llm.kept import kept, release
 from clickscope.llm.storage import stored
 from clickscope.llm.token_ids import WordTokenizer
 from clickscope.sources.tables import read_table
@@ -165,6 +165,7 @@ def pack_pieces(pieces: DataFrame, capacity: int, id_col: str) -> DataFrame:
 
     @F.pandas_udf("sequence_id long, offset long")
     def place(length: pd.Series, rank: pd.Series) -> pd.DataFrame:
+        release()   # the tokenizer, which is no longer needed
         wanted = (length.to_numpy(np.int64) << 40) | rank.to_numpy(np.int64)
         at = np.searchsorted(table["key"], wanted, side="right") - 1
         return pd.DataFrame({"sequence_id": table["sequence"][at] + wanted - table["key"][at],

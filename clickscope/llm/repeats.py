@@ -275,9 +275,10 @@ def remove_repeats(docs: DataFrame, least: int = 400, *, text_col: str = "text")
     repeat each other. Adds ``removed``, the removed spans as byte offsets, and
     ``kept``, the other bytes; columns of ``docs`` with these names are replaced.
     """
-    own = [c for c in docs.columns if c.lower() not in ("removed", "kept", "digest", "copies", "spans")]
-    text = F.coalesce(F.col(text_col), F.lit(""))
-    keyed, repeats = find_repeats(docs.select(*own), least, text)
+    own = [F.col(c) for c in docs.columns if c.lower() not in ("removed", "kept")]
+    # The columns stay together in one, so that none can clash with those used here.
+    text = F.coalesce(F.col(f"row.{text_col}"), F.lit(""))
+    keyed, repeats = find_repeats(docs.select(F.struct(*own).alias("row")), least, text)
 
     @F.pandas_udf("removed array<struct<begin:int,end:int>>, kept binary")
     def cut(texts: pd.Series, copies: pd.Series, spans: pd.Series) -> pd.DataFrame:
@@ -293,7 +294,7 @@ def remove_repeats(docs: DataFrame, least: int = 400, *, text_col: str = "text")
 
     joined = keyed.join(repeats, "digest", "left")
     return (joined.withColumn("cut", cut(text, F.coalesce("copies", F.lit(1)), "spans"))
-            .select(*own, "cut.removed", "cut.kept"))
+            .select("row.*", "cut.removed", "cut.kept"))
 
 
 def document_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:

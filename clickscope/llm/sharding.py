@@ -30,16 +30,14 @@ def draw_split(rng: np.random.Generator, cells: np.ndarray, taken: int) -> np.nd
     total = int(cells.sum())
     if total < LARGEST_DRAW:
         return rng.multivariate_hypergeometric(cells, taken, method="marginals")
-    # Halve the cells until a draw is small enough. For the halves of such a large
-    # population the normal law is the hypergeometric law to within rounding.
-    if len(cells) == 1:
-        return np.array([taken])
-    half = len(cells) // 2
-    left = int(cells[:half].sum())
-    share = left / total
-    spread = (taken * share * (1 - share) * (total - taken) / (total - 1)) ** 0.5
-    to_left = int(np.clip(round(rng.normal(taken * share, spread)), max(0, taken - (total - left)), min(taken, left)))
-    return np.concatenate([draw_split(rng, cells[:half], to_left), draw_split(rng, cells[half:], taken - to_left)])
+    # Take every row with the same chance. Given how many that makes, all choices are
+    # equally likely. Those too many are drawn from them and put back, and those
+    # missing are drawn from the rest: about the square root of ``taken``, and so on.
+    drawn = rng.binomial(cells, taken / total)
+    surplus = int(drawn.sum()) - taken
+    if surplus > 0:
+        return drawn - draw_split(rng, drawn, surplus)
+    return drawn + draw_split(rng, cells - drawn, -surplus) if surplus else drawn
 
 
 class Deal:

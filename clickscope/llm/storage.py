@@ -2,11 +2,23 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from clickscope.session import new_work_dir
 
 
+#: Bytes of texts that go to a Python worker at once.
+BATCH_BYTES = 8 << 20
+
+
+def send_small_batches(spark: SparkSession) -> None:
+    """Bound what the session sends to Python workers at once by bytes, since texts can be long.
+
+    A smaller bound that the session has already stays."""
+    key = "spark.sql.execution.arrow.maxBytesPerBatch"
+    spark.conf.set(key, min(BATCH_BYTES, int(spark.conf.get(key, str(BATCH_BYTES)))))
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` under the shared checkpoint folder and return a reader of that table.
 
@@ -14,6 +26,7 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     is lost, and sees the same rows each time even if ``df`` is not deterministic.
     """
     spark = df.sparkSession
+    send_small_batches(spark)
     path = new_work_dir(spark, name)
     df.write.option("compression", "zstd").parquet(path)
     return spark.read.schema(df.schema).parquet(path)

@@ -2,6 +2,7 @@
 with nulls, empty texts, repeated rows and clashing column names. All rows are made up."""
 
 import collections
+import math
 import os
 import random
 
@@ -9,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from clickscope.llm import sharding
 from clickscope.llm.chats import chat_windows, escape, read_back, unescape
 from clickscope.llm.decontaminate import benchmark_leaks
 from clickscope.llm.jaccard_join import near_duplicate_groups
@@ -94,6 +96,22 @@ def test_language_of_held_out_texts(spark):
     assert fit_languages(labelled.limit(0)).languages == []
 
 
+def test_texts_without_content_do_not_use_up_the_sample(spark):
+    rows = [(i, None, "x") for i in range(400)] + [(400 + i, "some words here", "x") for i in range(3)]
+    labelled = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert set(fit_languages(labelled, sample_docs=5).languages) == {"x"}
+
+
+def test_large_draws_follow_the_same_law(monkeypatch):
+    """Draws of 3 from cells of 2, 1 and 3 rows against the exact chances."""
+    cells, rng = np.array([2, 1, 3]), np.random.default_rng(5)
+    monkeypatch.setattr(sharding, "LARGEST_DRAW", 0)
+    drawn = collections.Counter(tuple(sharding.draw_split(rng, cells, 3).tolist()) for _ in range(20000))
+    for counts in [(a, b, 3 - a - b) for a in range(3) for b in range(2)]:
+        chance = math.prod(math.comb(n, k) for n, k in zip(cells.tolist(), counts)) / math.comb(6, 3)
+        assert abs(drawn[counts] / 20000 - chance) < 0.015
+
+
 @pytest.mark.parametrize("chunk", [5, 64, 1 << 16])
 def test_token_counts_equal_the_library(docs, chunk):
     from tokenizers import Tokenizer
@@ -138,7 +156,10 @@ def test_repeated_strings_agree_with_brute_force(docs):
             if counts[text[i:i + least]] > 1:
                 gone[i:i + least] = True
         expected.append((doc, bytes(np.frombuffer(text, np.uint8)[~gone])))
-    assert sorted((r["doc_id"], bytes(r["kept"])) for r in remove_repeats(docs, least).collect()) == sorted(expected)
+    found = remove_repeats(docs.withColumn("cut", F.lit(1)).withColumn("copies", F.lit(2)).withColumn("spans", F.lit(3)), least).collect()
+    assert sorted((r["doc_id"], bytes(r["kept"])) for r in found) == sorted(expected)
+    assert {(r["digest"], r["cut"], r["copies"], r["spans"]) for r in found} == {("y", 1, 2, 3)}
+    assert remove_repeats(docs.limit(0), least).count() == 0
 
 
 def test_merged_runs_know_their_common_prefixes():
@@ -160,6 +181,12 @@ def test_edited_benchmark_passages_are_found(spark, docs):
     assert benchmark_leaks(table, benchmark.limit(0)).count() == 0
 
 
+def test_short_benchmark_items_must_occur_as_words(spark):
+    table = spark.createDataFrame([(1, "so Two\nthirds, then"), (2, "two thirdsx"), (3, "")], "doc_id bigint, text string")
+    benchmark = spark.createDataFrame([(7, "two thirds"), (8, " "), (9, "")], "item_id bigint, text string")
+    assert [tuple(r) for r in benchmark_leaks(table, benchmark).collect()] == [(1, 7, 3, 13, 0)]
+
+
 def test_benchmark_passages_with_an_inserted_character_are_found_at_every_position(spark):
     rng = random.Random(11)
     item, filler = prose(rng, 40)[:80], prose(rng, 10)
