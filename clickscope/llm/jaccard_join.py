@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from clickscope.llm.kept import release
+from clickscope.llm.kept import release, released_after
 from clickscope.llm.shingles import shingle_set
 from clickscope.llm.storage import stored
 from clickscope.operators.components import connected_components
@@ -94,6 +94,7 @@ def shingle_chunks(docs: DataFrame, words: int) -> DataFrame:
             yield {"chunk": chunk, "bucket": number, "owners": owners[part].tobytes(),
                    "shingles": packed((shingles[part] >> np.uint64(32)).astype(np.uint32))}
 
+    @released_after
     def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         release()
         ids, sets, held = [], [], 0
@@ -132,6 +133,7 @@ def sharing_documents(chunks: DataFrame, percent: int) -> DataFrame:
         return pa.table({"chunk": table["chunk"], "alone": pa.array(
             [np.sort(o[s & (o != SEVERAL)]).tobytes() for o, s in zip(owners, parts)], pa.binary())})
 
+    @released_after
     def sharing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
@@ -212,6 +214,7 @@ def compare(held: DataFrame, others: DataFrame, percent: int) -> DataFrame:
     linked sets as bits of ``links``, their ids as ``partners``, and all distances as ``away``.
     """
 
+    @released_after
     def streamed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         group, names, sizes, keys, owners, fresh = None, [], [], [], [], False
         for batch in batches:

@@ -7,9 +7,11 @@ task of a stage, but it must not take memory from the stages after it.
 from __future__ import annotations
 
 import ctypes
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from typing import Any
 
+import pyarrow as pa
+
 _kept: dict[tuple, Any] = {}
 
 
@@ -23,9 +25,23 @@ def kept(build: Callable, *args: Any) -> Any:
 
 
 def release() -> None:
-    """Let go of what earlier stages have kept, and give the memory back to the system."""
-    if _kept:
-        _kept.clear()
-        trim = getattr(ctypes.CDLL(None), "malloc_trim", None)   # only some C libraries have it
-        if trim:
-            trim(0)
+    """Let go of what earlier stages have kept, and give unused memory back to the system.
+
+    A worker that waits for its next task holds on to freed memory otherwise, while others need it.
+    """
+    _kept.clear()
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)   # only some C libraries have it
+    if trim:
+        trim(0)
+
+
+def released_after(function: Callable[[Iterator], Iterator]) -> Callable[[Iterator], Iterator]:
+    """A function over the batches of a task that frees memory when the task ends."""
+    def run(batches: Iterator) -> Iterator:
+        try:
+            yield from function(batches)
+        finally:
+            release()
+
+    return run

@@ -24,6 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickscope.llm.kept import released_after
 from clickscope.llm.storage import stored
 from clickscope.sources.tables import read_table
 
@@ -203,6 +204,7 @@ def find_repeats(docs: DataFrame, least: int, text: Column) -> tuple[DataFrame,
     """``docs`` with a ``digest`` of the text, and for each digest the repeated spans of its bytes."""
     keyed = docs.withColumn("digest", F.md5(text))
 
+    @released_after
     def anchored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             digests, texts = batch.columns
@@ -227,6 +229,7 @@ def find_repeats(docs: DataFrame, least: int, text: Column) -> tuple[DataFrame,
     buckets = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")),
                   (wanted.agg(F.sum(F.size("anchors"))).first()[0] or 0) // MERGED_TOGETHER)
 
+    @released_after
     def sorted_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         entries: list[tuple] = []
         size = 0
