@@ -38,9 +38,9 @@ PIVOTS = 63
 #: Sets of one region that are compared with the pivots in one task.
 COMPARED_TOGETHER = 1000
 #: Shingles of the documents that are taken together before anything is exchanged.
-CHUNK_SHINGLES = 1_000_000
+CHUNK_SHINGLES = 500_000
 #: Shingles, about, that are counted in one task.
-COUNTED_TOGETHER = 4_000_000
+COUNTED_TOGETHER = 1_000_000
 #: Stands for more than one owner of a shingle. A chunk has at most as many sets.
 SEVERAL = np.uint16(65535)
 
@@ -64,7 +64,7 @@ def unpacked(raw: bytes) -> np.ndarray:
 
 
 def shingle_chunks(docs: DataFrame, words: int) -> DataFrame:
-    """The shingles of all documents (``id``, ``text``), in chunks of about a million.
+    """The shingles of all documents (``id``, ``text``), in chunks of bounded size.
 
     One row of a chunk lists its documents (``ids``, ``sets``, ``sizes``, and in ``firsts`` the
     place of the smallest id of every different set). The others hold the shingles that fall

@@ -256,7 +256,7 @@ def find_repeats(docs: DataFrame, least: int, text: Column) -> tuple[DataFrame,
                     at, first, last = m["at"], m["first"], m["last"]
                     entries.append((m["key"] % buckets, raw[at:last + least], raw[first:at], number.as_py(), at, first, last))
                     size += last + least - first
-            if size > 1 << 26:
+            if size > 1 << 25:
                 yield from runs()
                 entries.clear()
                 size = 0
