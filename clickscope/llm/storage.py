@@ -29,4 +29,7 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     send_small_batches(spark)
     path = new_work_dir(spark, name)
     df.write.option("compression", "zstd").parquet(path)
+    # Spark deletes what was exchanged for the table once its driver has collected the plan as garbage,
+    # which on a quiet driver can take half an hour.
+    spark.sparkContext._jvm.System.gc()
     return spark.read.schema(df.schema).parquet(path)
