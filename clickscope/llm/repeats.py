@@ -265,7 +265,8 @@ def find_repeats(docs: DataFrame, least: int, text: Column) -> tuple[DataFrame,
     one_text = keyed.select("digest", text.alias("text")).join(wanted, "digest").dropDuplicates(["digest"])
     found = (one_text.select("id", "text", "anchors").mapInArrow(sorted_runs, RUN)
              .groupBy("bucket").applyInPandas(lambda runs: repeated_spans(runs, least), "id long, begin int, end int"))
-    spans = found.groupBy("id").agg(F.collect_list(F.struct("begin", "end")).alias("spans"))
+    # Written before the texts are exchanged once more, so that the suffixes need no room by then.
+    spans = stored(found.groupBy("id").agg(F.collect_list(F.struct("begin", "end")).alias("spans")), "repeated-spans")
     return keyed, (texts.select("id", "digest", "copies").join(spans, "id", "left")
                    .where("copies > 1 or spans is not null").select("digest", "copies", "spans"))
 
