@@ -19,17 +19,18 @@ def send_small_batches(spark: SparkSession) -> None:
     spark.conf.set(key, min(BATCH_BYTES, int(spark.conf.get(key, str(BATCH_BYTES)))))
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
+def stored(df: DataFrame, name: str, free: bool = False) -> DataFrame:
     """Write ``df`` under the shared checkpoint folder and return a reader of that table.
 
     This cuts the lineage: what follows reads the files again when an executor
     is lost, and sees the same rows each time even if ``df`` is not deterministic.
+    With ``free``, Spark deletes what was exchanged for the table right away.
     """
     spark = df.sparkSession
     send_small_batches(spark)
     path = new_work_dir(spark, name)
     df.write.option("compression", "zstd").parquet(path)
-    # Spark deletes what was exchanged for the table once its driver has collected the plan as garbage,
-    # which on a quiet driver can take half an hour.
-    spark.sparkContext._jvm.System.gc()
+    if free:
+        # It does so once its driver has collected the plan as garbage. On a quiet driver that can take half an hour.
+        spark.sparkContext._jvm.System.gc()
     return spark.read.schema(df.schema).parquet(path)
