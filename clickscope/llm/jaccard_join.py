@@ -24,6 +24,8 @@ from hashlib import blake2b
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -63,25 +65,30 @@ def unpacked(raw: bytes) -> np.ndarray:
     return np.frombuffer(raw, np.uint8).reshape(4, -1).T.copy().view(np.uint32).ravel().cumsum(dtype=np.uint32)
 
 
-def shingle_chunks(docs: DataFrame, words: int) -> DataFrame:
-    """The shingles of all documents (``id``, ``text``), in chunks of bounded size.
+def counted_chunks(docs: DataFrame, words: int) -> DataFrame:
+    """Chunks of documents (``id``, ``text``) of bounded size, and which shingles their sets have alone.
 
-    One row of a chunk lists its documents (``ids``, ``sets``, ``sizes``, and in ``firsts`` the
-    place of the smallest id of every different set). The others hold the shingles that fall
-    into one ``bucket``, each once: the upper half of its hash, and which of the sets has it,
-    or ``SEVERAL``. So a shingle of very many documents takes one entry a chunk.
+    One row of a chunk lists its documents (``ids``, ``sets``, ``sizes``, in ``firsts`` the place of
+    the smallest id of every different set, and the number of ``parts`` its shingles fall into).
+    The others, one for each part, name in ``alone`` the set of every shingle that no other has.
+
+    Shingles are only exchanged, never written: each once a chunk, as the upper half of its hash
+    and the set that has it, or ``SEVERAL``. So one of very many documents takes one entry a chunk.
     """
     letters = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = letters // (8 * COUNTED_TOGETHER) + 1
 
-    def rows(ids: list[int], sets: list[np.ndarray]) -> Iterator[dict]:
+    def rows(number: int, ids: list[int], sets: list[np.ndarray]) -> Iterator[dict]:
         order = sorted(range(len(ids)), key=ids.__getitem__)
         ids, sets = [ids[i] for i in order], [sets[i] for i in order]
         names = [set_id(s) for s in sets]
         firsts = list({name: i for i, name in reversed(list(enumerate(names))) if len(sets[i])}.values())
-        chunk = int.from_bytes(blake2b(np.array(ids, np.int64).tobytes(), digest_size=8).digest(), "big", signed=True)
-        yield {"chunk": chunk, "ids": ids, "sets": names, "sizes": [len(s) for s in sets], "firsts": firsts}
+        place = np.array([TaskContext.get().partitionId(), number, *ids], np.int64)
+        chunk = int.from_bytes(blake2b(place.tobytes(), digest_size=8).digest(), "big", signed=True)
+        listed = {"chunk": chunk, "bucket": chunk % buckets, "ids": ids, "sets": names, "sizes": [len(s) for s in sets],
+                  "firsts": firsts, "parts": 0}
         if not firsts:
+            yield listed
             return
         shingles = np.concatenate([sets[i] for i in firsts])
         owners = np.repeat(np.arange(len(firsts), dtype=np.uint16), [len(sets[i]) for i in firsts])
@@ -90,31 +97,45 @@ def shingle_chunks(docs: DataFrame, words: int) -> DataFrame:
         bucket = shingles % np.uint64(buckets)
         order = np.argsort(bucket, kind="stable")
         held, begins = np.unique(bucket[order], return_index=True)
-        for number, part in zip(held.tolist(), np.split(order, begins[1:])):
-            yield {"chunk": chunk, "bucket": number, "owners": owners[part].tobytes(),
+        yield {**listed, "parts": len(held)}
+        for which, part in zip(held.tolist(), np.split(order, begins[1:])):
+            yield {"chunk": chunk, "bucket": which, "owners": owners[part].tobytes(),
                    "shingles": packed((shingles[part] >> np.uint64(32)).astype(np.uint32))}
 
     @released_after
     def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         release()
-        ids, sets, held = [], [], 0
+        ids, sets, held, number = [], [], 0, 0
         for batch in batches:
             for doc, text in zip(*batch.columns):
                 ids.append(doc.as_py())
                 sets.append(shingle_set(text.as_py(), words))
                 held += len(sets[-1])
                 if held >= CHUNK_SHINGLES or len(ids) == SEVERAL:
-                    yield pa.RecordBatch.from_pylist(list(rows(ids, sets)), schema)
-                    ids, sets, held = [], [], 0
+                    yield pa.RecordBatch.from_pylist(list(rows(number, ids, sets)), schema)
+                    ids, sets, held, number = [], [], 0, number + 1
         if ids:
-            yield pa.RecordBatch.from_pylist(list(rows(ids, sets)), schema)
+            yield pa.RecordBatch.from_pylist(list(rows(number, ids, sets)), schema)
+
+    def alone(table: pa.Table) -> pa.Table:
+        listed, shown = table.filter(pc.is_null(table["shingles"])), table.filter(pc.is_valid(table["shingles"]))
+        owners = [np.frombuffer(o, np.uint16) for o in shown["owners"].to_pylist()]
+        _, first, count = np.unique(np.concatenate([np.zeros(0, np.uint32), *map(unpacked, shown["shingles"].to_pylist())]),
+                                    return_index=True, return_counts=True)
+        single = np.zeros(sum(map(len, owners)), bool)
+        single[first[count == 1]] = True
+        parts = np.split(single, np.cumsum([len(o) for o in owners])[:-1])
+        found = pa.table({"chunk": shown["chunk"], "alone": pa.array(
+            [np.sort(o[s & (o != SEVERAL)]).tobytes() for o, s in zip(owners, parts)], pa.binary())})
+        return pa.concat_tables([listed.select(["chunk", *members]), found], promote_options="default")
 
-    schema = pa.schema({"chunk": pa.int64(), "bucket": pa.int64(), "shingles": pa.binary(), "owners": pa.binary(),
-                        "ids": pa.list_(pa.int64()), "sets": pa.list_(pa.binary()), "sizes": pa.list_(pa.int64()),
-                        "firsts": pa.list_(pa.int32())})
-    return stored(docs.select("id", "text").mapInArrow(
-        chunks, "chunk long, bucket long, shingles binary, owners binary, ids array<long>, sets array<binary>, "
-                "sizes array<long>, firsts array<int>"), "shingle-chunks")
+    members = {"ids": pa.list_(pa.int64()), "sets": pa.list_(pa.binary()), "sizes": pa.list_(pa.int64()),
+               "firsts": pa.list_(pa.int32()), "parts": pa.int32()}
+    schema = pa.schema({"chunk": pa.int64(), "bucket": pa.int64(), "shingles": pa.binary(), "owners": pa.binary(), **members})
+    listing = "ids array<long>, sets array<binary>, sizes array<long>, firsts array<int>, parts int"
+    return stored(docs.select("id", "text")
+                  .mapInArrow(chunks, f"chunk long, bucket long, shingles binary, owners binary, {listing}")
+                  .groupBy("bucket").applyInArrow(alone, f"chunk long, {listing}, alone binary"), "counted-chunks", free=True)
 
 
 def sharing_documents(chunks: DataFrame, percent: int) -> DataFrame:
@@ -123,30 +144,20 @@ def sharing_documents(chunks: DataFrame, percent: int) -> DataFrame:
     Most texts share far too few and need no comparison. Of equal sets, the smallest id stays.
     """
 
-    def alone(table: pa.Table) -> pa.Table:
-        owners = [np.frombuffer(o, np.uint16) for o in table["owners"].to_pylist()]
-        _, first, count = np.unique(np.concatenate([unpacked(s) for s in table["shingles"].to_pylist()]),
-                                    return_index=True, return_counts=True)
-        single = np.zeros(sum(map(len, owners)), bool)
-        single[first[count == 1]] = True
-        parts = np.split(single, np.cumsum([len(o) for o in owners])[:-1])
-        return pa.table({"chunk": table["chunk"], "alone": pa.array(
-            [np.sort(o[s & (o != SEVERAL)]).tobytes() for o, s in zip(owners, parts)], pa.binary())})
-
     @released_after
     def sharing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
+                if len(row["alone"]) != row["parts"]:
+                    raise RuntimeError("the documents came in another order when a lost task ran again; write them first")
                 single = np.bincount(np.frombuffer(b"".join(row["alone"]), np.uint16), minlength=len(row["firsts"]))
                 yield pa.RecordBatch.from_arrays([pa.array(
                     [row["ids"][i] for i, n in zip(row["firsts"], single.tolist())
                      if row["sizes"][i] - n >= least_shared(row["sizes"][i], percent)], pa.int64())], names=["id"])
 
-    single = (chunks.where("bucket is not null").select("bucket", "chunk", "shingles", "owners")
-              .groupBy("bucket").applyInArrow(alone, "chunk long, alone binary")
-              .groupBy("chunk").agg(F.collect_list("alone").alias("alone")))
-    return (chunks.where("bucket is null").select("chunk", "ids", "sizes", "firsts").join(single, "chunk")
-            .drop("chunk").mapInArrow(sharing, "id long").distinct())
+    single = chunks.where("alone is not null").groupBy("chunk").agg(F.collect_list("alone").alias("alone"))
+    return (chunks.where("parts > 0").select("chunk", "ids", "sizes", "firsts", "parts").join(single, "chunk", "left")
+            .withColumn("alone", F.coalesce("alone", F.array())).drop("chunk").mapInArrow(sharing, "id long").distinct())
 
 
 def regions_of(sets: DataFrame, percent: int) -> DataFrame:
@@ -278,15 +289,17 @@ def joined_pivots(reach: pd.Series) -> pd.DataFrame:
 def linked_groups(sets: DataFrame, percent: int) -> DataFrame:
     """(set, label) with one label for all sets of a region that are linked, directly or through others."""
     sizes = sets.groupBy("region").agg(F.ceil(F.count("*") / COMPARED_TOGETHER).alias("parts"))
-    pivots = (sets.withColumn("place", F.row_number().over(Window.partitionBy("region").orderBy("set")) - 1)
-              .where(F.col("place") < PIVOTS))
+    # Every task passes on at most as many set ids of a region as there are pivots; shingles follow later.
+    chosen = stored(sets.select("region", "set", F.row_number().over(Window.partitionBy("region").orderBy("set")).alias("rank"))
+                    .where(F.col("rank") <= PIVOTS).select("region", "set", (F.col("rank") - 1).alias("place")), "pivots")
+    pivots = sets.join(chosen, ["region", "set"])
     near = stored(compare(
         pivots.join(sizes, "region").withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))),
         sets.join(sizes, "region").withColumn("part", F.pmod(F.xxhash64("set"), "parts")), percent), "pivot-distances")
 
     has = lambda i: F.col("links").bitwiseAND(F.shiftleft(F.lit(1).cast("long"), i)) != 0
     met = near.groupBy("region").agg(F.array(*[F.bit_or(F.when(has(i), F.col("links")).otherwise(0)) for i in range(PIVOTS)]).alias("reach"))
-    names = pivots.groupBy("region").agg(F.sort_array(F.collect_list(F.struct("place", "set"))).alias("names"))
+    names = chosen.groupBy("region").agg(F.sort_array(F.collect_list(F.struct("place", "set"))).alias("names"))
     groups = met.withColumn("found", F.pandas_udf(joined_pivots, "pivot array<int>, main long")("reach")).join(names, "region").select("region", "names", "found.*")
     labelled = stored(near.join(groups, "region").select(
         "region", "set", "away",
@@ -296,7 +309,7 @@ def linked_groups(sets: DataFrame, percent: int) -> DataFrame:
         F.array_position("away", F.array_min("away")).alias("cell")), "pivot-groups")
 
     # A region of more sets than pivots may hold links between sets that are no pivots.
-    seen = pivots.select("region", "set")
+    seen = chosen.select("region", "set")
     outside = labelled.where("outside").where(F.size("away") == PIVOTS).join(seen, ["region", "set"], "left_anti")
     cells = labelled.groupBy("region", "cell").agg(F.max(F.array_min("away")).alias("radius"))
     reached = (outside.select("region", "set", F.posexplode("away").alias("cell", "distance"))
@@ -326,8 +339,8 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80, *,
     text; a row without an id takes no part. Further columns are left out.
     """
     texts = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    chunks = shingle_chunks(texts, words)
-    members = (chunks.where("bucket is null").select(F.explode(F.arrays_zip("ids", "sets", "sizes")).alias("m"))
+    chunks = counted_chunks(texts, words)
+    members = (chunks.where("parts is not null").select(F.explode(F.arrays_zip("ids", "sets", "sizes")).alias("m"))
                .select(F.col("m.ids").alias("id"), F.col("m.sets").alias("set"), F.col("m.sizes").alias("size")))
 
     @F.pandas_udf("binary")
@@ -335,10 +348,11 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80, *,
         return text.map(lambda t: shingle_set(t, words).tobytes())
 
     # A node is a short form of a set's id. Sets that have the same one are compared in the same region.
-    chosen = (members.groupBy("set").agg(F.min("id").alias("id")).join(sharing_documents(chunks, percent), "id")
-              .withColumn("node", F.conv(F.hex(F.substring("set", 1, 8)), 16, -10).cast("long")))
+    # Written first, so that Spark knows how few they are before it decides whether to exchange all texts for them.
+    chosen = stored(members.groupBy("set").agg(F.min("id").alias("id")).join(sharing_documents(chunks, percent), "id")
+                    .withColumn("node", F.conv(F.hex(F.substring("set", 1, 8)), 16, -10).cast("long")), "sharing-documents")
     sharing = stored(texts.join(chosen, "id").select("set", "node", shingles("text").alias("shingles"))
-                     .dropDuplicates(["set"]), "sharing-sets")
+                     .dropDuplicates(["set"]), "sharing-sets", free=True)
     sets = stored(sharing.join(regions_of(sharing, percent), "node").select("region", "set", "shingles"), "region-sets")
     labels = linked_groups(sets, percent)
     named = members.join(labels, "set", "left").select(

@@ -42,9 +42,11 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
     """
     numbered = stored(docs.withColumn("row", F.monotonically_increasing_id()), "numbered-documents")
     groups = near_duplicate_groups(numbered, id_col="row")
-    first = (groups.join(numbered.select("row", "doc_id"), "row").groupBy("component_id")
-             .agg(F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")).alias("first")))
-    return numbered.join(first.select("first.row"), "row", "left_semi").select(*docs.columns)
+    named = groups.join(numbered.select("row", "doc_id"), "row")
+    first = named.groupBy("component_id").agg(
+        F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row"))["row"].alias("row"))
+    others = stored(groups.select("row").join(first, "row", "left_anti"), "near-duplicates", free=True)
+    return numbered.join(others, "row", "left_anti").select(*docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -134,6 +134,27 @@ def test_jaccard_groups_of_five_words_and_of_empty_tables(docs):
     assert near_duplicate_groups(docs.limit(0)).count() == 0
 
 
+def test_chains_of_many_sets_agree_with_comparing_all_pairs(spark):
+    rng = random.Random(8)
+    words = prose(rng, 2500).split()
+    starts = [0]
+    while starts[-1] < 2300:
+        starts.append(starts[-1] + rng.choice([1, 2, 3, 4, 7, 9]))
+    texts = [" ".join(words[s:s + 120]) for s in starts] + [None, ""]
+    sets = [{tuple(t.split()[i:i + 3]) for i in range(118)} if t else set() for t in texts]
+    group = list(range(len(texts)))
+    for i, a in enumerate(sets):
+        for j in range(i):
+            if a and 100 * len(a & sets[j]) >= 90 * len(a | sets[j]):
+                old, new = max(group[i], group[j]), min(group[i], group[j])
+                group = [new if g == old else g for g in group]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").repartition(3).checkpoint()
+    twice = table.unionAll(table)   # the same rows again, in the same order
+    out = near_duplicate_groups(twice, words=3, percent=90).collect()
+    assert len(texts) > 400 and 20 < len(set(group)) < 200
+    assert sorted((r["doc_id"], r["component_id"]) for r in out) == sorted([*enumerate(group)] * 2)
+
+
 def test_packing_fills_sequences_without_gaps(docs):
     from tokenizers import Tokenizer
 
