@@ -267,8 +267,9 @@ def find_repeats(docs: DataFrame, least: int, text: Column) -> tuple[DataFrame,
              .groupBy("bucket").applyInPandas(lambda runs: repeated_spans(runs, least), "id long, begin int, end int"))
     # Written before the texts are exchanged once more, so that the suffixes need no room by then.
     spans = stored(found.groupBy("id").agg(F.collect_list(F.struct("begin", "end")).alias("spans")), "repeated-spans", free=True)
-    return keyed, (texts.select("id", "digest", "copies").join(spans, "id", "left")
-                   .where("copies > 1 or spans is not null").select("digest", "copies", "spans"))
+    # Written as well: Spark then knows its size, and need not exchange whole rows for a few repeats.
+    return keyed, stored(texts.select("id", "digest", "copies").join(spans, "id", "left")
+                         .where("copies > 1 or spans is not null").select("digest", "copies", "spans"), "repeats", free=True)
 
 
 def remove_repeats(docs: DataFrame, least: int = 400, *, text_col: str = "text") -> DataFrame:
