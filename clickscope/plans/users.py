@@ -65,7 +65,8 @@ def user_age_average(spark: SparkSession, base_dir: str) -> DataFrame:
         WITH parts AS (
           SELECT sum(age) AS s, count(age) AS c FROM user_records GROUP BY spark_partition_id()
         )
-        SELECT (SELECT CAST(coalesce(sum(c), 0) AS BIGINT) FROM parts) AS n, (SELECT int_mean(s, c) FROM parts) AS avg_age
+        SELECT n, avg_age FROM (SELECT CAST(coalesce(sum(c), 0) AS BIGINT) AS n FROM parts)
+        LEFT JOIN (SELECT int_mean(s, c) AS avg_age FROM parts) ON true
     """)
 
 

@@ -42,3 +42,11 @@ def test_event_time_out_of_range_is_quarantined(spark):
 def test_mean_age_of_no_records(spark, scratch):
     write_tables(spark, scratch, {"user_json_lines": ([], "file_path string, line_no long, value string")})
     assert [tuple(r) for r in user_age_average(spark, scratch).collect()] == [(0, None)]
+
+
+def test_mean_age_can_be_written(spark, scratch):
+    lines = [("a", i, f'{{"username": "u{i}", "age": {age}}}') for i, age in enumerate([40, 31, -20, "null"])]
+    write_tables(spark, scratch, {"user_json_lines": (lines, "file_path string, line_no long, value string")})
+    out = os.path.join(scratch, "mean")
+    user_age_average(spark, scratch).write.parquet(out)
+    assert [tuple(r) for r in spark.read.parquet(out).collect()] == [(3, 17)]
