@@ -11,11 +11,19 @@ from clickscope.plans.words import count_words
 from clickscope.streaming.runner import drain, latest_by_key, read_versions, run_foreach_batch, write_batch_partition
 
 
+#: Bytes of new files that one micro-batch takes, or a single longer file.
+BATCH_BYTES = 256 << 20
+
+
 def run_word_stream(spark: SparkSession, folder: str, out: str, checkpoint: str,
-                    max_files_per_trigger: int = 1) -> None:
+                    max_files_per_trigger: int | None = None) -> None:
     """Count words of new files as they appear; each file is picked up once
-    (the file source records it in the checkpoint)."""
-    lines = spark.readStream.option("maxFilesPerTrigger", max_files_per_trigger).text(folder, lineSep="\n")
+    (the file source records it in the checkpoint).
+
+    Every micro-batch visits all partitions of the counts, and each reports to Spark's
+    driver. Batches are therefore bounded by bytes, unless a number of files is given."""
+    limit = ("maxBytesPerTrigger", BATCH_BYTES) if max_files_per_trigger is None else ("maxFilesPerTrigger", max_files_per_trigger)
+    lines = spark.readStream.option(*limit).text(folder, lineSep="\n")
     counts = count_words(lines)
 
     def step(batch: DataFrame, batch_id: int) -> None:

@@ -199,6 +199,17 @@ def test_word_stream_picks_each_file_once(spark, scratch):
     assert again == {"a": 3, "b": 1, "b\tc": 1, "c": 1}
 
 
+def test_word_stream_takes_small_files_together(spark, scratch):
+    watched, work = os.path.join(scratch, "watched"), os.path.join(scratch, "work")
+    os.makedirs(watched)
+    for i in range(5):
+        with open(os.path.join(watched, f"f{i}.txt"), "w", encoding="utf-8") as fh:
+            fh.write(f"all w{i}\n")
+    got = {r.word: r["count"] for r in stream_word_count(spark, watched, work).collect()}
+    assert got == {"all": 5, **{f"w{i}": 1 for i in range(5)}}
+    assert len([f for f in os.listdir(os.path.join(work, "out")) if f.startswith("batch_id=")]) == 1
+
+
 def test_interval_job_stops_and_drains(spark, scratch):
     from clickscope.sources.lines import ad_clicks
     from clickscope.streaming.runner import read_click_stream, run_foreach_batch, stop_gracefully, write_batch_partition
