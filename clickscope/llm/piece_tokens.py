@@ -6,8 +6,8 @@ from the left. The first pair is joined, which puts the pairs with its new neigh
 on the agenda, until none is left. No piece has a space behind another character, so
 the stretches that begin with spaces are encoded separately and remembered.
 
-Every Arrow batch is also encoded by the sentencepiece library, and each row says
-whether both agree.
+The sentencepiece library checks this: it encodes every new stretch once, and shows
+for each whole text that it sees the same characters. Each row says whether both agree.
 """
 
 from __future__ import annotations
@@ -16,6 +16,8 @@ import os
 import re
 from collections.abc import Iterator
 from heapq import heapify, heappop, heappush
+from itertools import islice
+from struct import pack
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +29,8 @@ from clickscope.sources.tables import read_table
 
 SPACE = "▁"
 REMEMBERED_STRETCHES = 800_000
+#: Characters of a stretch whose agenda is a plain list, and the cost of a pair that is no piece.
+SHORT, NEVER = 32, float("inf")
 #: Texts that one call to the library encodes, unless they are longer than this many characters together.
 TEXTS_TOGETHER, CHARS_TOGETHER = 256, 1 << 20
 
@@ -53,6 +57,22 @@ class PieceTokenizer:
         self.stretches = re.compile(f"{SPACE}*[^{SPACE}{feed}]+|{SPACE}+" + ("|\n" if feed else "")).findall
         self.begin, self.end = (np.array([i], "<u4").tobytes() for i in (library.bos_id(), library.eos_id()))
         self.memo: dict[str, bytes] = {}
+        #: Whether stretches can be checked one by one: as long as the library confirms them.
+        self.by_stretch = bool(feed)
+
+    def _join_short(self, stretch: str) -> list[str]:
+        """The same pieces. For few characters, a plain list is the faster agenda."""
+        symbols, cost = list(stretch), self.costs.get
+        agenda = [cost(pair, NEVER) for pair in map(str.__add__, symbols, symbols[1:])]
+        while agenda and (best := min(agenda)) != NEVER:
+            left = agenda.index(best)
+            piece = symbols[left] = symbols[left] + symbols.pop(left + 1)
+            del agenda[left]
+            if left < len(agenda):
+                agenda[left] = cost(piece + symbols[left + 1], NEVER)
+            if left:
+                agenda[left - 1] = cost(symbols[left - 1] + piece, NEVER)
+        return symbols
 
     def _join(self, stretch: str) -> list[str]:
         """The pieces that the agenda leaves of a stretch."""
@@ -83,13 +103,13 @@ class PieceTokenizer:
 
     def _encode_stretch(self, stretch: str) -> bytes:
         ids: list[int] = []
-        for piece in self._join(stretch):
+        for piece in self._join_short(stretch) if len(stretch) <= SHORT else self._join(stretch):
             known = self.ids.get(piece)
             if known is None:
                 ids += [self.bytes[b] for b in piece.encode("utf-8", "surrogatepass")]
             else:
                 ids.append(known)
-        return np.array(ids, "<u4").tobytes()
+        return pack(f"<{len(ids)}I", *ids)
 
     def encode(self, text: str) -> bytes:
         """The ids of a whole text. An empty one has only the begin and end ids."""
@@ -97,23 +117,37 @@ class PieceTokenizer:
         try:
             parts = list(map(self.memo.__getitem__, stretches))
         except KeyError:
-            if len(self.memo) > REMEMBERED_STRETCHES:
-                self.memo.clear()
             for stretch in set(stretches).difference(self.memo):
                 self.memo[stretch] = self._encode_stretch(stretch)
             parts = list(map(self.memo.__getitem__, stretches))
         return b"".join([self.begin, *parts, self.end])
 
+    def _confirmed(self, stretches: list[str]) -> bool:
+        """Whether the library encodes these stretches the same way, each between two line feeds."""
+        text = "\n".join(["", *stretches, ""]).replace(SPACE, " ")
+        feed = self._encode_stretch("\n")
+        ids = feed.join([self._encode_stretch(SPACE), *map(self.memo.__getitem__, stretches), b""])
+        return np.array(self.library.encode(text), "<u4").tobytes() == ids
+
     def encode_checked(self, texts: list[str]) -> tuple[list[bytes], list[bool], list[str]]:
         """Ids of each text, whether the library gives the same, and the text decoded from them.
 
-        Where the two differ, the ids are the library's.
+        Where the two differ, the ids are the library's. No piece reaches beyond a stretch, so
+        a text whose stretches are confirmed needs no second encoding as a whole.
         """
-        expected = [np.array(ids, "<u4").tobytes()
-                    for ids in self.library.encode(texts, add_bos=True, add_eos=True, num_threads=1)]
-        agreed = [self.encode(text) == ids for text, ids in zip(texts, expected)]
-        decoded = self.library.decode([np.frombuffer(ids, "<u4").tolist() for ids in expected], num_threads=1)
-        return expected, agreed, decoded
+        if len(self.memo) > REMEMBERED_STRETCHES:
+            self.memo.clear()
+        known = len(self.memo)
+        encoded = [self.encode(text) for text in texts]
+        fresh = list(islice(self.memo, known, None))
+        self.by_stretch = self.by_stretch and (not fresh or self._confirmed(fresh))
+        seen = self.library.normalize(texts) if self.by_stretch else texts
+        agreed = [self.by_stretch and shown == (SPACE + text.replace(" ", SPACE) if text else "")
+                  for text, shown in zip(texts, seen)]
+        for at in [i for i, same in enumerate(agreed) if not same]:
+            ids = np.array(self.library.encode(texts[at], add_bos=True, add_eos=True), "<u4").tobytes()
+            agreed[at], encoded[at] = encoded[at] == ids, ids
+        return encoded, agreed, self.library.decode([np.frombuffer(ids, "<u4").tolist() for ids in encoded], num_threads=1)
 
 
 def portions(texts: list[str]) -> Iterator[list[str]]:

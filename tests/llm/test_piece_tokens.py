@@ -24,6 +24,23 @@ def test_agenda_gives_the_ids_of_the_library(tokenizer):
     assert [tokenizer.encode(t) for t in texts] == [np.array(ids, "<u4").tobytes() for ids in expected]
 
 
+def test_short_and_long_agendas_agree(tokenizer):
+    rng = random.Random(2)
+    stretches = ["".join(rng.choices("▁theinraos,é漢", k=rng.randint(1, 40))) for _ in range(3000)]
+    assert [tokenizer._join_short(s) for s in stretches] == [tokenizer._join(s) for s in stretches]
+
+
+def test_the_library_has_the_last_word(tokenizer):
+    """New stretches are checked once; from the first one that differs, every text is encoded by the library."""
+    texts = ["the harbor\n", "", "a  b", "the harbor"]
+    expected = [np.array(ids, "<u4").tobytes() for ids in tokenizer.library.encode(texts, add_bos=True, add_eos=True)]
+    fresh = PieceTokenizer(MODEL)
+    assert fresh.encode_checked(texts) == (expected, [True] * 4, texts) and fresh.by_stretch
+    wrong = PieceTokenizer(MODEL)
+    wrong.costs = {}
+    assert wrong.encode_checked(texts) == (expected, [False, True, False, False], texts) and not wrong.by_stretch
+
+
 def test_every_document_comes_back(spark):
     rows = [(1, None, "x"), (2, "", "x"), (3, "two  words\n", "x"), (3, "two  words\n", "x"), (None, "é" * 70000, None)]
     docs = spark.createDataFrame(rows, "doc_id int, text string, ids string")
