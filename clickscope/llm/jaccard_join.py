@@ -31,8 +31,9 @@ from pyspark.sql import functions as F
 
 from clickscope.llm.kept import release, released_after
 from clickscope.llm.shingles import shingle_set
-from clickscope.llm.storage import stored
+from clickscope.llm.storage import stored, temporary_tables
 from clickscope.operators.components import connected_components
+from clickscope.operators.joins import split_by_keys
 from clickscope.sources.tables import read_table
 
 #: As many as fit the bits of a positive long.
@@ -135,7 +136,7 @@ def counted_chunks(docs: DataFrame, words: int) -> DataFrame:
     listing = "ids array<long>, sets array<binary>, sizes array<long>, firsts array<int>, parts int"
     return stored(docs.select("id", "text")
                   .mapInArrow(chunks, f"chunk long, bucket long, shingles binary, owners binary, {listing}")
-                  .groupBy("bucket").applyInArrow(alone, f"chunk long, {listing}, alone binary"), "counted-chunks", free=True)
+                  .groupBy("bucket").applyInArrow(alone, f"chunk long, {listing}, alone binary"), "counted-chunks")
 
 
 def sharing_documents(chunks: DataFrame, percent: int) -> DataFrame:
@@ -339,27 +340,30 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80, *,
     text; a row without an id takes no part. Further columns are left out.
     """
     texts = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    chunks = counted_chunks(texts, words)
-    members = (chunks.where("parts is not null").select(F.explode(F.arrays_zip("ids", "sets", "sizes")).alias("m"))
-               .select(F.col("m.ids").alias("id"), F.col("m.sets").alias("set"), F.col("m.sizes").alias("size")))
 
     @F.pandas_udf("binary")
     def shingles(text: pd.Series) -> pd.Series:
         return text.map(lambda t: shingle_set(t, words).tobytes())
 
-    # A node is a short form of a set's id. Sets that have the same one are compared in the same region.
-    # Written first, so that Spark knows how few they are before it decides whether to exchange all texts for them.
-    chosen = stored(members.groupBy("set").agg(F.min("id").alias("id")).join(sharing_documents(chunks, percent), "id")
-                    .withColumn("node", F.conv(F.hex(F.substring("set", 1, 8)), 16, -10).cast("long")), "sharing-documents")
-    sharing = stored(texts.join(chosen, "id").select("set", "node", shingles("text").alias("shingles"))
-                     .dropDuplicates(["set"]), "sharing-sets", free=True)
-    sets = stored(sharing.join(regions_of(sharing, percent), "node").select("region", "set", "shingles"), "region-sets")
-    labels = linked_groups(sets, percent)
-    named = members.join(labels, "set", "left").select(
-        "id", "size", F.when(F.col("size") > 0, F.coalesce("label", "set")).alias("label"))
-    smallest = named.where("label is not null").groupBy("label").agg(F.min("id").alias("component_id"))
-    return named.join(smallest, "label", "left").select(
-        F.col("id").alias(id_col), F.col("size").alias("n_shingles"), F.coalesce("component_id", "id").alias("component_id"))
+    with temporary_tables(docs.sparkSession) as result:
+        with temporary_tables(docs.sparkSession) as kept:
+            chunks = counted_chunks(texts, words)
+            members = kept(chunks.where("parts is not null").select(F.explode(F.arrays_zip("ids", "sets", "sizes")).alias("m"))
+                           .select(F.col("m.ids").alias("id"), F.col("m.sets").alias("set"), F.col("m.sizes").alias("size")), "members")
+            # A node is a short form of a set's id. Sets that have the same one are compared in the same region.
+            chosen = kept(members.groupBy("set").agg(F.min("id").alias("id")).join(sharing_documents(chunks, percent), "id")
+                          .withColumn("node", F.conv(F.hex(F.substring("set", 1, 8)), 16, -10).cast("long")), "sharing-documents")
+        with temporary_tables(docs.sparkSession) as kept:
+            sharing = stored(split_by_keys(texts, chosen, "id")[0].join(chosen, "id")
+                             .select("set", "node", shingles("text").alias("shingles")).dropDuplicates(["set"]), "sharing-sets")
+            sets = kept(sharing.join(regions_of(sharing, percent), "node").select("region", "set", "shingles"), "region-sets")
+        labels = linked_groups(sets, percent)
+        named = members.join(labels, "set", "left").select(
+            "id", "size", F.when(F.col("size") > 0, F.coalesce("label", "set")).alias("label"))
+        smallest = named.where("label is not null").groupBy("label").agg(F.min("id").alias("component_id"))
+        return result(named.join(smallest, "label", "left").select(
+            F.col("id").alias(id_col), F.col("size").alias("n_shingles"), F.coalesce("component_id", "id").alias("component_id")),
+            "near-duplicate-groups")
 
 
 def document_groups(spark: SparkSession, sf_dir: str) -> DataFrame:

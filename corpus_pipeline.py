@@ -45,7 +45,7 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
     named = groups.join(numbered.select("row", "doc_id"), "row")
     first = named.groupBy("component_id").agg(
         F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row"))["row"].alias("row"))
-    others = stored(groups.select("row").join(first, "row", "left_anti"), "near-duplicates", free=True)
+    others = stored(groups.select("row").join(first, "row", "left_anti"), "near-duplicates")
     return numbered.join(others, "row", "left_anti").select(*docs.columns)
 
 

@@ -135,3 +135,13 @@ def test_hot_category_forms_agree(spark, data_root):
     aligned = J.align_counts(parts, "category_id").select("category_id", "clicks", "carts", "buys")
     assert sorted(aligned.collect()) == one
     assert sorted(category_action_counts(recs.repartition(7)).collect()) == one
+
+
+def test_split_by_keys_sends_every_partner_to_the_first_part(spark):
+    rows = spark.range(20000).selectExpr("id", "if(id % 7 = 0, null, cast(id as string)) as name")
+    keys = spark.createDataFrame([(str(i),) for i in range(0, 20000, 50)] + [(None,)], "name string")
+    some, rest = J.split_by_keys(rows, keys, "name")
+    assert some.columns == rows.columns and some.unionAll(rest).distinct().count() == 20000
+    assert rest.join(keys, "name").count() == 0 and some.join(keys, "name").count() == rows.join(keys, "name").count()
+    assert some.where("name is not null").count() < 3000
+    assert J.split_by_keys(rows, keys.limit(0), "name")[1].count() == 20000
