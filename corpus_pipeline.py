@@ -17,7 +17,8 @@ from clickscope.llm.jaccard_join import near_duplicate_groups
 from clickscope.llm.language import fit_languages, predicted_language
 from clickscope.llm.packing import pack_documents
 from clickscope.llm.repeats import remove_repeats, valid_text
-from clickscope.llm.storage import stored
+from clickscope.llm.storage import stored, temporary_tables
+from clickscope.operators.joins import split_by_keys
 from clickscope.sources.tables import read_table
 
 #: Bytes of a repeated passage. 51 words of prose are longer, unless they repeat a few short words.
@@ -46,7 +47,8 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
     first = named.groupBy("component_id").agg(
         F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row"))["row"].alias("row"))
     others = stored(groups.select("row").join(first, "row", "left_anti"), "near-duplicates")
-    return numbered.join(others, "row", "left_anti").select(*docs.columns)
+    some, alone = split_by_keys(numbered, others, "row")
+    return some.join(others, "row", "left_anti").unionByName(alone).select(*docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -82,6 +84,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All stages over the documents of a folder; every result is written and read again."""
     def apply(docs: DataFrame, stage: tuple) -> DataFrame:
         name, function = stage
-        return stored(function(spark, docs, sf_dir), name.replace(" ", "-"))
+        with temporary_tables(spark) as result:
+            return result(function(spark, docs, sf_dir), name.replace(" ", "-"))
 
     return reduce(apply, STAGES, read_table(spark, sf_dir, "documents"))

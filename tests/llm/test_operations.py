@@ -134,7 +134,7 @@ def test_jaccard_groups_of_five_words_and_of_empty_tables(docs):
     assert near_duplicate_groups(docs.limit(0)).count() == 0
 
 
-@pytest.mark.parametrize("find", [near_duplicate_groups])
+@pytest.mark.parametrize("find", [near_duplicate_groups, remove_repeats])
 def test_only_the_tables_of_the_result_stay_on_disk(spark, docs, find):
     root = spark.conf.get("spark.checkpoint.dir")
     written = lambda: {f for f in os.listdir(root) if os.path.exists(os.path.join(root, f, "_SUCCESS"))}
