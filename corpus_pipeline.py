@@ -16,7 +16,7 @@ from clickscope.llm.decontaminate import benchmark_leaks
 from clickscope.llm.jaccard_join import near_duplicate_groups
 from clickscope.llm.language import fit_languages, predicted_language
 from clickscope.llm.packing import pack_documents
-from clickscope.llm.repeats import remove_repeats, valid_text
+from clickscope.llm.repeats import remove_repeats
 from clickscope.llm.storage import stored, temporary_tables
 from clickscope.operators.joins import split_by_keys
 from clickscope.sources.tables import read_table
@@ -53,9 +53,9 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages of more than 50 words that occur more than once; drop documents of which nothing is left."""
-    cut = remove_repeats(docs, PASSAGE_BYTES)
-    left = cut.where("size(removed) = 0 or octet_length(kept) > 0")
-    text = F.when(F.size("removed") > 0, valid_text(F.col("kept"))).otherwise(F.col("text"))
+    cut = remove_repeats(docs, PASSAGE_BYTES, as_text=True)
+    left = cut.where("size(removed) = 0 or get(removed, 0).end - get(removed, 0).begin < octet_length(text)")
+    text = F.when(F.size("removed") > 0, F.col("kept")).otherwise(F.col("text"))
     return left.withColumn("text", text).withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 

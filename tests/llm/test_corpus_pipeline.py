@@ -18,6 +18,13 @@ def test_shared_passages_of_51_words_are_cut(spark):
     assert left == dict(enumerate(own))
 
 
+def test_passages_are_cut_in_one_python_worker_a_task(spark, capsys):
+    passage = prose(random.Random(8), 60)
+    docs = spark.createDataFrame([(1, passage + " a", "en", 0), (2, passage + " b", "en", 0)], DOCS)
+    corpus_pipeline.cut_repeated_passages(spark, docs, "").explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+
+
 def kept(stage, spark, rows, folder=""):
     docs = spark.createDataFrame([(i, text, None, 0) for i, text in rows], DOCS)
     return sorted(((r["doc_id"], r["text"]) for r in stage(spark, docs, folder).collect()), key=str)
