@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import unicodedata
+from itertools import chain
 
 import numpy as np
 import regex
@@ -18,8 +19,9 @@ class WordTokenizer:
     library gives for the file at ``path`` without special tokens added.
 
     The vocabulary drops white space and never joins what it parts, so what stands
-    between two white spaces is encoded once and remembered. What is new in a text
-    goes to the library in one call.
+    between two white spaces is encoded once and remembered, and so are the parts it
+    is split into, since many words differ only in the punctuation around them. What is
+    new in a batch of texts goes to the library in few calls.
     """
 
     def __init__(self, path: str):
@@ -45,34 +47,30 @@ class WordTokenizer:
             return self.library.normalizer.normalize_str(text)
         return unicodedata.normalize("NFC", text).lower()
 
-    def _learn(self, words: list[str]) -> None:
-        """Encode words in one text and cut its ids after each token that ends a word."""
-        for begin in range(0, len(words), 2000):
-            part = words[begin:begin + 2000]
-            sizes = [len(self.words(word)) for word in part]
-            ids = np.array(self.library.encode(" ".join(part), add_special_tokens=False).ids, "<u4")
+    def _learn(self, words: set[str]) -> None:
+        """Encode the parts of words that are new, all in one text whose ids are cut after each token
+        that ends a part, and put the words together from them."""
+        parts = {word: self.words(word) for word in words}
+        new = list(set(chain.from_iterable(parts.values())).difference(self.memo))
+        for begin in range(0, len(new), 2000):
+            some = new[begin:begin + 2000]
+            ids = np.array(self.library.encode(" ".join(some), add_special_tokens=False).ids, "<u4")
             ends = np.flatnonzero(self.ends_word[ids]) + 1
-            if len(ends) != sum(sizes):
+            if len(ends) != len(some):
                 raise ValueError("the vocabulary does not mark the end of every word")
             raw, at = ids.tobytes(), 0
-            for word, end in zip(part, (4 * np.append(0, ends)[np.cumsum(sizes)]).tolist()):
-                self.memo[word] = raw[at:end]
+            for part, end in zip(some, (4 * ends).tolist()):
+                self.memo[part] = raw[at:end]
                 at = end
+        for word, its in parts.items():
+            if word not in self.memo:
+                self.memo[word] = b"".join([self.memo[part] for part in its])
 
     def encode_batch(self, texts: list[str]) -> list[bytes]:
         split = [None if has_unassigned(t) or self.separators(t) or any(s in t for s in self.special)
                  else self._normal(t).split() for t in texts]
-        encoded = []
-        for text, words in zip(texts, split):
-            if words is None:
-                ids = self.library.encode(text, add_special_tokens=False).ids
-                encoded.append(np.array(ids, "<u4").tobytes())
-                continue
-            try:
-                encoded.append(b"".join(map(self.memo.__getitem__, words)))
-            except KeyError:
-                if len(self.memo) > REMEMBERED_WORDS:
-                    self.memo.clear()
-                self._learn(list(set(words).difference(self.memo)))
-                encoded.append(b"".join(map(self.memo.__getitem__, words)))
-        return encoded
+        if len(self.memo) > REMEMBERED_WORDS:
+            self.memo.clear()
+        self._learn(set(chain.from_iterable(filter(None, split))).difference(self.memo))
+        return [np.array(self.library.encode(text, add_special_tokens=False).ids, "<u4").tobytes() if words is None
+                else b"".join(map(self.memo.__getitem__, words)) for text, words in zip(texts, split)]

@@ -20,6 +20,7 @@ from clickscope.llm.packing import pack_documents
 from clickscope.llm.repeats import merge_runs, front_coded, remove_repeats
 from clickscope.llm.sharding import shuffle_into_shards
 from clickscope.llm.token_counts import TokenCounter
+from clickscope.llm.token_ids import WordTokenizer
 from clickscope.llm.url_rules import judge_urls
 
 DOCS = "doc_id bigint, text string, shard string, kept string, digest string"
@@ -164,6 +165,23 @@ def test_chains_of_many_sets_agree_with_comparing_all_pairs(spark):
     assert sorted((r["doc_id"], r["component_id"]) for r in out) == sorted([*enumerate(group)] * 2)
 
 
+def test_words_with_other_punctuation_are_not_encoded_again():
+    words = WordTokenizer(tokenizer("word_bpe_49k.json"))
+    library, seen = words.library, []
+
+    class Watched:
+        def encode(self, text, **options):
+            seen.extend(text.split())
+            return library.encode(text, **options)
+
+    words.library = Watched()
+    texts = ["Made, up words.", "(made up) words, up-made 12!", "", "words' (up).", "It's up's"]
+    expected = [library.encode(t, add_special_tokens=False).ids for t in texts]
+    found = words.encode_batch(texts[:2]) + words.encode_batch(texts[2:])
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in found] == expected
+    assert len(seen) == len(set(seen)) and seen.count("made") == 1
+
+
 def test_packing_fills_sequences_without_gaps(docs):
     from tokenizers import Tokenizer
 
