@@ -9,7 +9,7 @@ largest cosine, and is rejected if it lies too far from all of them.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -40,6 +40,21 @@ def ngram_counts(text: str) -> np.ndarray:
     return counts
 
 
+def sparse(counts: np.ndarray) -> bytes:
+    """The places and the values of all counts that are not zero, as 32-bit integers."""
+    places = np.flatnonzero(counts)
+    return np.stack([places, counts[places]]).astype(np.int32).tobytes()
+
+
+def dense(rows: Iterable[bytes], height: int) -> np.ndarray:
+    """A matrix with one row for each result of ``sparse``."""
+    matrix = np.zeros((height, 1 << DIMENSION_BITS), np.float32)
+    for row, raw in zip(matrix, rows):
+        places, values = np.frombuffer(raw, np.int32).reshape(2, -1)
+        row[places] = values
+    return matrix
+
+
 def unit_rows(matrix: np.ndarray) -> np.ndarray:
     return matrix / np.maximum(np.linalg.norm(matrix, axis=1, keepdims=True), 1e-12)
 
@@ -108,10 +123,10 @@ def fit_languages(labelled: DataFrame, *, id_col: str = "doc_id", text_col: str
               .withColumn("place", F.row_number().over(order))
               .where(F.col("place") <= max(1, sample_docs // max(1, languages))).select(id_col).distinct())
 
-    @F.pandas_udf("array<int>")
+    @F.pandas_udf("binary")
     def counted(texts: pd.Series) -> pd.Series:
         release()
-        return pd.Series([ngram_counts(t).astype(np.int32) for t in texts])
+        return pd.Series([sparse(ngram_counts(t)) for t in texts])
 
     # At most sample_docs ids, or one per language, so the texts need no exchange.
     rows = (usable.join(F.broadcast(picked), id_col, "left_semi").select(F.col(id_col).alias("id"), F.col(lang_col).alias("lang"),
@@ -120,17 +135,21 @@ def fit_languages(labelled: DataFrame, *, id_col: str = "doc_id", text_col: str
     if rows.empty:
         width = 1 << DIMENSION_BITS
         return LanguageModel([], np.zeros((0, width), np.float32), np.ones(width, np.float32), 0.0)
-    counts = np.stack(rows["counts"].to_numpy()).astype(np.float32)
-    idf = np.log((1 + len(counts)) / (1 + (counts > 0).sum(axis=0))).astype(np.float32) + 1
-    model = LanguageModel([], np.zeros((0, counts.shape[1]), np.float32), idf, 0.0)
-    vectors, names, centroids = model.vectors(counts), [], []
+    vectors = dense(rows["counts"], len(rows))
+    seen = np.count_nonzero(vectors, axis=1)
+    idf = np.log((1 + len(rows)) / (1 + np.count_nonzero(vectors, axis=0))).astype(np.float32) + 1
+    model = LanguageModel([], np.zeros((0, vectors.shape[1]), np.float32), idf, 0.0)
+    # The matrix of the sample is large, so its counts are replaced by the vectors, a few rows at a time.
+    for begin in range(0, len(vectors), 256):
+        vectors[begin:begin + 256] = model.vectors(vectors[begin:begin + 256])
+    names, centroids = [], []
     for lang, index in rows.reset_index(drop=True).groupby("lang").indices.items():
-        own = cluster(vectors[index], clusters)
+        own = cluster(vectors[index[0]:index[-1] + 1], clusters)   # the rows are sorted by language
         names += [lang] * len(own)
         centroids.append(own)
     model.languages, model.centroids = names, np.concatenate(centroids).astype(np.float32)
-    long = (counts > 0).sum(axis=1) >= TYPICAL_NGRAMS
-    nearest = (vectors[long] @ model.centroids.T).max(axis=1) if long.any() else np.ones(1)
+    long = seen >= TYPICAL_NGRAMS
+    nearest = (vectors @ model.centroids.T).max(axis=1)[long] if long.any() else np.ones(1)
     model.least_cosine = float(np.quantile(nearest, 0.01) * tolerance)
     return model
 

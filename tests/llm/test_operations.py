@@ -5,6 +5,7 @@ import collections
 import math
 import os
 import random
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -103,6 +104,18 @@ def test_texts_without_content_do_not_use_up_the_sample(spark):
     assert set(fit_languages(labelled, sample_docs=5).languages) == {"x"}
 
 
+def test_learning_languages_holds_the_sample_once(spark):
+    rng = random.Random(6)
+    rows = [(i, prose(rng, 60), "xyz"[i % 3]) for i in range(900)]
+    labelled = spark.createDataFrame(rows, "doc_id long, text string, lang string").repartition(4)
+    tracemalloc.start()
+    try:
+        width = fit_languages(labelled).centroids.shape[1]
+        assert tracemalloc.get_traced_memory()[1] < 2.5 * 4 * width * len(rows)
+    finally:
+        tracemalloc.stop()
+
+
 def test_large_draws_follow_the_same_law(monkeypatch):
     """Draws of 3 from cells of 2, 1 and 3 rows against the exact chances."""
     cells, rng = np.array([2, 1, 3]), np.random.default_rng(5)
